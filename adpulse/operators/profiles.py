@@ -35,12 +35,17 @@ def profile_state(puts: DataFrame, key: str = "row_key", columns=PROFILE_COLUMNS
                  F.when(F.col(c).isNotNull(), order)).alias(c) for c in columns])
 
 
+def reduce_states(states: DataFrame, key: str = "row_key", columns=PROFILE_COLUMNS) -> DataFrame:
+    """Combine any number of partial states; the later (time, seq) of each
+    column wins, so the order in which partials arrive does not matter."""
+    return states.groupBy(key).agg(*[
+        F.max_by(c, F.col(f"{c}.o")).alias(c) for c in columns])
+
+
 def merge_states(state: DataFrame, other: DataFrame, key: str = "row_key",
                  columns=PROFILE_COLUMNS) -> DataFrame:
-    """Combine two profile states; the later (time, seq) of each column wins."""
-    both = state.unionByName(other)
-    return both.groupBy(key).agg(*[
-        F.max_by(c, F.col(f"{c}.o")).alias(c) for c in columns])
+    """Combine two profile states."""
+    return reduce_states(state.unionByName(other), key, columns)
 
 
 def state_to_profile(state: DataFrame, key: str = "row_key", columns=PROFILE_COLUMNS) -> DataFrame:
