@@ -164,7 +164,8 @@ def counter_totals(log: DataFrame) -> DataFrame:
     """Current value of every counter key from increments and resets.
 
     Anchor = the later of the key's last delete and last reset; total = the
-    reset amount (0 after a delete) plus increments after the anchor.
+    reset amount (0 after a delete) plus increments after the anchor.  A
+    null amount counts as 0, for increments and resets alike.
     """
     log = changes(log)
     ctr = _ops(log, "incr", "reset", "delete")
@@ -257,7 +258,8 @@ def member_scores(log: DataFrame) -> DataFrame:
                           summ.select("key", "member", "anchor"), "score")
     j = summ.join(added, ["key", "member"], "left")
     j = j.where(F.coalesce(F.col("from_set"), F.lit(False)) | (F.col("_n_added") > 0))
-    scored = j.select("key", "member", (F.when(F.col("from_set"), F.col("s_score")).otherwise(F.lit(0.0))
+    scored = j.select("key", "member", (F.when(F.col("from_set"), F.coalesce(F.col("s_score"), F.lit(0.0)))
+                                        .otherwise(F.lit(0.0))
                                         + F.coalesce(F.col("_added"), F.lit(0.0))).cast("double").alias("score"))
     sizes = scored.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     return scored.join(sizes, "key")
