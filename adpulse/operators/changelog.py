@@ -1,5 +1,8 @@
 """Current state of a key-value store rebuilt from its change log.
 
+A change naming a null member or field changes nothing (members and field
+names are text); a null amount or score counts as 0.
+
 The log has ``seq, ts, key, op`` plus op-specific columns.  Rows sharing a
 ``seq`` are one change delivered twice.  Changes of a key apply in
 ascending ``seq``; ``delete`` removes the key and all its content.
@@ -193,7 +196,7 @@ def field_map(log: DataFrame) -> DataFrame:
     """Current field-to-value map of every map key with its field count."""
     log = changes(log)
     rows = after_last_delete(_ops(log, "field_set", "field_delete", "delete"))
-    rows = _ops(rows, "field_set", "field_delete")
+    rows = _ops(rows, "field_set", "field_delete").where(F.col("field").isNotNull())
     latest = rows.groupBy("key", "field").agg(
         F.max_by(F.struct("op", "value"), "seq").alias("l"))
     kept = latest.where(F.col("l.op") == "field_set")
@@ -207,7 +210,8 @@ def field_map(log: DataFrame) -> DataFrame:
 def segment_members(log: DataFrame) -> DataFrame:
     """Members of every set key, with the key's size."""
     log = changes(log)
-    rows = _ops(after_last_delete(_ops(log, "add", "remove", "delete")), "add", "remove")
+    rows = _ops(after_last_delete(_ops(log, "add", "remove", "delete")), "add", "remove").where(
+        F.col("member").isNotNull())
     latest = rows.groupBy("key", "member").agg(F.max_by("op", "seq").alias("last_op"))
     members = latest.where(F.col("last_op") == "add").select("key", "member")
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
@@ -244,7 +248,7 @@ def member_scores(log: DataFrame) -> DataFrame:
     the anchor is a delete or remove) plus adds after the anchor.
     """
     log = changes(log)
-    rows = _ops(log, "score_set", "score_add", "score_remove")
+    rows = _ops(log, "score_set", "score_add", "score_remove").where(F.col("member").isNotNull())
     cuts = key_cutoffs(_ops(log, "delete").join(rows.select("key").distinct(), "key", "left_semi"))
     is_set = F.col("op") == "score_set"
     summ = rows.groupBy("key", "member").agg(

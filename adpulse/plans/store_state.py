@@ -71,7 +71,7 @@ r AS (SELECT c.*, sum(CASE WHEN op IN ('reset', 'delete') THEN 1 ELSE 0 END)
 lastg AS (SELECT key, max(g) AS g FROM r GROUP BY key),
 seg AS (SELECT r.* FROM r JOIN lastg USING (key, g))
 SELECT key, CAST(sum(CASE WHEN op = 'incr' THEN coalesce(amount, 0)
-                          WHEN op = 'reset' THEN amount ELSE 0 END) AS BIGINT) AS total
+                          WHEN op = 'reset' THEN coalesce(amount, 0) ELSE 0 END) AS BIGINT) AS total
 FROM seg GROUP BY key HAVING count(*) FILTER (WHERE op IN ('incr', 'reset')) > 0
 """
 
@@ -83,7 +83,7 @@ def field_map(spark: SparkSession, root: str) -> DataFrame:
 
 FIELD_MAP_SQL = _CUTS + """,
 w AS (SELECT key, field, op, value, row_number() OVER (PARTITION BY key, field ORDER BY seq DESC) AS rn
-      FROM pc WHERE op IN ('field_set', 'field_delete')),
+      FROM pc WHERE op IN ('field_set', 'field_delete') AND field IS NOT NULL),
 f AS (SELECT key, field, value FROM w WHERE rn = 1 AND op = 'field_set')
 SELECT key, map_from_entries(list(struct_pack(k := field, v := value) ORDER BY field)) AS fields,
        CAST(count(*) AS INTEGER) AS n_fields
@@ -129,7 +129,7 @@ def segment_members(spark: SparkSession, root: str) -> DataFrame:
 
 _MEMBERS = _CUTS + """,
 w AS (SELECT key, member, op, row_number() OVER (PARTITION BY key, member ORDER BY seq DESC) AS rn
-      FROM pc WHERE op IN ('add', 'remove')),
+      FROM pc WHERE op IN ('add', 'remove') AND member IS NOT NULL),
 m AS (SELECT key, member FROM w WHERE rn = 1 AND op = 'add')
 """
 
@@ -182,7 +182,7 @@ def member_scores(spark: SparkSession, root: str) -> DataFrame:
 _SCORES = _CUTS + """,
 r AS (SELECT pc.*, sum(CASE WHEN op IN ('score_set', 'score_remove') THEN 1 ELSE 0 END)
                    OVER (PARTITION BY key, member ORDER BY seq) AS g
-      FROM pc WHERE op IN ('score_set', 'score_add', 'score_remove')),
+      FROM pc WHERE op IN ('score_set', 'score_add', 'score_remove') AND member IS NOT NULL),
 lastg AS (SELECT key, member, max(g) AS g FROM r GROUP BY key, member),
 seg AS (SELECT r.* FROM r JOIN lastg USING (key, member, g)),
 s AS (SELECT key, member, CAST(sum(CASE WHEN op IN ('score_set', 'score_add') THEN score ELSE 0 END) AS DOUBLE) AS score

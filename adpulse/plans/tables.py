@@ -129,7 +129,7 @@ BLOCKED_DEVICE_EVENTS_SQL = CLEAN_RECORDS_CTE + """,
 kc AS (SELECT DISTINCT ON (seq) * FROM kv_changes WHERE key = 'seg:blocked'),
 cut AS (SELECT max(seq) AS cut FROM kc WHERE op = 'delete'),
 w AS (SELECT member, op, row_number() OVER (PARTITION BY member ORDER BY seq DESC) AS rn
-      FROM kc WHERE op IN ('add', 'remove') AND seq > coalesce((SELECT cut FROM cut), -9223372036854775807)),
+      FROM kc WHERE op IN ('add', 'remove') AND member IS NOT NULL AND seq > coalesce((SELECT cut FROM cut), -9223372036854775807)),
 blocked AS (SELECT member FROM w WHERE rn = 1 AND op = 'add')
 SELECT topic, "partition", "offset", dev AS ime FROM cls
 WHERE reason IS NULL AND dev IN (SELECT member FROM blocked)
