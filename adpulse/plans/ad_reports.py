@@ -335,3 +335,14 @@ AD_KPI_PUBLISH_SQL = _REPORT_CTE + "\n".join([""] + [
     f"UNION ALL SELECT 'zbb_{kpi.PUBLISH_SUFFIX[m]}', strftime(day, '%Y%m%d') || '_percent', "
     f"printf('%.2f', {m}_dod) FROM rep WHERE {m}_dod IS NOT NULL"
     for i, m in enumerate(kpi.METRICS)])
+
+
+def account_kpi_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily KPI report with accounts (user_id) instead of devices."""
+    return kpi.kpi_report(_records(spark, root), entity="user_id")
+
+
+ACCOUNT_KPI_REPORT_SQL = AD_KPI_REPORT_SQL.replace(
+    "SELECT DISTINCT CAST(event_ts AS DATE) AS day, dev AS ime FROM cls\n  WHERE reason IS NULL AND dev IS NOT NULL",
+    "SELECT DISTINCT CAST(event_ts AS DATE) AS day, user_id AS ime FROM cls\n"
+    "  WHERE reason IS NULL AND user_id IS NOT NULL AND length(user_id) > 0")

@@ -51,12 +51,13 @@ WHERE word NOT IN (SELECT word FROM tally_changes WHERE op = 'delete')
 """
 
 
-def applied_statements(spark: SparkSession, root: str) -> DataFrame:
-    """Word table after applying the whole statement feed (in memory)."""
+def word_table_after_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Word table after applying the whole statement feed, computed from the
+    table's Parquet snapshot without a database round trip."""
     return tally.apply_statements(_t(spark, root, "tally_base"), _t(spark, root, "tally_changes"))
 
 
-APPLIED_STATEMENTS_SQL = """
+WORD_TABLE_AFTER_FEED_SQL = """
 WITH s AS (SELECT DISTINCT ON (seq) * FROM tally_changes),
 upd AS (SELECT * FROM s WHERE op = 'update'),
 del AS (SELECT word, max(seq) AS d FROM s WHERE op = 'delete' GROUP BY word)

@@ -31,8 +31,13 @@ def _start(df_writer, checkpoint: str, trigger: dict) -> StreamingQuery:
 
 def running_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
                        blocklist: DataFrame | None = None, root: str | None = None,
-                       trigger: dict | None = None, files_per_trigger: int = 1) -> StreamingQuery:
-    """Running totals per word; complete snapshot written per trigger."""
+                       trigger: dict | None = None, files_per_trigger: int = 32) -> StreamingQuery:
+    """Running totals per word; complete snapshot written per trigger.
+
+    Totals do not depend on how files are grouped into triggers, so a
+    trigger may take up to ``files_per_trigger`` files, which bounds the
+    number of full-table rewrites while a backlog drains.
+    """
     toks = _tokens(line_stream(spark, landing, files_per_trigger, root))
     if blocklist is not None:
         toks = words.blocklist_filter(toks, blocklist)
@@ -71,8 +76,12 @@ def per_file_counts(spark: SparkSession, target: str) -> DataFrame | None:
 def windowed_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         size: str, slide: str | None = None, start: str | None = None,
                         lateness: str = "1 hour", root: str | None = None,
-                        trigger: dict | None = None, files_per_trigger: int = 1) -> StreamingQuery:
-    """Counts per arrival-time window and word, upserted per trigger."""
+                        trigger: dict | None = None, files_per_trigger: int = 32) -> StreamingQuery:
+    """Counts per arrival-time window and word, upserted per trigger.
+
+    Files are taken oldest first, so arrival times never run backwards
+    across triggers and the watermark drops nothing.
+    """
     toks = _tokens(line_stream(spark, landing, files_per_trigger, root))
     if slide is None:
         win = F.window("arrived_at", size)
