@@ -63,49 +63,50 @@ def first_seen(act: DataFrame, entity: str = "ime") -> DataFrame:
                                    F.count(F.lit(1)).alias("active_days"))
 
 
-def daily_counts(act: DataFrame, entity: str = "ime", streak: int = 7) -> DataFrame:
+def daily_counts(act: DataFrame, entity: str = "ime", streak: int = 7,
+                 day_n: int | None = None) -> DataFrame:
     """Active, new, next-day retained and ``streak``-day streak per day.
 
     On distinct days per device, the previous active day equal to d-1 means
     retained; the ``streak``-th previous day equal to d-streak means every
-    day in between was active too.
+    day in between was active too.  With ``day_n``, ``retained_day_n``
+    counts devices also active exactly ``day_n`` days earlier (a range
+    frame over the same window).  One shuffle by device, one by day.
     """
     w = Window.partitionBy(entity).orderBy("day")
-    marked = act.select(
-        "day",
-        F.lag("day", 1).over(w).alias("p1"),
-        F.lag("day", streak).over(w).alias("pn"))
-    return marked.groupBy("day").agg(
-        F.count(F.lit(1)).alias("active"),
-        F.count_if(F.col("p1").isNull()).alias("new_users"),
-        F.count_if(F.col("p1") == F.date_sub("day", 1)).alias("retained_1d"),
-        F.count_if(F.col("pn") == F.date_sub("day", streak)).alias("streak_7d"))
+    cols = [F.lag("day", 1).over(w).alias("p1"), F.lag("day", streak).over(w).alias("pn")]
+    if day_n is not None:
+        wn = (Window.partitionBy(entity).orderBy(F.unix_date("day"))
+              .rangeBetween(-day_n, -day_n))
+        cols.append(F.count(F.lit(1)).over(wn).alias("hn"))
+    marked = act.select("day", *cols)
+    aggs = [F.count(F.lit(1)).alias("active"),
+            F.count_if(F.col("p1").isNull()).alias("new_users"),
+            F.count_if(F.col("p1") == F.date_sub("day", 1)).alias("retained_1d"),
+            F.count_if(F.col("pn") == F.date_sub("day", streak)).alias("streak_7d")]
+    if day_n is not None:
+        aggs.append(F.count_if(F.col("hn") > 0).alias("retained_day_n"))
+    return marked.groupBy("day").agg(*aggs)
 
 
 def day_n_retained(act: DataFrame, entity: str = "ime", n: int = 7) -> DataFrame:
-    """|A(d) ∩ A(d-n)| per active day, whatever happened in between.
-
-    A semi-join of the pairs against the pairs shifted by n days; the join
-    key (device, day) is unique on both sides, so a busy device cannot skew
-    it.
-    """
-    shifted = act.select(entity, F.date_add("day", n).alias("day"))
-    hits = act.join(shifted, [entity, "day"], "left_semi").groupBy("day").agg(
-        F.count(F.lit(1)).alias("retained_day_n"))
-    days = act.select("day").distinct()
-    return days.join(hits, "day", "left").select(
-        "day", F.coalesce("retained_day_n", F.lit(0)).cast("bigint").alias("retained_day_n"))
+    """|A(d) ∩ A(d-n)| per active day, whatever happened in between."""
+    return daily_counts(act, entity, day_n=n).select("day", "retained_day_n")
 
 
-def rounded_ratio(num_diff: str, divisor: str) -> F.Column:
+def rounded_ratio(num_diff, divisor) -> F.Column:
     """``num_diff / divisor`` rounded half away from zero to two places.
 
     Integer arithmetic keeps ties exact (23/40 gives 0.58) for any count a
     long can hold; null when the divisor is 0 or null.
     """
-    q = F.expr(f"(200 * abs({num_diff}) + {divisor}) div (2 * {divisor})")
-    return F.when(F.col(divisor) > 0,
-                  (F.signum(F.col(num_diff)).cast("bigint") * q) / F.lit(100.0))
+    d = F.col(num_diff) if isinstance(num_diff, str) else num_diff
+    v = F.col(divisor) if isinstance(divisor, str) else divisor
+    num, den = F.abs(d) * 200 + v, v * 2
+    q = F.floor(num / den)
+    rem = num - q * den  # exact in longs; corrects the double estimate
+    q = F.when(rem < 0, q - 1).when(rem >= den, q + 1).otherwise(q)
+    return F.when(v > 0, (F.signum(d).cast("bigint") * q.cast("bigint")) / F.lit(100.0))
 
 
 def day_over_day(daily: DataFrame, metrics=METRICS, base: str = "current",
@@ -114,21 +115,19 @@ def day_over_day(daily: DataFrame, metrics=METRICS, base: str = "current",
 
     ``base="current"`` divides by today's value (the dashboard's
     definition); ``"previous"`` divides by yesterday's (the usual one).
-    Yesterday must be the calendar day before: a gap gives null.  The daily
-    table has one row per day, so the self-join on d-1 is tiny.
+    Yesterday must be the calendar day before: a gap gives null.  The input
+    has one row per day, so the window over all days holds a few thousand
+    rows at most.
     """
-    prev = daily.select(F.date_add("day", 1).alias("day"),
-                        *[F.col(m).alias(f"_prev_{m}") for m in metrics],
-                        F.lit(True).alias("_has_prev"))
-    j = daily.join(prev, "day", "left")
+    w = Window.orderBy("day")
+    has_prev = F.lag("day").over(w) == F.date_sub("day", 1)
     out = []
     for m in metrics:
-        diff = f"_diff_{m}"
-        j = j.withColumn(diff, F.col(m) - F.col(f"_prev_{m}"))
-        divisor = m if base == "current" else f"_prev_{m}"
-        out.append(F.when(F.col("_has_prev"), rounded_ratio(diff, divisor))
+        prev = F.lag(m).over(w)
+        divisor = F.col(m) if base == "current" else prev
+        out.append(F.when(has_prev, rounded_ratio(F.col(m) - prev, divisor))
                    .cast("double").alias(f"{m}{suffix}"))
-    return j.select(*daily.columns, *out)
+    return daily.select(*daily.columns, *out)
 
 
 def kpi_report(records: DataFrame, entity: str = "ime", zone: str | None = None) -> DataFrame:
@@ -139,9 +138,8 @@ def kpi_report(records: DataFrame, entity: str = "ime", zone: str | None = None)
 
 def kpi_long(report: DataFrame) -> DataFrame:
     """One row per (day, metric): value, dod (÷ today), dod_previous (÷ yesterday)."""
-    cur = day_over_day(report.select("day", *METRICS), base="current", suffix="_c")
-    prev = day_over_day(report.select("day", *METRICS), base="previous", suffix="_p")
-    both = cur.join(prev.select("day", *[f"{m}_p" for m in METRICS]), "day")
+    both = day_over_day(day_over_day(report.select("day", *METRICS), base="current", suffix="_c"),
+                        base="previous", suffix="_p")
     rows = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value"),
                  F.col(f"{m}_c").alias("dod"), F.col(f"{m}_p").alias("dod_previous"))
