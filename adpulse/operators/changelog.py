@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import glob_to_regex, numeric_value
+from adpulse.operators.common import materialize
 from adpulse.operators.ordering import lag_within, positions_within
 
 NO_SEQ = -(1 << 62)
@@ -31,6 +32,14 @@ def changes(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
+def relevant(log: DataFrame, ops, cols) -> DataFrame:
+    """Deduplicated changes of the given ops (plus deletes), projected to
+    ``cols`` and materialized once, so the anchor aggregate and the rows it
+    is joined back to read one copy instead of rescanning the log."""
+    rows = log.where(F.col("op").isin(*ops, "delete")).select("seq", "key", "op", *cols)
+    return materialize(changes(rows))
+
+
 def _ops(df: DataFrame, *ops) -> DataFrame:
     return df.where(F.col("op").isin(*ops))
 
@@ -59,10 +68,9 @@ def latest_value(log: DataFrame, pattern: str = "*") -> DataFrame:
     After the last delete, the last ``set`` wins; with no ``set``, the first
     ``set_if_absent`` (later ones find the key present).
     """
-    log = changes(log)
     if pattern != "*":
         log = log.where(F.col("key").rlike(glob_to_regex(pattern)))
-    post = _string_post_cut(log)
+    post = _string_post_cut(relevant(log, ["set", "set_if_absent"], ["value"]))
     is_set = F.col("op") == "set"
     agg = post.groupBy("key").agg(
         F.max(F.when(is_set, F.col("seq"))).alias("_last_set"),
@@ -74,7 +82,7 @@ def latest_value(log: DataFrame, pattern: str = "*") -> DataFrame:
 
 def first_value(log: DataFrame) -> DataFrame:
     """Per present string key, the value of its first write since its last delete."""
-    post = _string_post_cut(changes(log))
+    post = _string_post_cut(relevant(log, ["set", "set_if_absent"], ["value"]))
     return post.groupBy("key").agg(F.min_by("value", "seq").alias("first_value"))
 
 
@@ -87,11 +95,12 @@ def previous_value(log: DataFrame, block: int | None = None) -> DataFrame:
     previous remaining change, null when it is a delete or there is none.
     """
     kw = {} if block is None else {"block": block}
-    rows = _ops(changes(log), "set", "set_if_absent", "delete").select("seq", "key", "op", "value")
+    rows = relevant(log, ["set", "set_if_absent"], ["value"])
     marked = lag_within(rows, "key", "seq", ["op"], **kw)
-    applied = marked.where((F.col("op") != "set_if_absent")
-                           | F.col("prev_op").isNull() | (F.col("prev_op") == "delete"))
-    prev = lag_within(applied.select("seq", "key", "op", "value"), "key", "seq", ["op", "value"], **kw)
+    applied = materialize(marked.where((F.col("op") != "set_if_absent")
+                                       | F.col("prev_op").isNull() | (F.col("prev_op") == "delete"))
+                          .select("seq", "key", "op", "value"))
+    prev = lag_within(applied, "key", "seq", ["op", "value"], **kw)
     return prev.where(F.col("op") == "set").select(
         "seq", "key", "value",
         F.when(F.col("prev_op").isin("set", "set_if_absent"), F.col("prev_value")).alias("previous"))
@@ -120,10 +129,9 @@ def live_keys(log: DataFrame, as_of: str) -> DataFrame:
     after a key's last set-or-delete are replayed, in ``seq`` order, inside
     the JVM with ``aggregate`` over that short run.
     """
-    log = changes(log)
+    log = relevant(log, ["set", "set_if_absent", "expire", "persist"], ["ts", "value", "ttl_seconds"])
     string_keys = _ops(log, "set", "set_if_absent").select("key").distinct()
-    rows = _ops(log, "set", "set_if_absent", "delete", "expire", "persist").join(
-        string_keys, "key", "left_semi")
+    rows = log.join(string_keys, "key", "left_semi")
     anchor_op = F.col("op").isin("set", "delete")
     anchors = rows.where(anchor_op).groupBy("key").agg(
         F.max_by(F.struct("op", "value", "ttl_seconds", F.unix_micros("ts").alias("ts_us")),
@@ -170,19 +178,18 @@ def counter_totals(log: DataFrame) -> DataFrame:
     reset amount (0 after a delete) plus increments after the anchor.  A
     null amount counts as 0, for increments and resets alike.
     """
-    log = changes(log)
-    ctr = _ops(log, "incr", "reset", "delete")
-    counter_keys = _ops(log, "incr", "reset").select("key").distinct()
+    ctr = relevant(log, ["incr", "reset"], ["amount"])
+    counter_keys = _ops(ctr, "incr", "reset").select("key").distinct()
     is_reset = F.col("op") == "reset"
     summ = ctr.groupBy("key").agg(
         F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("cut"),
         F.max(F.when(is_reset, F.col("seq"))).alias("r_seq"),
         F.max_by("amount", F.when(is_reset, F.col("seq"))).alias("r_amount"))
-    summ = summ.join(counter_keys, "key", "left_semi").select(
+    summ = materialize(summ.join(counter_keys, "key", "left_semi").select(
         "key", F.greatest("cut", "r_seq").alias("anchor"),
         F.when(F.col("r_seq") > F.coalesce(F.col("cut"), F.lit(NO_SEQ)),
                F.col("r_amount")).alias("base"),
-        (F.col("r_seq") > F.coalesce(F.col("cut"), F.lit(NO_SEQ))).alias("has_reset"))
+        (F.col("r_seq") > F.coalesce(F.col("cut"), F.lit(NO_SEQ))).alias("has_reset")))
     added = _anchored_sum(_ops(ctr, "incr"), ["key"], summ.select("key", "anchor"), "amount")
     j = summ.join(added, "key", "left")
     j = j.where(F.coalesce(F.col("has_reset"), F.lit(False)) | (F.col("_n_added") > 0))
@@ -194,8 +201,7 @@ def counter_totals(log: DataFrame) -> DataFrame:
 
 def field_map(log: DataFrame) -> DataFrame:
     """Current field-to-value map of every map key with its field count."""
-    log = changes(log)
-    rows = after_last_delete(_ops(log, "field_set", "field_delete", "delete"))
+    rows = after_last_delete(relevant(log, ["field_set", "field_delete"], ["field", "value"]))
     rows = _ops(rows, "field_set", "field_delete").where(F.col("field").isNotNull())
     latest = rows.groupBy("key", "field").agg(
         F.max_by(F.struct("op", "value"), "seq").alias("l"))
@@ -209,11 +215,10 @@ def field_map(log: DataFrame) -> DataFrame:
 
 def segment_members(log: DataFrame) -> DataFrame:
     """Members of every set key, with the key's size."""
-    log = changes(log)
-    rows = _ops(after_last_delete(_ops(log, "add", "remove", "delete")), "add", "remove").where(
+    rows = _ops(after_last_delete(relevant(log, ["add", "remove"], ["member"])), "add", "remove").where(
         F.col("member").isNotNull())
     latest = rows.groupBy("key", "member").agg(F.max_by("op", "seq").alias("last_op"))
-    members = latest.where(F.col("last_op") == "add").select("key", "member")
+    members = materialize(latest.where(F.col("last_op") == "add").select("key", "member"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     return members.join(sizes, "key")
 
@@ -247,7 +252,7 @@ def member_scores(log: DataFrame) -> DataFrame:
     member's last remove and its last set; score = the set's score (0 when
     the anchor is a delete or remove) plus adds after the anchor.
     """
-    log = changes(log)
+    log = relevant(log, ["score_set", "score_add", "score_remove"], ["member", "score"])
     rows = _ops(log, "score_set", "score_add", "score_remove").where(F.col("member").isNotNull())
     cuts = key_cutoffs(_ops(log, "delete").join(rows.select("key").distinct(), "key", "left_semi"))
     is_set = F.col("op") == "score_set"
@@ -255,16 +260,16 @@ def member_scores(log: DataFrame) -> DataFrame:
         F.max(F.when(F.col("op") == "score_remove", F.col("seq"))).alias("rm"),
         F.max(F.when(is_set, F.col("seq"))).alias("s_seq"),
         F.max_by("score", F.when(is_set, F.col("seq"))).alias("s_score"))
-    summ = summ.join(cuts, "key", "left").select(
+    summ = materialize(summ.join(cuts, "key", "left").select(
         "key", "member", F.greatest("cut", "rm", "s_seq").alias("anchor"),
-        (F.col("s_seq") == F.greatest("cut", "rm", "s_seq")).alias("from_set"), "s_score")
+        (F.col("s_seq") == F.greatest("cut", "rm", "s_seq")).alias("from_set"), "s_score"))
     added = _anchored_sum(_ops(rows, "score_add"), ["key", "member"],
                           summ.select("key", "member", "anchor"), "score")
     j = summ.join(added, ["key", "member"], "left")
     j = j.where(F.coalesce(F.col("from_set"), F.lit(False)) | (F.col("_n_added") > 0))
-    scored = j.select("key", "member", (F.when(F.col("from_set"), F.coalesce(F.col("s_score"), F.lit(0.0)))
+    scored = materialize(j.select("key", "member", (F.when(F.col("from_set"), F.coalesce(F.col("s_score"), F.lit(0.0)))
                                         .otherwise(F.lit(0.0))
-                                        + F.coalesce(F.col("_added"), F.lit(0.0))).cast("double").alias("score"))
+                                        + F.coalesce(F.col("_added"), F.lit(0.0))).cast("double").alias("score")))
     sizes = scored.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     return scored.join(sizes, "key")
 
@@ -298,8 +303,7 @@ def _list_items(log: DataFrame) -> DataFrame:
     """Items of each list key after its last delete, with ``head_order``:
     ascending head_order is head-to-tail order (left pushes newest first,
     then right pushes oldest first)."""
-    log = changes(log)
-    rows = _ops(after_last_delete(_ops(log, "push_left", "push_right", "delete")),
+    rows = _ops(after_last_delete(relevant(log, ["push_left", "push_right"], ["value"])),
                 "push_left", "push_right")
     is_right = (F.col("op") == "push_right").cast("int")
     ordv = F.when(F.col("op") == "push_left", -F.col("seq")).otherwise(F.col("seq"))
@@ -312,7 +316,7 @@ def recent_items(log: DataFrame, n: int) -> DataFrame:
     ``row_number() <= n`` is planned as a group limit applied before the
     shuffle too, so only n rows per key and task move.
     """
-    items = _list_items(log)
+    items = materialize(_list_items(log))
     w = Window.partitionBy("key").orderBy("_right", "_ord")
     head = items.select("key", "value", F.row_number().over(w).alias("_rn")).where(F.col("_rn") <= n)
     lengths = items.groupBy("key").agg(F.count(F.lit(1)).alias("length"))

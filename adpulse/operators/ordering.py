@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.operators.common import materialize
+
 DEFAULT_BLOCK = 1 << 20
 
 
@@ -29,13 +31,15 @@ def lag_within(df: DataFrame, key: str, seq: str, cols, block: int = DEFAULT_BLO
     """Add ``<prefix><c>`` = value of ``c`` on the previous row of the key.
 
     ``seq`` must be unique within a key.  Null when there is no previous row.
+    ``df`` is read twice (rows and block summary); pass a materialized
+    frame when it is expensive to compute.
     """
     cols = list(cols)
-    d = df.withColumn("_blk", F.expr(f"`{seq}` div {block}"))
+    base = df.withColumn("_blk", F.expr(f"`{seq}` div {block}"))
     w = Window.partitionBy(key, "_blk").orderBy(seq)
-    d = d.select("*", F.row_number().over(w).alias("_rn"),
-                 *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols])
-    last = d.groupBy(key, "_blk").agg(F.max_by(F.struct(*cols), F.col(seq)).alias("_last"))
+    d = base.select("*", F.row_number().over(w).alias("_rn"),
+                    *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols])
+    last = base.groupBy(key, "_blk").agg(F.max_by(F.struct(*cols), F.col(seq)).alias("_last"))
     wb = Window.partitionBy(key).orderBy("_blk")
     carry = last.select(key, "_blk", F.lag("_last").over(wb).alias("_carry"))
     d = d.join(carry, [key, "_blk"], "left")
@@ -53,8 +57,9 @@ def positions_within(df: DataFrame, keys, order: list[Column], name: str = "posi
     """
     keys = list(keys)
     key_cols = [F.col(k) for k in keys]
-    ranked = (df.orderBy(*key_cols, *order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    # Materialized: both the summary and the join read the same ids.
+    ranked = materialize(df.orderBy(*key_cols, *order)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     ranked = ranked.select("*", F.shiftright("_mid", 33).alias("_part"),
                            F.col("_mid").bitwiseAND((1 << 33) - 1).alias("_idx"))
     summary = ranked.groupBy("_part", *keys).agg(F.min("_idx").alias("_first"),
