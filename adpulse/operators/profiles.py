@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.operators.relational import keyed_lookup
+
 PROFILE_COLUMNS = ("device", "qid", "uid")
 
 
@@ -61,4 +63,4 @@ def lookup_profiles(events: DataFrame, profile: DataFrame, on: str = "ime",
     event partition with its skew-join handling.
     """
     p = profile.select(F.col(key).alias(on), *[F.col(c).alias(prefix + c) for c in columns])
-    return events.join(p, on, "left")
+    return keyed_lookup(events, p, [on], [prefix + c for c in columns])

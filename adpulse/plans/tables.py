@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import adlog, changelog, profiles, tally
+from adpulse.operators.relational import membership_filter
 from adpulse.plans.adlog_sql import CLEAN_RECORDS_CTE
 from adpulse.session import use_utc
 from adpulse.sources.tables import read_table
@@ -115,8 +116,8 @@ def blocked_device_events(spark: SparkSession, root: str) -> DataFrame:
     ev = ev.select(*adlog.RECORD_KEY, adlog.device("ime").alias("ime")).where(F.col("ime").isNotNull())
     blocked = changelog.segment_members(
         _t(spark, root, "kv_changes").where(F.col("key") == "seg:blocked"))
-    return ev.join(blocked.select(F.col("member").alias("ime")).distinct(), "ime", "left_semi").select(
-        *adlog.RECORD_KEY, "ime")
+    members = blocked.select(F.col("member").alias("ime"))
+    return membership_filter(ev, members, ["ime"]).select(*adlog.RECORD_KEY, "ime")
 
 
 EVENT_PROFILE_LOOKUP_SQL = CLEAN_RECORDS_CTE + """,

@@ -23,3 +23,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def parquet_scan(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Read a Parquet file or folder (partition folders become columns)."""
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+
+
+def write_parquet(df: DataFrame, path: str, codec: str = "snappy", partition_by=(),
+                  mode: str = "overwrite") -> None:
+    """Write ``df`` as Parquet (Snappy by default), optionally partitioned.
+
+    Never point ``path`` at a folder the same job is reading: write a new
+    folder and switch readers to it.
+    """
+    w = df.write.mode(mode).option("compression", codec)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)

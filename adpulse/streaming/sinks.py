@@ -65,3 +65,18 @@ class BatchLog:
         vals = [c for c in rows.columns if c not in keys and c != "batch_id"]
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*vals), "batch_id").alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in vals])
+
+
+def result_snapshot(stream: DataFrame, target: str, checkpoint: str, mode: str = "complete",
+                    keys=None, trigger: dict | None = None):
+    """Write a streaming aggregate's result after every trigger.
+
+    ``mode="complete"`` writes the whole result table each trigger (read it
+    with ``BatchLog.latest``); ``"update"`` writes only changed rows (read
+    with ``BatchLog.latest_per_key(keys)``), which suits large key spaces.
+    """
+    log = BatchLog(stream.sparkSession, target)
+    return (stream.writeStream.outputMode(mode)
+            .foreachBatch(lambda df, bid: log.write(df, bid))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import words
-from adpulse.streaming.sinks import BatchLog
+from adpulse.streaming.sinks import BatchLog, result_snapshot
 from adpulse.streaming.sources import line_stream
 
 
@@ -42,9 +42,7 @@ def running_word_count(spark: SparkSession, landing: str, target: str, checkpoin
     if blocklist is not None:
         toks = words.blocklist_filter(toks, blocklist)
     counts = words.word_count(toks)
-    log = BatchLog(spark, target)
-    w = counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: log.write(df, bid))
-    return _start(w, checkpoint, trigger or {"availableNow": True})
+    return result_snapshot(counts, target, checkpoint, "complete", trigger=trigger)
 
 
 def running_totals(spark: SparkSession, target: str) -> DataFrame | None:
@@ -93,9 +91,7 @@ def windowed_word_count(spark: SparkSession, landing: str, target: str, checkpoi
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "word", "n"))
-    log = BatchLog(spark, target)
-    w = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
-    return _start(w, checkpoint, trigger or {"availableNow": True})
+    return result_snapshot(counts, target, checkpoint, "update", trigger=trigger)
 
 
 def windowed_counts(spark: SparkSession, target: str) -> DataFrame | None:
