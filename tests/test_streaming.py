@@ -97,3 +97,42 @@ def test_kpi_stream_equals_batch_with_late_events(spark, scratch):
     # a replay of the same files (new checkpoint, same state) changes nothing
     before = rows(sa.current_report(spark, state))
     assert before == rows(kpi.kpi_report(so_far.unionByName(so_far)))
+
+
+def test_kpi_stream_recovers_from_a_failed_batch(spark, scratch):
+    from adpulse.operators import kpi
+    from adpulse.streaming.sources import record_stream
+
+    land, state, ck = f"{scratch}/in", f"{scratch}/state", f"{scratch}/ck"
+
+    def d(day):
+        return datetime(2024, 1, day, 12, tzinfo=timezone.utc)
+
+    first = _ad_records(spark, [("A", d(1)), ("B", d(2))], 0)
+    second = _ad_records(spark, [("A", d(2)), ("C", d(1))], 10)
+    first.coalesce(1).write.parquet(f"{land}/b0")
+    sa.ad_kpi_stream(spark, record_stream(spark, land), state, ck,
+                     trigger={"availableNow": True}).awaitTermination()
+    second.coalesce(1).write.parquet(f"{land}/b1")
+    original = sa.kpi_batch
+    calls = []
+
+    def failing(st, df, bid):
+        # Write this batch's activity pairs, then fail before the counts.
+        calls.append(bid)
+        st.activity.write(df.sparkSession.createDataFrame([], "day date, ime string"), bid)
+        raise RuntimeError("injected failure")
+
+    sa.kpi_batch = failing
+    try:
+        q = sa.ad_kpi_stream(spark, record_stream(spark, land), state, ck, trigger={"availableNow": True})
+        try:
+            q.awaitTermination()
+        except Exception:
+            pass
+    finally:
+        sa.kpi_batch = original
+    assert calls == [1]
+    sa.ad_kpi_stream(spark, record_stream(spark, land), state, ck,
+                     trigger={"availableNow": True}).awaitTermination()
+    assert rows(sa.current_report(spark, state)) == rows(kpi.kpi_report(first.unionByName(second)))
