@@ -12,12 +12,15 @@ Rewriting follows stage, verify, swap:
    folders that get one file, and one job per larger folder;
 3. compare an order-insensitive fingerprint (row count and two sums of
    row hashes) of input and staged rows per folder;
-4. move the staged files in under a ``result-<run>-`` prefix, then delete
-   only the listed originals.
+4. move the staged files in under a ``result-<run>-`` prefix, then move
+   only the listed originals out of the table, into the work folder's
+   ``replaced/<run>/`` area (nothing of the table is deleted; removing
+   replaced files is left to the operator's retention).
 
 A manifest (JSON, one per run) records the state after each step, so an
-interrupted run is finished or rolled back by the next one; running again
-on a compacted folder changes nothing.
+interrupted run is finished or abandoned by the next one (an abandoned
+run's staged files stay in its staging folder, outside the table);
+running again on a compacted folder changes nothing.
 """
 
 from __future__ import annotations
@@ -175,12 +178,15 @@ class Compactor:
         return out
 
     def recover(self):
-        """Finish or roll back runs a previous process left unfinished."""
+        """Finish or abandon runs a previous process left unfinished.
+
+        A verified run is completed (its moves are idempotent); an
+        unverified one is marked abandoned: the table was never touched.
+        """
         for m in self._pending():
             if m["state"] in ("verified", "swapping"):
-                self._swap(m)
+                self._swap(m, own_staging=False)
             else:
-                self.fs.delete(m["staging"], True)
                 m["state"] = "done"
                 m["rolled_back"] = True
                 self._save(m)
@@ -237,10 +243,10 @@ class Compactor:
         big = [f for f in m["folders"] if f["target"] > 1]
         if small:
             (self._inputs(small).repartition("fid").write.option("compression", "snappy")
-             .mode("overwrite").partitionBy("fid").parquet(f"{m['staging']}/one"))
+             .mode("errorifexists").partitionBy("fid").parquet(f"{m['staging']}/one"))
         for f in big:
             (self._inputs([f]).drop("fid").repartition(f["target"]).write
-             .option("compression", "snappy").mode("overwrite").parquet(self._staged_folder(m, f)))
+             .option("compression", "snappy").mode("errorifexists").parquet(self._staged_folder(m, f)))
 
     def _staged_rows(self, m: dict) -> DataFrame:
         parts = [self.spark.read.parquet(f"{m['staging']}/{kind}")
@@ -256,7 +262,7 @@ class Compactor:
         diff = before.exceptAll(after).union(after.exceptAll(before))
         return diff.limit(1).count() == 0
 
-    def _swap(self, m: dict):
+    def _swap(self, m: dict, own_staging: bool = True):
         m["state"] = "swapping"
         self._save(m)
         moves = []
@@ -265,8 +271,14 @@ class Compactor:
                 if _is_data_name(_name(p)):
                     moves.append((p, f"{f['folder']}/result-{m['run']}-{_name(p)}"))
         _parallel(lambda mv: self.fs.rename(*mv), moves)
-        _parallel(self.fs.delete, [p for f in m["folders"] for p in f["files"]])
-        self.fs.delete(m["staging"], True)
+        replaced = f"{self.work}/replaced/{m['run']}"
+        olds = []
+        for f in m["folders"]:
+            self.fs.mkdirs(f"{replaced}/{f['rel']}")
+            olds += [(p, f"{replaced}/{f['rel']}/{_name(p)}") for p in f["files"] if self.fs.exists(p)]
+        _parallel(lambda mv: self.fs.rename(*mv), olds)
+        if own_staging:
+            self.fs.delete(m["staging"], True)
         m["state"] = "done"
         self._save(m)
 
@@ -290,7 +302,7 @@ class Compactor:
         if stop_after == "staged":
             return m
         if not self._verify(m):
-            self.fs.delete(m["staging"], True)
+            self.fs.delete(m["staging"], True)  # made by this run
             m["state"] = "done"
             m["rolled_back"] = True
             self._save(m)

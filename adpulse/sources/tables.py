@@ -26,11 +26,12 @@ def parquet_scan(spark: SparkSession, path: str, merge_schema: bool = False) ->
 
 
 def write_parquet(df: DataFrame, path: str, codec: str = "snappy", partition_by=(),
-                  mode: str = "overwrite") -> None:
+                  mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet (Snappy by default), optionally partitioned.
 
-    Never point ``path`` at a folder the same job is reading: write a new
-    folder and switch readers to it.
+    By default the target must not exist: write each version to a new
+    folder and switch readers to it, rather than replacing a folder that a
+    job may be reading.
     """
     w = df.write.mode(mode).option("compression", codec)
     if partition_by:

@@ -58,8 +58,7 @@ def offset_tracked_consume(spark: SparkSession, records: DataFrame, ledger: str,
         F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        out_log.write(df.select(*PARTITION_KEY, "offset", "timestamp"), batch_id)
-        written = spark.read.parquet(out_log.batch_path(batch_id))
+        written = spark.read.parquet(out_log.write(df.select(*PARTITION_KEY, "offset", "timestamp"), batch_id))
         ends = written.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("until_offset"))
         if ends.limit(1).count() == 0:
             return

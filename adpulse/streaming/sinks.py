@@ -1,60 +1,82 @@
 """Replay-safe outputs for ``foreachBatch``.
 
-``BatchLog`` keeps one folder per batch id.  Writing batch N overwrites
-only ``batch_id=N``, so replaying a batch after a failure is harmless.
-Readers either union all batches (per-batch results), take the latest
-snapshot, or keep the latest row per key (upserts).
+``BatchLog`` keeps one folder per batch id.  Every attempt at batch N
+writes a new ``batch_id=N/attempt=<time>-<id>`` folder and nothing is
+deleted; readers take, per batch id, the latest attempt that committed
+(has a success marker).  Replaying a batch after a failure therefore leaves
+the same result, and no earlier output is ever removed.  Readers either
+union all batches (per-batch results), take the latest snapshot, or keep
+the latest row per key (upserts).
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def attempt_name() -> str:
+    return f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class BatchLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={int(batch_id)}"
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").option("compression", "snappy").parquet(self.batch_path(batch_id))
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Write one attempt of batch ``batch_id``; returns its folder."""
+        out = f"{self.path}/batch_id={int(batch_id)}/{attempt_name()}"
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(out)
+        return out
 
     def _jfs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p
+        return p.getFileSystem(conf), p, jvm
 
-    def batch_ids(self) -> list[int]:
-        """Committed batches (folders with a success marker)."""
-        fs, p = self._jfs()
+    def committed(self) -> dict[int, str]:
+        """Batch id -> folder of its latest committed attempt."""
+        fs, p, jvm = self._jfs()
         if not fs.exists(p):
-            return []
-        out = []
+            return {}
+        out = {}
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch_id="):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+            if not (st.isDirectory() and name.startswith("batch_id=")):
+                continue
+            attempts = sorted(a.getPath().getName() for a in fs.listStatus(st.getPath())
+                              if a.isDirectory() and a.getPath().getName().startswith("attempt="))
+            for a in reversed(attempts):
+                folder = jvm.org.apache.hadoop.fs.Path(st.getPath(), a)
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+                    out[int(name.split("=", 1)[1])] = str(folder.toString())
+                    break
+        return out
+
+    def batch_ids(self) -> list[int]:
+        return sorted(self.committed())
+
+    def batch_path(self, batch_id: int) -> str:
+        """Folder of the latest committed attempt of ``batch_id``."""
+        return self.committed()[int(batch_id)]
 
     def read_all(self) -> DataFrame | None:
         """Rows of every committed batch, with their ``batch_id``."""
-        ids = self.batch_ids()
-        if not ids:
+        chosen = self.committed()
+        if not chosen:
             return None
-        return (self.spark.read.option("basePath", self.path)
-                .parquet(*[self.batch_path(i) for i in ids]))
+        df = self.spark.read.option("basePath", self.path).parquet(*chosen.values())
+        return df.drop("attempt")
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The output of the latest committed batch (optionally before one)."""
-        ids = [i for i in self.batch_ids() if before is None or i < before]
-        return self.spark.read.parquet(self.batch_path(ids[-1])) if ids else None
+        chosen = {b: p for b, p in self.committed().items() if before is None or b < before}
+        return self.spark.read.parquet(chosen[max(chosen)]) if chosen else None
 
     def latest_per_key(self, keys) -> DataFrame | None:
         """Upsert view: for each key, the row from the highest batch id."""

@@ -4,7 +4,9 @@
   changes may arrive out of ``seq`` order.  Each batch stores its changes
   (bucketed by key hash) and recomputes the totals of the keys it touched
   from their stored history, so late changes land exactly where their
-  ``seq`` puts them; the totals table is an upsert log.
+  ``seq`` puts them; the totals table is an upsert log.  Stored changes
+  are partitioned by a hash bucket of the key, so a batch reads only the
+  buckets of the keys it touched.
 * ``device_profile_stream`` -- profile cells from a stream of writes.  The
   per-column "latest (time, seq) wins" reduction is associative and
   commutative, so each batch stores its partial state and the table is
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import changelog, profiles
-from adpulse.streaming.sinks import BatchLog
+from adpulse.streaming.sinks import BatchLog, attempt_name
 
 KEY_BUCKETS = 64
 
@@ -37,16 +39,19 @@ def stream_counter_totals(spark: SparkSession, changes: DataFrame, state_root: s
         rows = (df.where(F.col("op").isin("incr", "reset", "delete"))
                 .select("seq", "key", "op", "amount").dropDuplicates(["seq"])
                 .withColumn("bucket", _bucket()))
-        (rows.write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{store}/batch_id={batch_id}"))
-        touched = spark.read.parquet(f"{store}/batch_id={batch_id}").select("key", "bucket").distinct()
+        out = f"{store}/batch_id={batch_id}/{attempt_name()}"
+        rows.write.mode("errorifexists").partitionBy("bucket").parquet(out)
+        touched = spark.read.parquet(out).select("key", "bucket").distinct()
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             totals.write(spark.createDataFrame([], "key string, total long, present boolean"), batch_id)
             return
+        # Attempts of one batch hold the same changes; counter_totals counts
+        # each seq once, so every committed attempt may be read.
         hist = (spark.read.parquet(store).where(F.col("batch_id") <= batch_id)
                 .where(F.col("bucket").isin(buckets))
-                .join(touched.select("key"), "key", "left_semi"))
+                .join(touched.select("key"), "key", "left_semi")
+                .select("seq", "key", "op", "amount"))
         cur = changelog.counter_totals(hist)
         upd = touched.select("key").join(cur, "key", "left").select(
             "key", "total", F.col("total").isNotNull().alias("present"))
