@@ -138,9 +138,14 @@ SELECT key, member, count(*) OVER (PARTITION BY key) AS size FROM m
 """
 
 
+def _segments(spark: SparkSession, root: str, keys) -> DataFrame:
+    """Members of only the named set keys: the key filter reaches the scan."""
+    return cl.segment_members(_log(spark, root).where(F.col("key").isin(list(keys))))
+
+
 def segment_intersect(spark: SparkSession, root: str, keys=SEGMENT_KEYS) -> DataFrame:
     """Devices in every one of ``keys``."""
-    return cl.segment_intersect(cl.segment_members(_log(spark, root)), keys)
+    return cl.segment_intersect(_segments(spark, root, keys), keys)
 
 
 SEGMENT_INTERSECT_SQL = _MEMBERS + """
@@ -152,7 +157,7 @@ INTERSECT SELECT member FROM m WHERE key = 'seg:20260310:install'
 
 def segment_union(spark: SparkSession, root: str, keys=SEGMENT_KEYS) -> DataFrame:
     """Devices in at least one of ``keys``."""
-    return cl.segment_union(cl.segment_members(_log(spark, root)), keys)
+    return cl.segment_union(_segments(spark, root, keys), keys)
 
 
 SEGMENT_UNION_SQL = _MEMBERS + """
@@ -165,7 +170,7 @@ UNION SELECT member FROM m WHERE key = 'seg:20260310:install'
 def segment_except(spark: SparkSession, root: str, left: str = "seg:20260310:view",
                    right: str = "seg:20260310:click") -> DataFrame:
     """Devices in ``left`` but not in ``right``."""
-    return cl.segment_except(cl.segment_members(_log(spark, root)), left, right)
+    return cl.segment_except(_segments(spark, root, [left, right]), left, right)
 
 
 SEGMENT_EXCEPT_SQL = _MEMBERS + """
