@@ -73,35 +73,47 @@ def test_daily_active_with_lateness(spark, scratch):
     assert "2024-01-01" in view and view["2024-01-01"] == 2
 
 
+def _run_kpi(spark, land, state, ck):
+    from adpulse.streaming import kpi as sk
+    from adpulse.streaming.sources import record_stream
+    err = None
+    for q in sk.ad_kpi_stream(spark, record_stream(spark, land), state, ck, trigger={"availableNow": True}):
+        try:
+            q.awaitTermination()
+        except Exception as exc:
+            err = exc
+    if err is not None:
+        raise err
+
+
 def test_kpi_stream_equals_batch_with_late_events(spark, scratch):
     from adpulse.operators import kpi
-    from adpulse.streaming.sources import record_stream
+    from adpulse.streaming import kpi as sk
     land, state, ck = f"{scratch}/in", f"{scratch}/state", f"{scratch}/ck"
+
     def d(day):
         return datetime(2024, 1, day, 12, tzinfo=timezone.utc)
 
     batches = [[("A", d(1)), ("B", d(1))], [("A", d(2)), ("A", d(2))], [("C", d(1)), ("B", d(2))],
-               [("A", d(3)), ("D", d(9))]]
+               [("A", d(3)), ("D", d(9))], [("A", d(4)), ("A", d(5)), ("A", d(6)), ("A", d(7)), ("A", d(8)),
+                                            ("A", d(9)), ("B", d(3))]]
     off, frames = 0, []
     for i, b in enumerate(batches):
         f = _ad_records(spark, b, off)
         frames.append(f)
         off += len(b)
         f.coalesce(1).write.parquet(f"{land}/b{i}")
-        sa.ad_kpi_stream(spark, record_stream(spark, land), state, ck,
-                         trigger={"availableNow": True}).awaitTermination()
+        _run_kpi(spark, land, state, ck)
         so_far = frames[0]
         for x in frames[1:]:
             so_far = so_far.unionByName(x)
-        assert rows(sa.current_report(spark, state)) == rows(kpi.kpi_report(so_far))
-    # a replay of the same files (new checkpoint, same state) changes nothing
-    before = rows(sa.current_report(spark, state))
-    assert before == rows(kpi.kpi_report(so_far.unionByName(so_far)))
+        assert rows(sk.current_report(spark, state)) == rows(kpi.kpi_report(so_far))
+    assert rows(sk.first_seen_state(spark, ck)) == rows(kpi.first_seen(kpi.activity(so_far)))
 
 
 def test_kpi_stream_recovers_from_a_failed_batch(spark, scratch):
     from adpulse.operators import kpi
-    from adpulse.streaming.sources import record_stream
+    from adpulse.streaming import kpi as sk
 
     land, state, ck = f"{scratch}/in", f"{scratch}/state", f"{scratch}/ck"
 
@@ -111,28 +123,25 @@ def test_kpi_stream_recovers_from_a_failed_batch(spark, scratch):
     first = _ad_records(spark, [("A", d(1)), ("B", d(2))], 0)
     second = _ad_records(spark, [("A", d(2)), ("C", d(1))], 10)
     first.coalesce(1).write.parquet(f"{land}/b0")
-    sa.ad_kpi_stream(spark, record_stream(spark, land), state, ck,
-                     trigger={"availableNow": True}).awaitTermination()
+    _run_kpi(spark, land, state, ck)
     second.coalesce(1).write.parquet(f"{land}/b1")
-    original = sa.kpi_batch
+    original = sk.DailyState.fold
     calls = []
 
-    def failing(st, df, bid):
-        # Write this batch's activity pairs, then fail before the counts.
+    def failing(self, deltas, bid):
+        # Write this batch's daily table, then fail before the report.
         calls.append(bid)
-        st.activity.write(df.sparkSession.createDataFrame([], "day date, ime string"), bid)
+        self.daily.write(deltas.limit(0).select("day", *kpi.METRICS), bid)
         raise RuntimeError("injected failure")
 
-    sa.kpi_batch = failing
+    sk.DailyState.fold = failing
     try:
-        q = sa.ad_kpi_stream(spark, record_stream(spark, land), state, ck, trigger={"availableNow": True})
         try:
-            q.awaitTermination()
+            _run_kpi(spark, land, state, ck)
         except Exception:
             pass
     finally:
-        sa.kpi_batch = original
+        sk.DailyState.fold = original
     assert calls == [1]
-    sa.ad_kpi_stream(spark, record_stream(spark, land), state, ck,
-                     trigger={"availableNow": True}).awaitTermination()
-    assert rows(sa.current_report(spark, state)) == rows(kpi.kpi_report(first.unionByName(second)))
+    _run_kpi(spark, land, state, ck)
+    assert rows(sk.current_report(spark, state)) == rows(kpi.kpi_report(first.unionByName(second)))
