@@ -181,18 +181,26 @@ def hourly_active(records: DataFrame, entity: str = "ime") -> DataFrame:
     return pairs.groupBy("hour").agg(F.count(F.lit(1)).alias("active"))
 
 
-def approx_daily_active(records: DataFrame, entity: str = "ime", rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per day.
-
-    The sketch is merged map-side, so no device list is ever shuffled; with
-    ``rsd=0.005`` the standard error is 0.5%, well inside a 2% bound.
-    Repeats cannot change a distinct-count sketch.
+def approx_daily_active(records: DataFrame, entity: str = "ime", lg_k: int = 16) -> DataFrame:
+    """Sketch-based estimate of distinct devices per day.
+
+    Uses Spark's HyperLogLog sketch aggregate (``hll_sketch_agg``): each
+    task builds a fixed-size binary sketch per day and only sketches are
+    shuffled and merged, so no device list ever moves.  ``lg_k=16`` gives
+    about 0.4% relative standard error, far inside a 2% bound; repeats
+    cannot change a sketch.  Daily sketches (``daily_sketches``) can be
+    stored and merged later with ``hll_union_agg`` for week or month counts.
     """
+    sk = daily_sketches(records, entity, lg_k)
+    return sk.select("day", F.hll_sketch_estimate("sketch").cast("double").alias("active_estimate"))
+
+
+def daily_sketches(records: DataFrame, entity: str = "ime", lg_k: int = 16) -> DataFrame:
+    """One mergeable distinct-count sketch of devices per day."""
     ev = clean_event_columns(records)
     return (ev.select(F.to_date("event_ts").alias("day"), device(entity).alias(entity))
             .where(F.col(entity).isNotNull())
-            .groupBy("day").agg(F.approx_count_distinct(entity, rsd).cast("double")
-                                .alias("active_estimate")))
+            .groupBy("day").agg(F.hll_sketch_agg(entity, lg_k).alias("sketch")))
 
 
 def lateness_histogram(records: DataFrame, late_hours: int = 30) -> DataFrame:

@@ -223,7 +223,7 @@ FROM cls WHERE reason IS NULL AND dev IS NOT NULL GROUP BY ALL
 
 
 def approx_daily_active(spark: SparkSession, root: str) -> DataFrame:
-    """Sketch-based estimate of daily active devices (0.5% standard error)."""
+    """Sketch-based estimate of daily active devices (about 0.4% standard error)."""
     return kpi.approx_daily_active(_records(spark, root))
 
 
