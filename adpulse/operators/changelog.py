@@ -106,11 +106,17 @@ def previous_value(log: DataFrame, block: int | None = None) -> DataFrame:
         F.when(F.col("prev_op").isin("set", "set_if_absent"), F.col("prev_value")).alias("previous"))
 
 
+def _expiry(ts_us: Column, ttl_seconds: Column) -> Column:
+    """Expiry instant in microseconds; null (no expiry) for a null lifetime
+    or one too long to represent."""
+    return F.try_add(ts_us, F.try_multiply(ttl_seconds, F.lit(1_000_000)))
+
+
 def _live_step(acc: Column, x: Column) -> Column:
     """One change applied to (present, value, expiry_us); expiry null = none."""
     t = x["ts_us"]
     present = acc["present"] & (acc["expiry"].isNull() | (acc["expiry"] > t))
-    ttl_expiry = F.when(x["ttl"].isNotNull(), t + x["ttl"] * F.lit(1_000_000))
+    ttl_expiry = _expiry(t, x["ttl"])
     op = x["op"]
     new_present = F.when(op == "set_if_absent", F.lit(True)).otherwise(present)
     new_value = F.when((op == "set_if_absent") & ~present, x["value"]).otherwise(acc["value"])
@@ -148,8 +154,7 @@ def live_keys(log: DataFrame, as_of: str) -> DataFrame:
     init = F.struct(
         is_set.alias("present"),
         F.when(is_set, a["value"]).alias("value"),
-        F.when(is_set & a["ttl_seconds"].isNotNull(),
-               a["ts_us"] + a["ttl_seconds"] * F.lit(1_000_000)).alias("expiry"))
+        F.when(is_set, _expiry(a["ts_us"], a["ttl_seconds"])).alias("expiry"))
     empty = F.array().cast("array<struct<seq:bigint,op:string,value:string,ttl:bigint,ts_us:bigint>>")
     final = F.aggregate(F.coalesce(F.col("tail"), empty), init, _live_step)
     at = F.unix_micros(F.lit(as_of).cast("timestamp"))

@@ -162,3 +162,20 @@ def test_split_helpers_match_plain_windows(spark):
         Window.partitionBy("key").orderBy("v", "seq")) - 1)
     pos_split = positions_within(df, ["key"], [F.col("v"), F.col("seq")])
     assert rows(pos_split) == rows(pos_plain)
+
+
+def test_live_keys_on_given_tables_match_replay(spark, data_dir):
+    import os
+
+    for folder in ("sf0.001", "odd"):
+        log = spark.read.parquet(os.path.join(data_dir, folder, "kv_changes.parquet"))
+        changes_ = [r.asDict() for r in log.collect()]
+        for c in changes_:
+            c["ts_us"] = _us(c["ts"].replace(tzinfo=timezone.utc) if c["ts"].tzinfo is None else c["ts"])
+        st = bs.replay(changes_, use_ttl=True)
+        as_of = datetime(2026, 4, 1, tzinfo=timezone.utc)
+        at = _us(as_of)
+        exp = sorted(((k, v[0], None if v[1] is None else bs.ceil_seconds(v[1] - at))
+                      for k, v in st.strings.items() if v[1] is None or v[1] > at),
+                     key=lambda t: (t[0], t[1] is None, t[1]))
+        assert rows(cl.live_keys(log, "2026-04-01 00:00:00")) == exp
