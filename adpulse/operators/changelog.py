@@ -202,6 +202,55 @@ def counter_totals(log: DataFrame) -> DataFrame:
                             + F.coalesce(F.col("_added"), F.lit(0))).cast("bigint").alias("total"))
 
 
+def counter_block_summaries(rows: DataFrame, block_col: str = "blk") -> DataFrame:
+    """Per (key, seq block) of counter changes: the block's last reset or
+    delete (``cut``), and the increments after it.  Rows must be
+    deduplicated by ``seq``.
+
+    Summaries of disjoint seq blocks fold exactly into a key's total
+    (``fold_counter_blocks``), so a late change only requires its own
+    block to be summarized again.
+    """
+    is_cut = F.col("op").isin("reset", "delete")
+    base = rows.groupBy("key", block_col).agg(
+        F.max(F.when(is_cut, F.col("seq"))).alias("cut_seq"),
+        F.max_by(F.struct("op", F.coalesce(F.col("amount"), F.lit(0)).alias("amount")),
+                 F.when(is_cut, F.col("seq"))).alias("cut"))
+    j = rows.join(base, ["key", block_col])
+    after = j.where((F.col("op") == "incr")
+                    & (F.col("cut_seq").isNull() | (F.col("seq") > F.col("cut_seq"))))
+    sums = after.groupBy("key", block_col).agg(
+        F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("after_sum"),
+        F.count(F.lit(1)).alias("after_n"))
+    return base.join(sums, ["key", block_col], "left").select(
+        "key", block_col, "cut_seq", F.col("cut.op").alias("cut_op"),
+        F.col("cut.amount").alias("cut_amount"),
+        F.coalesce("after_sum", F.lit(0)).cast("bigint").alias("after_sum"),
+        F.coalesce("after_n", F.lit(0)).cast("bigint").alias("after_n"))
+
+
+def fold_counter_blocks(summaries: DataFrame, block_col: str = "blk") -> DataFrame:
+    """Totals from block summaries: the last block with a cut gives the base
+    (the reset amount, 0 after a delete) plus increments after its cut;
+    every later block adds all its increments.  ``present`` is false for a
+    key whose last cut is a delete with no increment after it."""
+    last = summaries.groupBy("key").agg(
+        F.max(F.when(F.col("cut_seq").isNotNull(), F.col(block_col))).alias("_last"))
+    j = summaries.join(last, "key")
+    j = j.where(F.col("_last").isNull() | (F.col(block_col) >= F.col("_last")))
+    at_last = F.col(block_col) == F.col("_last")
+    agg = j.groupBy("key").agg(
+        F.sum("after_sum").alias("_incr"), F.sum("after_n").alias("_n"),
+        F.max(F.when(at_last, F.col("cut_op"))).alias("_cut_op"),
+        F.max(F.when(at_last, F.col("cut_amount"))).alias("_cut_amount"))
+    is_reset = F.coalesce(F.col("_cut_op") == "reset", F.lit(False))
+    return agg.select(
+        "key",
+        (F.when(is_reset, F.col("_cut_amount")).otherwise(F.lit(0)) + F.col("_incr")).cast("bigint")
+        .alias("total"),
+        (is_reset | (F.col("_n") > 0)).alias("present"))
+
+
 # --- maps ----------------------------------------------------------------------
 
 def field_map(log: DataFrame) -> DataFrame:

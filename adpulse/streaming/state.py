@@ -1,12 +1,10 @@
 """Streaming state rebuilt from change feeds.
 
 * ``stream_counter_totals`` -- counter totals from a change-log stream whose
-  changes may arrive out of ``seq`` order.  Each batch stores its changes
-  (bucketed by key hash) and recomputes the totals of the keys it touched
-  from their stored history, so late changes land exactly where their
-  ``seq`` puts them; the totals table is an upsert log.  Stored changes
-  are partitioned by a hash bucket of the key, so a batch reads only the
-  buckets of the keys it touched.
+  changes may arrive out of ``seq`` order: stored changes are summarized
+  per (key, seq block), so a late change lands exactly where its ``seq``
+  puts it while a batch re-reads only the blocks it touched; the totals
+  table is an upsert log.
 * ``device_profile_stream`` -- profile cells from a stream of writes.  The
   per-column "latest (time, seq) wins" reduction is associative and
   commutative, so each batch stores its partial state and the table is
@@ -23,39 +21,50 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.operators import changelog, profiles
 from adpulse.streaming.sinks import BatchLog, attempt_name
 
-KEY_BUCKETS = 64
-
-
-def _bucket(col: str = "key"):
-    return F.pmod(F.xxhash64(col), F.lit(KEY_BUCKETS)).cast("int")
+#: Changes are stored and summarized per block of this many seq values.
+SEQ_BLOCK = 1 << 20
+#: Above this many touched blocks, the raw read is filtered by a join
+#: instead of a literal partition list.
+MAX_PRUNE_BLOCKS = 10_000
 
 
 def stream_counter_totals(spark: SparkSession, changes: DataFrame, state_root: str,
-                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                          checkpoint: str, trigger: dict | None = None,
+                          block: int = SEQ_BLOCK) -> StreamingQuery:
+    """Counter totals from a change stream that may arrive out of seq order.
+
+    Each batch stores its changes partitioned by seq block, re-summarizes
+    only the (key, block) pairs it touched from the stored rows of those
+    blocks, and folds each touched key's block summaries into its total.
+    In-order streams touch one or two recent blocks per batch, so the raw
+    history read per batch stays small; a late change costs one block.
+    """
     store = f"{state_root}/changes"
+    blocks = BatchLog(spark, f"{state_root}/blocks")
     totals = BatchLog(spark, f"{state_root}/totals")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = (df.where(F.col("op").isin("incr", "reset", "delete"))
                 .select("seq", "key", "op", "amount").dropDuplicates(["seq"])
-                .withColumn("bucket", _bucket()))
+                .withColumn("blk", F.expr(f"seq div {int(block)}")))
         out = f"{store}/batch_id={batch_id}/{attempt_name()}"
-        rows.write.mode("errorifexists").partitionBy("bucket").parquet(out)
-        touched = spark.read.parquet(out).select("key", "bucket").distinct()
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
+        rows.write.mode("errorifexists").partitionBy("blk").parquet(out)
+        cur = spark.read.parquet(out)
+        touched = cur.select("key", "blk").distinct()
+        blks = [r["blk"] for r in cur.select("blk").distinct().limit(MAX_PRUNE_BLOCKS + 1).collect()]
+        if not blks:
             totals.write(spark.createDataFrame([], "key string, total long, present boolean"), batch_id)
             return
-        # Attempts of one batch hold the same changes; counter_totals counts
-        # each seq once, so every committed attempt may be read.
-        hist = (spark.read.parquet(store).where(F.col("batch_id") <= batch_id)
-                .where(F.col("bucket").isin(buckets))
-                .join(touched.select("key"), "key", "left_semi")
-                .select("seq", "key", "op", "amount"))
-        cur = changelog.counter_totals(hist)
-        upd = touched.select("key").join(cur, "key", "left").select(
-            "key", "total", F.col("total").isNotNull().alias("present"))
-        totals.write(upd, batch_id)
+        raw = spark.read.parquet(store).where(F.col("batch_id") <= batch_id)
+        if len(blks) <= MAX_PRUNE_BLOCKS:
+            raw = raw.where(F.col("blk").isin(blks))
+        # Every committed attempt of a batch holds the same changes; one per seq.
+        raw = (raw.join(touched, ["key", "blk"], "left_semi")
+               .select("seq", "key", "op", "amount", "blk").dropDuplicates(["seq"]))
+        blocks.write(changelog.counter_block_summaries(raw), batch_id)
+        keys = touched.select("key").distinct()
+        summaries = blocks.latest_per_key(["key", "blk"]).join(keys, "key", "left_semi")
+        totals.write(changelog.fold_counter_blocks(summaries), batch_id)
 
     return (changes.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -179,3 +179,13 @@ def test_live_keys_on_given_tables_match_replay(spark, data_dir):
                       for k, v in st.strings.items() if v[1] is None or v[1] > at),
                      key=lambda t: (t[0], t[1] is None, t[1]))
         assert rows(cl.live_keys(log, "2026-04-01 00:00:00")) == exp
+
+
+def test_counter_block_fold_equals_direct_totals(spark):
+    for seed, block in ((3, 8), (4, 64), (5, 1000)):
+        log = frame(spark, _random_log(seed))
+        rows_ = (cl.changes(log).where(F.col("op").isin("incr", "reset", "delete"))
+                 .select("seq", "key", "op", "amount").withColumn("blk", F.expr(f"seq div {block}")))
+        folded = cl.fold_counter_blocks(cl.counter_block_summaries(rows_))
+        got = rows(folded.where("present").select("key", "total"))
+        assert got == rows(cl.counter_totals(log)), (seed, block)

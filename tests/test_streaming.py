@@ -145,3 +145,25 @@ def test_kpi_stream_recovers_from_a_failed_batch(spark, scratch):
     assert calls == [1]
     _run_kpi(spark, land, state, ck)
     assert rows(sk.current_report(spark, state)) == rows(kpi.kpi_report(first.unionByName(second)))
+
+
+def test_counter_stream_out_of_order_across_blocks(spark, scratch):
+    import random
+
+    from adpulse.operators import changelog as cl
+    from adpulse.streaming import state as ss
+    from adpulse.streaming.sources import parquet_stream
+    from tests.test_changelog import SCHEMA, _random_log, frame
+
+    log = _random_log(9, n=300)
+    rnd = random.Random(2)
+    rnd.shuffle(log)
+    land, st, ck = f"{scratch}/in", f"{scratch}/state", f"{scratch}/ck"
+    full = frame(spark, log)
+    for i in range(4):
+        frame(spark, log[i::4]).coalesce(1).write.parquet(f"{land}/b{i}")
+        src = parquet_stream(spark, land, spark.createDataFrame([], SCHEMA).schema, 1)
+        ss.stream_counter_totals(spark, src, st, ck, block=16).awaitTermination()
+        so_far = frame(spark, [c for j in range(i + 1) for c in log[j::4]])
+        assert rows(ss.counter_table(spark, st)) == rows(cl.counter_totals(so_far))
+    assert rows(ss.counter_table(spark, st)) == rows(cl.counter_totals(full))
