@@ -78,19 +78,73 @@ class BatchLog:
         chosen = {b: p for b, p in self.committed().items() if before is None or b < before}
         return self.spark.read.parquet(chosen[max(chosen)]) if chosen else None
 
+    def _snapshot(self) -> tuple[int, str] | None:
+        """(upto, folder) of the latest committed snapshot, if any."""
+        fs, p, jvm = self._jfs()
+        snap_root = jvm.org.apache.hadoop.fs.Path(p, "snapshots")
+        if not fs.exists(snap_root):
+            return None
+        best = None
+        for st in fs.listStatus(snap_root):
+            name = st.getPath().getName()
+            if not name.startswith("upto="):
+                continue
+            for a in sorted((x.getPath().getName() for x in fs.listStatus(st.getPath())), reverse=True):
+                folder = jvm.org.apache.hadoop.fs.Path(st.getPath(), a)
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+                    upto = int(name.split("=", 1)[1])
+                    if best is None or upto > best[0]:
+                        best = (upto, str(folder.toString()))
+                    break
+        return best
+
     def latest_per_key(self, keys) -> DataFrame | None:
-        """Upsert view: for each key, the row from the highest batch id."""
-        rows = self.read_all()
-        if rows is None:
+        """Upsert view: for each key, the row from the highest batch id.
+
+        Starts from the latest snapshot (``compact``) and reads only the
+        batches after it.
+        """
+        snap = self._snapshot()
+        upto = snap[0] if snap else -1
+        chosen = {b: p for b, p in self.committed().items() if b > upto}
+        parts = []
+        if snap:
+            parts.append(self.spark.read.parquet(snap[1]).withColumn("batch_id", F.lit(upto)))
+        if chosen:
+            parts.append(self.spark.read.option("basePath", self.path).parquet(*chosen.values())
+                         .drop("attempt"))
+        if not parts:
             return None
+        rows = parts[0]
+        for extra in parts[1:]:
+            rows = rows.unionByName(extra.withColumn("batch_id", F.col("batch_id").cast("int")),
+                                    allowMissingColumns=True)
         keys = list(keys)
         vals = [c for c in rows.columns if c not in keys and c != "batch_id"]
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*vals), "batch_id").alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in vals])
 
+    def compact(self, keys, upto: int) -> None:
+        """Write the upsert view as of batch ``upto`` as a snapshot; later
+        reads start from it.  Earlier folders stay (nothing is deleted)."""
+        view = self.latest_per_key(keys)
+        if view is None:
+            return
+        committed = self.committed()
+        if upto not in committed:
+            return
+        later = [b for b in committed if b > upto]
+        if later:
+            return
+        view.write.mode("errorifexists").parquet(f"{self.path}/snapshots/upto={int(upto)}/{attempt_name()}")
+
+    def maybe_compact(self, keys, batch_id: int, every: int) -> None:
+        if every and batch_id % every == every - 1:
+            self.compact(keys, batch_id)
+
 
 def result_snapshot(stream: DataFrame, target: str, checkpoint: str, mode: str = "complete",
-                    keys=None, trigger: dict | None = None):
+                    keys=None, trigger: dict | None = None, compact_every: int = 32):
     """Write a streaming aggregate's result after every trigger.
 
     ``mode="complete"`` writes the whole result table each trigger (read it
@@ -98,7 +152,13 @@ def result_snapshot(stream: DataFrame, target: str, checkpoint: str, mode: str =
     with ``BatchLog.latest_per_key(keys)``), which suits large key spaces.
     """
     log = BatchLog(stream.sparkSession, target)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        log.write(df, batch_id)
+        if mode == "update" and keys:
+            log.maybe_compact(keys, batch_id, compact_every)
+
     return (stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda df, bid: log.write(df, bid))
+            .foreachBatch(batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

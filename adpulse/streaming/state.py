@@ -30,7 +30,7 @@ MAX_PRUNE_BLOCKS = 10_000
 
 def stream_counter_totals(spark: SparkSession, changes: DataFrame, state_root: str,
                           checkpoint: str, trigger: dict | None = None,
-                          block: int = SEQ_BLOCK) -> StreamingQuery:
+                          block: int = SEQ_BLOCK, compact_every: int = 32) -> StreamingQuery:
     """Counter totals from a change stream that may arrive out of seq order.
 
     Each batch stores its changes partitioned by seq block, re-summarizes
@@ -65,6 +65,8 @@ def stream_counter_totals(spark: SparkSession, changes: DataFrame, state_root: s
         keys = touched.select("key").distinct()
         summaries = blocks.latest_per_key(["key", "blk"]).join(keys, "key", "left_semi")
         totals.write(changelog.fold_counter_blocks(summaries), batch_id)
+        blocks.maybe_compact(["key", "blk"], batch_id, compact_every)
+        totals.maybe_compact(["key"], batch_id, compact_every)
 
     return (changes.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -91,7 +91,8 @@ def windowed_word_count(spark: SparkSession, landing: str, target: str, checkpoi
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "word", "n"))
-    return result_snapshot(counts, target, checkpoint, "update", trigger=trigger)
+    return result_snapshot(counts, target, checkpoint, "update", keys=["window_start", "word"],
+                           trigger=trigger)
 
 
 def windowed_counts(spark: SparkSession, target: str) -> DataFrame | None:

@@ -163,7 +163,20 @@ def test_counter_stream_out_of_order_across_blocks(spark, scratch):
     for i in range(4):
         frame(spark, log[i::4]).coalesce(1).write.parquet(f"{land}/b{i}")
         src = parquet_stream(spark, land, spark.createDataFrame([], SCHEMA).schema, 1)
-        ss.stream_counter_totals(spark, src, st, ck, block=16).awaitTermination()
+        ss.stream_counter_totals(spark, src, st, ck, block=16, compact_every=2).awaitTermination()
         so_far = frame(spark, [c for j in range(i + 1) for c in log[j::4]])
         assert rows(ss.counter_table(spark, st)) == rows(cl.counter_totals(so_far))
     assert rows(ss.counter_table(spark, st)) == rows(cl.counter_totals(full))
+
+
+def test_batch_log_snapshots_keep_the_upsert_view(spark, scratch):
+    from adpulse.streaming.sinks import BatchLog
+
+    log = BatchLog(spark, f"{scratch}/log")
+    for bid, data in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)]]):
+        log.write(spark.createDataFrame(data, "k string, v long"), bid)
+        log.maybe_compact(["k"], bid, 2)
+    assert log._snapshot()[0] == 3
+    assert rows(log.latest_per_key(["k"])) == [("a", 2), ("b", 4), ("c", 3)]
+    log.write(spark.createDataFrame([("a", 9)], "k string, v long"), 4)
+    assert rows(log.latest_per_key(["k"])) == [("a", 9), ("b", 4), ("c", 3)]
