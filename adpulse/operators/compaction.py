@@ -83,12 +83,6 @@ class _FS:
         return [(str(s.getPath().toString()), int(s.getLen()))
                 for s in self.fs.listStatus(self.path(folder)) if s.isFile()]
 
-    def list_dirs(self, folder: str):
-        if not self.exists(folder):
-            return []
-        return [str(s.getPath().toString()) for s in self.fs.listStatus(self.path(folder))
-                if s.isDirectory()]
-
     def mkdirs(self, p: str):
         self.fs.mkdirs(self.path(p))
 
@@ -134,13 +128,6 @@ def _is_data_name(name: str) -> bool:
     return not (name.startswith("_") or name.startswith("."))
 
 
-def _partition_folders(fs: _FS, table_root: str, depth: int):
-    level = [table_root.rstrip("/")]
-    for _ in range(depth):
-        level = [d for parent in level for d in fs.list_dirs(parent) if _is_data_name(_name(d))]
-    return level
-
-
 def _folder_values(folder: str, columns) -> dict:
     parts = folder.rstrip("/").split("/")[-len(columns):]
     return dict(p.split("=", 1) for p in parts)

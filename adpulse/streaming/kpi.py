@@ -52,7 +52,7 @@ def device_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     old = list(state.get[0]) if state.exists else []
     days = set(old)
     for pdf in batches:
-        days.update(d for d in pdf["day"] if d is not None)
+        days.update(pdf["day"].dropna().unique().tolist())
     if len(days) == len(old):
         return
     state.update((sorted(days),))
