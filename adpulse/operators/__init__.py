@@ -1,2 +1,3 @@
 """DataFrame-to-DataFrame operators.  Each takes and returns DataFrames and
-leaves planning to Catalyst; none collects data to the driver."""
+leaves planning to Catalyst; table rows never pass through the driver
+(only bounded metadata such as file lists does, in compaction)."""
