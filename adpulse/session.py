@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +69,23 @@ def job_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streaming queries with ``n`` shuffle (and state) partitions.
+
+    A stateful query fixes its partition count when it first starts (the
+    count is kept in its checkpoint), from the session setting at that
+    moment; the session setting is restored afterwards.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

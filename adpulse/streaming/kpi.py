@@ -17,10 +17,12 @@ derived from the table of the batch before it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adpulse.functions.time import epoch_millis_to_ts
 from adpulse.operators import adlog, kpi
+from adpulse.session import state_partitions
 from adpulse.streaming.sinks import BatchLog
 
 DELTA_SCHEMA = "day date, active long, new_users long, retained_1d long, streak_7d long"
@@ -92,12 +95,17 @@ class DailyState:
 
 
 def ad_kpi_stream(spark: SparkSession, records: DataFrame, state_root: str, checkpoint: str,
-                  trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                  trigger: dict | None = None,
+                  partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the KPI query and the quarantine writer over one record stream.
 
-    Production runs use ``trigger={"processingTime": "5 seconds"}``.
+    Production runs use ``trigger={"processingTime": "5 seconds"}``;
+    ``partitions`` sets the state partitions on first start.
     """
     t = trigger or {"processingTime": "5 seconds"}
+    # Ship the per-device function by value, so Python workers need not be
+    # able to import this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     parsed = adlog.parse_columns(records)
     pairs = (parsed.where(F.col("reason").isNull())
              .select(F.to_date(epoch_millis_to_ts("time")).alias("day"),
@@ -106,8 +114,9 @@ def ad_kpi_stream(spark: SparkSession, records: DataFrame, state_root: str, chec
     deltas = pairs.groupBy("ime").applyInPandasWithState(
         device_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     daily = DailyState(spark, state_root)
-    q1 = (deltas.writeStream.foreachBatch(lambda df, bid: daily.fold(df, bid))
-          .option("checkpointLocation", f"{checkpoint}/kpi").trigger(**t).start())
+    with state_partitions(spark, partitions):
+        q1 = (deltas.writeStream.foreachBatch(lambda df, bid: daily.fold(df, bid))
+              .option("checkpointLocation", f"{checkpoint}/kpi").trigger(**t).start())
     rejects = (parsed.where(F.col("reason").isNotNull())
                .select(*adlog.RECORD_KEY, F.col("value").cast("string").alias("value"), "reason"))
     q2 = (rejects.writeStream.format("parquet").partitionBy("reason").outputMode("append")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators.offsets import PARTITION_KEY, saved_positions
+from adpulse.session import state_partitions
 from adpulse.streaming.sinks import BatchLog
 
 LEDGER_SCHEMA = ("commit_id long, group_id string, topic string, partition int, "
@@ -44,7 +45,7 @@ def starting_offsets_json(positions: DataFrame) -> str:
 
 def offset_tracked_consume(spark: SparkSession, records: DataFrame, ledger: str, group_id: str,
                            output: str, checkpoint: str, trigger: dict | None = None,
-                           lateness: str = "30 hours") -> StreamingQuery:
+                           lateness: str = "30 hours", partitions: int | None = None) -> StreamingQuery:
     """Start a consumer that writes each batch, then saves its positions."""
     start = saved_positions(read_ledger(spark, ledger), group_id)
     start = spark.createDataFrame(start.collect(), "topic string, partition int, position long")
@@ -69,8 +70,9 @@ def offset_tracked_consume(spark: SparkSession, records: DataFrame, ledger: str,
             F.current_timestamp().alias("saved_at"))
         saves.write(rows, batch_id)
 
-    return (recs.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    with state_partitions(spark, partitions):
+        return (recs.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def _order():

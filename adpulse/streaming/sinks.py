@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.session import state_partitions
+
 
 def attempt_name() -> str:
     return f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -144,7 +146,8 @@ class BatchLog:
 
 
 def result_snapshot(stream: DataFrame, target: str, checkpoint: str, mode: str = "complete",
-                    keys=None, trigger: dict | None = None, compact_every: int = 32):
+                    keys=None, trigger: dict | None = None, compact_every: int = 32,
+                    partitions: int | None = None):
     """Write a streaming aggregate's result after every trigger.
 
     ``mode="complete"`` writes the whole result table each trigger (read it
@@ -158,7 +161,8 @@ def result_snapshot(stream: DataFrame, target: str, checkpoint: str, mode: str =
         if mode == "update" and keys:
             log.maybe_compact(keys, batch_id, compact_every)
 
-    return (stream.writeStream.outputMode(mode)
-            .foreachBatch(batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    with state_partitions(stream.sparkSession, partitions):
+        return (stream.writeStream.outputMode(mode)
+                .foreachBatch(batch)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())

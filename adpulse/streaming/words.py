@@ -31,7 +31,8 @@ def _start(df_writer, checkpoint: str, trigger: dict) -> StreamingQuery:
 
 def running_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
                        blocklist: DataFrame | None = None, root: str | None = None,
-                       trigger: dict | None = None, files_per_trigger: int = 32) -> StreamingQuery:
+                       trigger: dict | None = None, files_per_trigger: int = 32,
+                       partitions: int | None = None) -> StreamingQuery:
     """Running totals per word; complete snapshot written per trigger.
 
     Totals do not depend on how files are grouped into triggers, so a
@@ -42,7 +43,8 @@ def running_word_count(spark: SparkSession, landing: str, target: str, checkpoin
     if blocklist is not None:
         toks = words.blocklist_filter(toks, blocklist)
     counts = words.word_count(toks)
-    return result_snapshot(counts, target, checkpoint, "complete", trigger=trigger)
+    return result_snapshot(counts, target, checkpoint, "complete", trigger=trigger,
+                           partitions=partitions)
 
 
 def running_totals(spark: SparkSession, target: str) -> DataFrame | None:
@@ -74,7 +76,8 @@ def per_file_counts(spark: SparkSession, target: str) -> DataFrame | None:
 def windowed_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         size: str, slide: str | None = None, start: str | None = None,
                         lateness: str = "1 hour", root: str | None = None,
-                        trigger: dict | None = None, files_per_trigger: int = 32) -> StreamingQuery:
+                        trigger: dict | None = None, files_per_trigger: int = 32,
+                        partitions: int | None = None) -> StreamingQuery:
     """Counts per arrival-time window and word, upserted per trigger.
 
     Files are taken oldest first, so arrival times never run backwards
@@ -92,7 +95,7 @@ def windowed_word_count(spark: SparkSession, landing: str, target: str, checkpoi
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "word", "n"))
     return result_snapshot(counts, target, checkpoint, "update", keys=["window_start", "word"],
-                           trigger=trigger)
+                           trigger=trigger, partitions=partitions)
 
 
 def windowed_counts(spark: SparkSession, target: str) -> DataFrame | None:
