@@ -75,3 +75,21 @@ def test_predicate_leaves_other_folders_untouched(spark, scratch):
     files_after = _files(root)
     assert files_after["day=2026-03-01/hour=0"] == 1
     assert files_after["day=2026-03-01/hour=1"] == files_before["day=2026-03-01/hour=1"]
+
+
+def test_large_folders_get_the_planned_number_of_files(spark, scratch):
+    root = f"{scratch}/t"
+    before = sorted(map(tuple, _table(spark, root, n_files=12).collect()))
+    sizes = {}
+    for d, _, fs in os.walk(root):
+        n = [f for f in fs if f.endswith(".parquet")]
+        if n:
+            sizes[os.path.relpath(d, root)] = sum(os.path.getsize(os.path.join(d, f)) for f in n)
+    target = min(sizes.values()) // 3
+    c = Compactor(spark, root, f"{scratch}/work", target_bytes=target)
+    m = c.run()
+    expected = {f["rel"]: f["target"] for f in m["folders"]}
+    assert expected and all(t >= 3 for t in expected.values())
+    files = _files(root)
+    assert {k: files[k] for k in expected} == expected
+    assert sorted(map(tuple, spark.read.parquet(root).collect())) == before
