@@ -336,8 +336,26 @@ def member_rank(scores: DataFrame) -> DataFrame:
 
 
 def rank_range(scores: DataFrame, start: int, stop: int) -> DataFrame:
-    """Members whose rank lies in [start, stop]; negative bounds count from the top."""
-    ranked = member_rank(scores).join(scores.select("key", "size").distinct(), "key")
+    """Members whose rank lies in [start, stop]; negative bounds count from the top.
+
+    When both bounds count from the same end, only the first few members
+    from that end are needed: ``row_number() <= n`` is planned with a
+    per-task group limit before the shuffle, so no key is fully sorted.
+    Mixed bounds fall back to full ranks.
+    """
+    sized = scores.select("key", "member", "score", "size")
+    if start < 0 and stop < 0:
+        w = Window.partitionBy("key").orderBy(F.col("score").desc(), F.col("member").desc())
+        top = sized.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= -start)
+        rank = (F.col("size") - F.col("_rn")).cast("bigint")
+    elif start >= 0 and stop >= 0:
+        w = Window.partitionBy("key").orderBy(F.col("score").asc(), F.col("member").asc())
+        top = sized.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= stop + 1)
+        rank = (F.col("_rn") - 1).cast("bigint")
+    else:
+        top = member_rank(scores).join(scores.select("key", "size").distinct(), "key")
+        rank = F.col("rank")
+    ranked = top.select("key", "member", "score", "size", rank.alias("rank"))
     s = F.lit(start) if start >= 0 else F.col("size") + start
     e = F.lit(stop) if stop >= 0 else F.col("size") + stop
     return (ranked.where((F.col("rank") >= F.greatest(s, F.lit(0))) & (F.col("rank") <= e))

@@ -189,3 +189,17 @@ def test_counter_block_fold_equals_direct_totals(spark):
         folded = cl.fold_counter_blocks(cl.counter_block_summaries(rows_))
         got = rows(folded.where("present").select("key", "total"))
         assert got == rows(cl.counter_totals(log)), (seed, block)
+
+
+def test_rank_range_bounds_agree_with_full_ranks(spark):
+    log = frame(spark, _random_log(7, n=600))
+    sc = cl.member_scores(log)
+    ranked = cl.member_rank(sc).join(sc.select("key", "size").distinct(), "key").collect()
+    for start, stop in ((-3, -1), (-2, -2), (0, 1), (1, 5), (0, -1), (-5, 2)):
+        exp = []
+        for r in ranked:
+            lo = start if start >= 0 else r["size"] + start
+            hi = stop if stop >= 0 else r["size"] + stop
+            if max(lo, 0) <= r["rank"] <= hi:
+                exp.append((r["key"], r["member"], r["score"], r["rank"]))
+        assert rows(cl.rank_range(sc, start, stop)) == sorted(exp), (start, stop)
