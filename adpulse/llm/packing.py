@@ -45,7 +45,10 @@ class WordIds(dict):
         return out
 
 
-word_ids = lru_cache(maxsize=2)(WordIds)
+@lru_cache(maxsize=2)
+def known_words(path: str) -> WordIds:
+    """The word ids that this Python worker has met so far, also in earlier tasks."""
+    return WordIds(path)
 
 
 def _pieces(path: str, length: int, end_id: int, with_ids: bool) -> Callable:
@@ -53,7 +56,7 @@ def _pieces(path: str, length: int, end_id: int, with_ids: bool) -> Callable:
     end, step = np.array([end_id], "<u4").tobytes(), 4 * length
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(path)
+        known = known_words(path)
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, len(b), 1000)):
             take, out = [], {"start": [], "length": [], "ids_crc32": [], "doc_tokens": [], "ids": []}
             for row, text in enumerate(batch.column("text")):
