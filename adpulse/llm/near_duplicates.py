@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.graph import components
 from adpulse.llm.idfilter import maybe_among
-from adpulse.llm.storage import stored
+from adpulse.llm.storage import share_package, stored
 from adpulse.llm.wordhash import BASE, distinct_shingles, mix
 
 #: Largest set size for which subsets are considered at all.
@@ -171,6 +171,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one document that links as either.  Ids are integers; other columns are
     ignored.
     """
+    share_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     survey = stored(docs.select("text").mapInArrow(_survey(width), "shingle boolean, item long, count long")
                     .groupBy("shingle", "item").agg(F.sum("count").alias("count")), "survey")

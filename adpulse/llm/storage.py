@@ -1,11 +1,17 @@
-"""Intermediate tables in the session's shared checkpoint folder."""
+"""What jobs share with the cluster: intermediate tables, and this package."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
 
+from pyspark.sql import DataFrame, SparkSession
+
+import adpulse
 from adpulse.session import job_folder
 
+#: Spark then deletes a job's shuffle files when the job ends, not when the driver next collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet to the shared folder and read it back.
@@ -13,6 +19,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later branches read the copy instead of repeating the work, and a lost
     executor recovers from it.
     """
-    path = f"{job_folder(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, f"{job_folder(df.sparkSession, name)}/rows"
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder that the driver uses.
+
+    Clusters that install the package elsewhere on executors aren't affected.
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(adpulse.__file__)))
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), folder])
