@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.storage import share_package
-from adpulse.llm.wordhash import BASE, mix, text_slices, word_bounds, word_hashes
+from adpulse.llm.wordhash import BASE, LETTERS, mix, text_slices, word_bounds, word_hashes
 
 #: Notices by name.
 NOTICES = {
@@ -39,9 +39,6 @@ RUN, NEAR = 2, 2
 #: Words that may be added or missing before a match is lost.
 BAND = 6
 
-#: Letters, digits and all bytes of other alphabets.
-LETTERS = np.array([chr(i).isalnum() or i >= 0x80 for i in range(256)])
-
 
 def winnowed(words: np.ndarray) -> np.ndarray:
     """Positions of the runs whose hash is the lowest of ``NEAR`` neighbours."""

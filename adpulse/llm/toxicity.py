@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional gated recurrent network.
 
 Each word enters as the sum of a word vector and of the vectors of its
-four-character grams, so that unseen forms of a known stem are recognized.
+five-byte grams, so that unseen forms of a known stem are recognized.
 The vectors hold how much likelier the word or gram is in toxic texts, beside
 a random code that tells words apart.
 Gated recurrent units read every window of a text in both directions, and
@@ -18,18 +18,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from adpulse.llm.storage import share_package
-from adpulse.llm.wordhash import BASE, BYTE_CODES, mix, text_slices, word_bounds, word_hashes
+from adpulse.llm.wordhash import BASE, BYTE_CODES, LETTERS, mix, text_slices, word_bounds, word_hashes
 
 SCORE = "toxicity"
 WINDOW, STRIDE = 64, 48
 #: Longer words are read in pieces of this many bytes.
 PIECE = 24
-GRAM = 4
+GRAM = 5
 WORD_ROWS, GRAM_ROWS, WIDTH, STATE = 1 << 16, 1 << 16, 4, 8
 #: Training texts of each label, and the longest training text in characters.
 TOXIC_SAMPLE, CLEAN_SAMPLE, LONGEST_SAMPLE = 1000, 3000, 20_000
@@ -182,8 +183,8 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> Network:
     """
     net, rng = Network(seed), np.random.default_rng(seed)
     parts = []
-    for at, data, offsets in text_slices(pa.array(texts, pa.string())):
-        starts, ends, first = pieces(*word_bounds(data, offsets))
+    for at, data, offsets in text_slices(pc.utf8_lower(pa.array(texts, pa.string()))):
+        starts, ends, first = pieces(*word_bounds(data, offsets, LETTERS))
         if len(starts):
             words, grams, index = word_features(data, starts, ends)
             place, text = windows(first)
@@ -246,8 +247,8 @@ def _scorer(net: Network, text_col: str) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.zeros(len(batch))
-            for at, data, offsets in text_slices(batch.column(text_col)):
-                starts, ends, first = pieces(*word_bounds(data, offsets))
+            for at, data, offsets in text_slices(pc.utf8_lower(batch.column(text_col))):
+                starts, ends, first = pieces(*word_bounds(data, offsets, LETTERS))
                 if not len(starts):
                     continue
                 words, grams, index = word_features(data, starts, ends)
