@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.storage import share_package
+from adpulse.llm.storage import prepare_workers
 
 #: Comments, elements without text to read, and tags.
 MARKUP = re.compile(
@@ -156,7 +156,7 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     text.  Ids and urls are passed through, null and repeated ones too; other
     columns are ignored.
     """
-    share_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     kind = pages.schema[id_col].dataType.simpleString()
     return (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
             .mapInArrow(_texts, f"id {kind}, url string, text string, n_chars long").toDF(id_col, url_col, "text", "n_chars"))

@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.storage import share_package
+from adpulse.llm.storage import prepare_workers
 from adpulse.llm.wordhash import BASE, LETTERS, mix, text_slices, word_bounds, word_hashes
 
 #: Notices by name.
@@ -133,7 +133,7 @@ def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least
     time.  Null and empty texts have no rows.  Ids are passed through, null and
     repeated ones too; other columns are ignored.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(_scan(dict(notices), least), f"id {kind}, notice string, coverage double, start long, end long")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.graph import components
 from adpulse.llm.idfilter import maybe_among
-from adpulse.llm.storage import share_package, stored
+from adpulse.llm.storage import prepare_workers, stored
 from adpulse.llm.wordhash import BASE, distinct_shingles, mix
 
 #: Largest set size for which subsets are considered at all.
@@ -40,6 +40,10 @@ MAX_LIGHT = 24
 LIST_COST = 4
 #: Frequent shingles that are known to all tasks, 16 bytes each.
 FREQUENT = 1 << 17
+#: Shingles that a task hands over at once; a larger set goes alone.
+SENT_SHINGLES = 1 << 20
+#: Slots of the parity sketch that rules out most pairs.
+PARITY_BITS = 1024
 #: Times that lists are compared with a hub before their remaining pairs.
 HUB_PASSES = 2
 
@@ -141,20 +145,58 @@ def _sets(width: int) -> Callable:
     """All shingles of each text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                sets = [s.view(np.int64) for s in distinct_shingles(part.column("text"), width)]
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.concatenate(sets)))], ["id", "shingles"])
+            sets, ends = [], [0]
+            for row, shingles in enumerate(distinct_shingles(batch.column("text"), width), 1):
+                sets.append(shingles.view(np.int64))
+                ends.append(ends[-1] + len(shingles))
+                if ends[-1] >= SENT_SHINGLES or row == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").slice(row - len(sets), len(sets)),
+                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets)))],
+                        ["id", "shingles"])
+                    sets, ends = [], [0]
     return rows
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .withColumn("common", F.size(F.array_intersect("of_a", "of_b"))))
-    return both.where(F.col("common") * 100 >= (F.size("of_a") + F.size("of_b") - F.col("common")) * percent
+def _parities(width: int) -> Callable:
+    """Per text: set size, and for each of ``PARITY_BITS`` slots whether it holds an odd number of shingles."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, bits = [], []
+            for shingles in distinct_shingles(batch.column("text"), width):
+                sizes.append(len(shingles))
+                slots = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+                bits.append(np.packbits((slots & 1).astype(bool)))
+            ends = np.arange(len(sizes) + 1, dtype=np.int32) * (PARITY_BITS // 64)
+            values = np.concatenate([*bits, np.zeros(0, np.uint8)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                ["id", "n", "parity"])
+    return rows
+
+
+def _both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add what ``rows`` has of either document, as structs x and y."""
+    of = F.struct(*(c for c in rows.columns if c != "id"))
+    return (pairs.join(rows.select(F.col("id").alias("a"), of.alias("x")), "a")
+            .join(rows.select(F.col("id").alias("b"), of.alias("y")), "b"))
+
+
+def _linked(pairs: DataFrame, parities: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough.
+
+    Slots with different parity hold at least one shingle that only one set
+    has.  Pairs with too many of them are dropped before whole sets are moved.
+    """
+    different = F.aggregate(F.zip_with("x.parity", "y.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    pairs = stored(_both(pairs, parities).where(
+        different * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"), "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = maybe_among(docs, ids, "id")[0].mapInArrow(_sets(width), "id long, shingles array<long>")
+    both = _both(pairs, stored(sets, "shingles")).withColumn(
+        "common", F.size(F.array_intersect("x.shingles", "y.shingles")))
+    return both.where(F.col("common") * 100 >= (F.size("x.shingles") + F.size("y.shingles") - F.col("common")) * percent
                       ).select("a", "b")
 
 
@@ -171,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one document that links as either.  Ids are integers; other columns are
     ignored.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     survey = stored(docs.select("text").mapInArrow(_survey(width), "shingle boolean, item long, count long")
                     .groupBy("shingle", "item").agg(F.sum("count").alias("count")), "survey")
@@ -192,8 +234,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .select("id", "n", F.col("col").alias("key"), (F.col("pos") < F.col("offered")).alias("offer")))
     shared = entries.groupBy("key").agg(F.count("*").alias("members"), F.max("offer").alias("offers"))
     lists = stored(entries.join(shared.where("members > 1 AND offers").select("key"), "key"), "lists")
-    full = stored(maybe_among(docs, lists.select("id"), "id")[0].mapInArrow(
-        _sets(width), "id long, shingles array<long>"), "shingles")
+    parities = stored(maybe_among(docs, lists.select("id"), "id")[0].mapInArrow(
+        _parities(width), "id long, n long, parity array<long>"), "parities")
 
     near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     links = docs.sparkSession.createDataFrame([], "a long, b long")
@@ -210,7 +252,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                      F.col("component").alias("to"))
             pairs = open_lists.join(other, "key").where(f"component != to AND n >= m AND {near}")
         pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-        links = stored(links.union(_linked(pairs, full, percent)), "links")
+        links = stored(links.union(_linked(pairs, parities, docs, percent, width)), "links")
         groups = components(links).withColumnRenamed("node", "id")
         if turn < HUB_PASSES:
             labelled = (lists.join(groups, "id", "left")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.storage import share_package, stored
+from adpulse.llm.storage import prepare_workers, stored
 
 #: Vectors that the trees are grown on, trees, and sampled vectors in a leaf.
 SAMPLE, TREES, LEAF = 20_000, 8, 100
@@ -150,7 +150,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     Equal vectors are searched as one.  Of them only the k + 1 smallest ids can
     be among a query's neighbours, so no others are kept.
     """
-    share_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     spark, empty = vectors.sparkSession, "query_id long, rank int, vec_id long, score double"
     kind = vectors.schema[vector_col].dataType.simpleString()
     rows = stored(vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(

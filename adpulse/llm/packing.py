@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adpulse.llm.storage import share_package
+from adpulse.llm.storage import prepare_workers
 
 #: Words whose ids a Python worker keeps.
 KEPT_WORDS = 400_000
@@ -131,7 +131,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     A null or empty text is the end id alone.  Null and repeated document ids
     are packed like others.  Other columns are ignored.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     blocks = max(1, -(-docs.count() // BLOCK_DOCS))
     schema = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 import adpulse
 from adpulse.session import job_folder
 
+#: Texts that a Python worker gets at once; a longer text comes alone.
+BATCH_BYTES = 16 << 20
 #: Spark then deletes a job's shuffle files when the job ends, not when the driver next collects garbage.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,11 +31,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from the folder that the driver uses.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder that the driver uses, and bound what they get at once.
 
     Clusters that install the package elsewhere on executors aren't affected.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     folder = os.path.dirname(os.path.dirname(os.path.abspath(adpulse.__file__)))
     environment = spark.sparkContext.environment
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from adpulse.llm.storage import share_package
+from adpulse.llm.storage import prepare_workers
 from adpulse.llm.wordhash import BASE, BYTE_CODES, LETTERS, mix, text_slices, word_bounds, word_hashes
 
 SCORE = "toxicity"
@@ -283,6 +283,6 @@ def toxicity_scores(docs: DataFrame, net: Network, text_col: str = "text") -> Da
     Whole texts are read.  Null texts and texts without words score 0.  Other
     columns pass unchanged, but a column named ``toxicity`` is replaced.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.drop(SCORE)
     return docs.mapInArrow(_scorer(net, text_col), StructType([*docs.schema, StructField(SCORE, DoubleType())]))

@@ -1,7 +1,7 @@
 """Words and word shingles of Arrow text columns, hashed with numpy.
 
 A word is a run of bytes other than the six ASCII white-space characters;
-A-Z hash like a-z.  Texts are handled in slices of a few megabytes, so the
+A-Z hash like a-z.  Texts are handled in slices of a megabyte, so the
 memory used follows the slice (or one document, if that is longer).
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
