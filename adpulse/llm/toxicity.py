@@ -165,11 +165,18 @@ class Network:
         return g
 
 
-def log_odds(rows: np.ndarray, text: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """How much likelier each table row is in toxic texts than in others, as a smoothed logarithm."""
-    seen = np.unique(text.astype(np.int64) * size + rows)
-    toxic = labels[seen // size] > 0
-    with_it = [np.bincount(seen[m] % size, minlength=size) for m in (toxic, ~toxic)]
+def distinct(text: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The distinct pairs of a text and one of ``size`` table rows, as two lines."""
+    return np.stack(np.divmod(np.unique(text.astype(np.int64) * size + rows), size)).astype(np.int32)
+
+
+def log_odds(text: np.ndarray, rows: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """How much likelier each table row is in toxic texts than in others, as a smoothed logarithm.
+
+    Every row is listed once for each text that has it.
+    """
+    toxic = labels[text] > 0
+    with_it = [np.bincount(rows[m], minlength=size) for m in (toxic, ~toxic)]
     share = [(c + 0.5) / (n + 1) for c, n in zip(with_it, (labels.sum(), (1 - labels).sum()))]
     total = with_it[0] + with_it[1]
     return (np.log(share[0] / share[1]) * total / (total + FEW_TEXTS)).astype(np.float32)
@@ -182,48 +189,47 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> Network:
     that scores highest at the time, and from one other window of clean texts.
     """
     net, rng = Network(seed), np.random.default_rng(seed)
-    parts = []
+    parts, seen_words, seen_grams = [], [], []
     for at, data, offsets in text_slices(pc.utf8_lower(pa.array(texts, pa.string()))):
         starts, ends, first = pieces(*word_bounds(data, offsets, LETTERS))
         if len(starts):
             words, grams, index = word_features(data, starts, ends)
             place, text = windows(first)
-            parts.append((words, grams, np.where(place >= 0, index[place], -1), text + at, index,
-                          np.repeat(np.arange(len(first) - 1), np.diff(first)) + at))
+            parts.append((words, grams, np.where(place >= 0, index[place], -1), text + at))
+            of, word = distinct(np.repeat(np.arange(len(first) - 1), np.diff(first)), index, len(words))
+            there = grams[word] >= 0
+            seen_words.append(distinct(of + at, words[word], WORD_ROWS))
+            seen_grams.append(distinct(np.repeat(of + at, there.sum(axis=1)), grams[word][there], GRAM_ROWS))
     if not parts or not 0 < labels.sum() < len(labels):
         net.w["base"][:] = 10 * (2 * labels.mean() - 1) if len(labels) else -10
         net.w["out"][:] = 0
         return net
     shift = np.cumsum([0, *(len(p[0]) for p in parts)])
     words, grams = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-    index = np.concatenate([np.where(p[2] >= 0, p[2] + s, -1) for p, s in zip(parts, shift)])
+    index = np.concatenate([np.where(p[2] >= 0, p[2] + s, -1).astype(np.int32) for p, s in zip(parts, shift)])
     text = np.concatenate([p[3] for p in parts])
-    word_of = np.concatenate([p[4] + s for p, s in zip(parts, shift)])
-    text_of = np.concatenate([p[5] for p in parts])
+    seen_words, seen_grams = (np.concatenate(x, axis=1) for x in (seen_words, seen_grams))
 
-    pairs = np.unique(text_of.astype(np.int64) * len(words) + word_of)
-    text_of, word_of = pairs // len(words), pairs % len(words)
-    there = grams[word_of] >= 0
-    gram_of, gram_text = grams[word_of][there], np.repeat(text_of, there.sum(axis=1))
     part_of = rng.integers(0, PARTS, len(texts))
     vectors = []
     for part in range(PARTS + 1):  # the last time over the whole sample, for new texts
-        use, use_grams = part_of[text_of] != part, part_of[gram_text] != part
-        net.w["words"][:, 0] = ODDS_SCALE * log_odds(words[word_of][use], text_of[use], labels, WORD_ROWS)
-        net.w["grams"][:-1, 1] = ODDS_SCALE * log_odds(gram_of[use_grams], gram_text[use_grams], labels, GRAM_ROWS)
+        known_words, known_grams = (x[:, part_of[x[0]] != part] for x in (seen_words, seen_grams))
+        net.w["words"][:, 0] = ODDS_SCALE * log_odds(*known_words, labels, WORD_ROWS)
+        net.w["grams"][:-1, 1] = ODDS_SCALE * log_odds(*known_grams, labels, GRAM_ROWS)
         if part < PARTS:
             vectors.append(net.vectors(words, grams))
     vectors = np.concatenate(vectors)
-    index = np.where(index >= 0, index + len(words) * part_of[text][:, None], -1)
+    index = np.where(index >= 0, index + len(words) * part_of[text][:, None], -1).astype(np.int32)
+    del parts, words, grams, seen_words, seen_grams, known_words, known_grams
 
     learned = [k for k in net.w if k not in ("words", "grams")]
     mean, square = ({k: np.zeros_like(net.w[k]) for k in learned} for _ in "ab")
     step, passes = 0, -(-LEAST_STEPS * BATCH // (EPOCHS * len(texts)))
     for epoch in range(EPOCHS):
         if epoch:
-            now = np.concatenate([net.scores(vectors, index[i:i + 2048]) for i in range(0, len(index), 2048)])
+            now = np.concatenate([net.scores(vectors, index[i:i + 1024]) for i in range(0, len(index), 1024)])
         else:
-            now = np.where(index >= 0, vectors[index, :2].sum(axis=2), 0).max(axis=1)
+            now = np.where(index >= 0, vectors[:, :2].sum(axis=1)[index], 0).max(axis=1)
         order = np.lexsort((now, text))
         worst = order[np.flatnonzero(np.diff(text[order], append=-1))]
         other = rng.permutation(len(text))
