@@ -19,14 +19,14 @@ def space_tokens(line) -> Column:
     Tabs do not split.
     """
     c = _col(line)
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.rtrim(c)
     return (F.when(c.isNull(), F.lit(None))
             .when((F.length(c) > 0) & (F.length(trimmed) == 0), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))
 
 
 #: Decimal number with optional sign, fraction and exponent, after trimming.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def numeric_value(text) -> Column:

@@ -34,21 +34,19 @@ RECORD_KEY = ("topic", "partition", "offset")
 REJECT_REASONS = ("malformed", "other_product", "bad_time")
 
 _CORRUPT = "_corrupt_record"
-#: Fixed JSON schema: all fields as text, plus the corrupt-record column.
-AD_JSON_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in AD_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
-_INTEGER_TEXT = r"^-?[0-9]+$"
-
-
-def record_decode(records: DataFrame) -> DataFrame:
-    """Add ``line``: the record value decoded as UTF-8 text."""
-    return records.withColumn("line", F.col("value").cast("string"))
+#: A line is parsed as a member with another one after it, so that text after
+#: its object makes the whole invalid.  All fields are read as text.
+AD_JSON_SCHEMA = T.StructType([
+    T.StructField("line", T.StructType([T.StructField(f, T.StringType()) for f in AD_FIELDS])),
+    T.StructField("end", T.BooleanType()), T.StructField(_CORRUPT, T.StringType())])
+JSON_SPACE = " \t\r\n"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _parsed(line: Column) -> Column:
-    return F.from_json(line, AD_JSON_SCHEMA, {"mode": "PERMISSIVE",
-                                              "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":true}')), AD_JSON_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def parse_columns(records: DataFrame) -> DataFrame:
@@ -59,15 +57,15 @@ def parse_columns(records: DataFrame) -> DataFrame:
     """
     line = F.col("value").cast("string")
     j = _parsed(line)
-    trimmed = F.trim(line)
+    trimmed = F.trim(line, F.lit(JSON_SPACE))
     df = records.withColumn("_j", j)
-    is_object = (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    is_object = (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("_j.end").isNotNull()
                  & trimmed.startswith("{") & trimmed.endswith("}"))
-    time_text = F.col("_j.time")
+    time_text = F.col("_j.line.time")
     df = df.select(
         "*",
         is_object.alias("is_object"),
-        *[F.when(is_object, F.col(f"_j.{f}")).alias(f) for f in TEXT_FIELDS],
+        *[F.when(is_object, F.col(f"_j.line.{f}")).alias(f) for f in TEXT_FIELDS],
         F.when(is_object, time_text).alias("time_text"),
     )
     time_ok = F.col("time_text").rlike(_INTEGER_TEXT)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import glob_to_regex, numeric_value
 from adpulse.operators.common import materialize
-from adpulse.operators.ordering import lag_within, positions_within
+from adpulse.operators.ordering import DEFAULT_BLOCK, lag_within, positions_within
 
 NO_SEQ = -(1 << 62)
 
@@ -44,6 +44,11 @@ def _ops(df: DataFrame, *ops) -> DataFrame:
     return df.where(F.col("op").isin(*ops))
 
 
+def seq_block() -> Column:
+    """Number of the block of seq values that a change is in."""
+    return F.expr(f"seq div {DEFAULT_BLOCK}")
+
+
 def key_cutoffs(log: DataFrame) -> DataFrame:
     """Per key: ``cut`` = seq of its last delete (keys never deleted absent)."""
     return _ops(log, "delete").groupBy("key").agg(F.max("seq").alias("cut"))
@@ -58,8 +63,25 @@ def after_last_delete(log: DataFrame, cuts: DataFrame | None = None) -> DataFram
 
 # --- strings ------------------------------------------------------------------
 
-def _string_post_cut(log: DataFrame) -> DataFrame:
-    return after_last_delete(_ops(log, "set", "set_if_absent", "delete"))
+def _writes(log: DataFrame) -> DataFrame:
+    """Per present string key: its first write since its last delete, its last
+    ``set`` and its first ``set_if_absent`` there, as (seq, value).
+
+    Each block of seq values is reduced apart, so a key with many changes is
+    spread over tasks; then the blocks since the last delete are folded.
+    """
+    rows = relevant(log, ["set", "set_if_absent"], ["value"]).withColumn("blk", seq_block())
+    cuts = _ops(rows, "delete").groupBy("key", "blk").agg(F.max("seq").alias("cut"))
+    write, is_set = F.struct("seq", "value"), F.col("op") == "set"
+    parts = (_ops(rows, "set", "set_if_absent").join(cuts, ["key", "blk"], "left")
+             .where("cut IS NULL OR seq > cut").groupBy("key", "blk").agg(
+                 F.min_by(write, "seq").alias("first"),
+                 F.max_by(write, F.when(is_set, F.col("seq"))).alias("last_set"),
+                 F.min_by(write, F.when(~is_set, F.col("seq"))).alias("first_absent")))
+    since = cuts.groupBy("key").agg(F.max("blk").alias("since"))
+    return (parts.join(since, "key", "left").where("since IS NULL OR blk >= since").groupBy("key").agg(
+        F.min_by("first", "first.seq").alias("first"), F.max_by("last_set", "last_set.seq").alias("last_set"),
+        F.min_by("first_absent", "first_absent.seq").alias("first_absent")))
 
 
 def latest_value(log: DataFrame, pattern: str = "*") -> DataFrame:
@@ -70,20 +92,13 @@ def latest_value(log: DataFrame, pattern: str = "*") -> DataFrame:
     """
     if pattern != "*":
         log = log.where(F.col("key").rlike(glob_to_regex(pattern)))
-    post = _string_post_cut(relevant(log, ["set", "set_if_absent"], ["value"]))
-    is_set = F.col("op") == "set"
-    agg = post.groupBy("key").agg(
-        F.max(F.when(is_set, F.col("seq"))).alias("_last_set"),
-        F.max_by("value", F.when(is_set, F.col("seq"))).alias("_set_value"),
-        F.min_by("value", F.when(~is_set, F.col("seq"))).alias("_sia_value"))
-    return agg.select("key", F.when(F.col("_last_set").isNotNull(), F.col("_set_value"))
-                      .otherwise(F.col("_sia_value")).alias("value"))
+    return _writes(log).select("key", F.when(F.col("last_set").isNotNull(), F.col("last_set.value"))
+                               .otherwise(F.col("first_absent.value")).alias("value"))
 
 
 def first_value(log: DataFrame) -> DataFrame:
     """Per present string key, the value of its first write since its last delete."""
-    post = _string_post_cut(relevant(log, ["set", "set_if_absent"], ["value"]))
-    return post.groupBy("key").agg(F.min_by("value", "seq").alias("first_value"))
+    return _writes(log).select("key", F.col("first.value").alias("first_value"))
 
 
 def previous_value(log: DataFrame, block: int | None = None) -> DataFrame:
@@ -179,27 +194,12 @@ def _anchored_sum(rows: DataFrame, group: list[str], anchors: DataFrame, amount:
 def counter_totals(log: DataFrame) -> DataFrame:
     """Current value of every counter key from increments and resets.
 
-    Anchor = the later of the key's last delete and last reset; total = the
-    reset amount (0 after a delete) plus increments after the anchor.  A
-    null amount counts as 0, for increments and resets alike.
+    The last delete or reset of a key gives its base (0 or the reset amount),
+    and later increments add to it.  A null amount counts as 0.  Blocks of seq
+    values are summed apart, so no task holds all changes of a key.
     """
-    ctr = relevant(log, ["incr", "reset"], ["amount"])
-    counter_keys = _ops(ctr, "incr", "reset").select("key").distinct()
-    is_reset = F.col("op") == "reset"
-    summ = ctr.groupBy("key").agg(
-        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("cut"),
-        F.max(F.when(is_reset, F.col("seq"))).alias("r_seq"),
-        F.max_by("amount", F.when(is_reset, F.col("seq"))).alias("r_amount"))
-    summ = materialize(summ.join(counter_keys, "key", "left_semi").select(
-        "key", F.greatest("cut", "r_seq").alias("anchor"),
-        F.when(F.col("r_seq") > F.coalesce(F.col("cut"), F.lit(NO_SEQ)),
-               F.col("r_amount")).alias("base"),
-        (F.col("r_seq") > F.coalesce(F.col("cut"), F.lit(NO_SEQ))).alias("has_reset")))
-    added = _anchored_sum(_ops(ctr, "incr"), ["key"], summ.select("key", "anchor"), "amount")
-    j = summ.join(added, "key", "left")
-    j = j.where(F.coalesce(F.col("has_reset"), F.lit(False)) | (F.col("_n_added") > 0))
-    return j.select("key", (F.coalesce(F.col("base"), F.lit(0))
-                            + F.coalesce(F.col("_added"), F.lit(0))).cast("bigint").alias("total"))
+    rows = relevant(log, ["incr", "reset"], ["amount"]).withColumn("blk", seq_block())
+    return fold_counter_blocks(counter_block_summaries(rows)).where("present").select("key", "total")
 
 
 def counter_block_summaries(rows: DataFrame, block_col: str = "blk") -> DataFrame:
@@ -251,17 +251,25 @@ def fold_counter_blocks(summaries: DataFrame, block_col: str = "blk") -> DataFra
         (is_reset | (F.col("_n") > 0)).alias("present"))
 
 
+def latest_of_each(rows: DataFrame, item: str, values=()) -> DataFrame:
+    """The latest change (``last``) of every (key, item), if the key wasn't deleted later.
+
+    Changes are reduced before the join, so a key with many changes isn't
+    joined row by row.
+    """
+    latest = rows.where((F.col("op") != "delete") & F.col(item).isNotNull()).groupBy("key", item).agg(
+        F.max_by(F.struct("op", *values), "seq").alias("last"), F.max("seq").alias("seq"))
+    return after_last_delete(latest, key_cutoffs(rows))
+
+
 # --- maps ----------------------------------------------------------------------
 
 def field_map(log: DataFrame) -> DataFrame:
     """Current field-to-value map of every map key with its field count."""
-    rows = after_last_delete(relevant(log, ["field_set", "field_delete"], ["field", "value"]))
-    rows = _ops(rows, "field_set", "field_delete").where(F.col("field").isNotNull())
-    latest = rows.groupBy("key", "field").agg(
-        F.max_by(F.struct("op", "value"), "seq").alias("l"))
-    kept = latest.where(F.col("l.op") == "field_set")
+    latest = latest_of_each(relevant(log, ["field_set", "field_delete"], ["field", "value"]), "field", ["value"])
+    kept = latest.where(F.col("last.op") == "field_set")
     maps = kept.groupBy("key").agg(F.map_from_entries(F.array_sort(F.collect_list(
-        F.struct("field", F.col("l.value").alias("value"))))).alias("fields"))
+        F.struct("field", F.col("last.value").alias("value"))))).alias("fields"))
     return maps.select("key", "fields", F.size("fields").cast("int").alias("n_fields"))
 
 
@@ -269,10 +277,8 @@ def field_map(log: DataFrame) -> DataFrame:
 
 def segment_members(log: DataFrame) -> DataFrame:
     """Members of every set key, with the key's size."""
-    rows = _ops(after_last_delete(relevant(log, ["add", "remove"], ["member"])), "add", "remove").where(
-        F.col("member").isNotNull())
-    latest = rows.groupBy("key", "member").agg(F.max_by("op", "seq").alias("last_op"))
-    members = materialize(latest.where(F.col("last_op") == "add").select("key", "member"))
+    latest = latest_of_each(relevant(log, ["add", "remove"], ["member"]), "member")
+    members = materialize(latest.where(F.col("last.op") == "add").select("key", "member"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     return members.join(sizes, "key")
 
@@ -304,9 +310,11 @@ def member_scores(log: DataFrame) -> DataFrame:
 
     Anchor per (key, member) = the latest of the key's last delete, the
     member's last remove and its last set; score = the set's score (0 when
-    the anchor is a delete or remove) plus adds after the anchor.
+    the anchor is a delete or remove) plus adds after the anchor.  Scores are
+    summed as decimals of 18 places, so the order of addition doesn't matter.
     """
-    log = relevant(log, ["score_set", "score_add", "score_remove"], ["member", "score"])
+    log = relevant(log, ["score_set", "score_add", "score_remove"],
+                   ["member", F.col("score").cast("decimal(38,18)").alias("score")])
     rows = _ops(log, "score_set", "score_add", "score_remove").where(F.col("member").isNotNull())
     cuts = key_cutoffs(_ops(log, "delete").join(rows.select("key").distinct(), "key", "left_semi"))
     is_set = F.col("op") == "score_set"
@@ -321,9 +329,9 @@ def member_scores(log: DataFrame) -> DataFrame:
                           summ.select("key", "member", "anchor"), "score")
     j = summ.join(added, ["key", "member"], "left")
     j = j.where(F.coalesce(F.col("from_set"), F.lit(False)) | (F.col("_n_added") > 0))
-    scored = materialize(j.select("key", "member", (F.when(F.col("from_set"), F.coalesce(F.col("s_score"), F.lit(0.0)))
-                                        .otherwise(F.lit(0.0))
-                                        + F.coalesce(F.col("_added"), F.lit(0.0))).cast("double").alias("score")))
+    scored = materialize(j.select("key", "member", (F.when(F.col("from_set"), F.coalesce(F.col("s_score"), F.lit(0)))
+                                        .otherwise(F.lit(0))
+                                        + F.coalesce(F.col("_added"), F.lit(0))).cast("double").alias("score")))
     sizes = scored.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     return scored.join(sizes, "key")
 

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def compaction_plan(listing: DataFrame, root: str = "/dw/ad/",
 def row_fingerprint(df: DataFrame, keys=()) -> DataFrame:
     """Order-insensitive multiset fingerprint per ``keys``: rows and two
     independent sums of row hashes (decimal sums cannot overflow)."""
-    cols = [F.col(c) for c in df.columns if c not in keys]
+    cols = [F.col(c) for c in sorted(df.columns) if c not in keys]
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -130,7 +131,7 @@ def _is_data_name(name: str) -> bool:
 
 def _folder_values(folder: str, columns) -> dict:
     parts = folder.rstrip("/").split("/")[-len(columns):]
-    return dict(p.split("=", 1) for p in parts)
+    return {k: unquote(v) for k, v in (p.split("=", 1) for p in parts)}
 
 
 class Compactor:
@@ -218,12 +219,15 @@ class Compactor:
         """Rows of the listed files (data columns only) with their folder id."""
         ids = self.spark.createDataFrame([(f["rel"], f["fid"]) for f in folders],
                                          "rel string, fid int")
-        df = self.spark.read.parquet(*[p for f in folders for p in f["files"]])
+        df = self.spark.read.option("mergeSchema", "true").parquet(*[p for f in folders for p in f["files"]])
         cols = df.columns
-        df = df.withColumn("rel", self._rel(F.col("_metadata.file_path")))
+        # Unlike the listing's paths, this one is encoded as a URL.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        df = df.withColumn("rel", self._rel(path))
         # The folder-id table has one row per planned folder (a list the
         # driver already holds), so broadcasting it is bounded by the plan.
-        return df.join(F.broadcast(ids), "rel").select(*cols, "fid")
+        # Rows of no known folder stay, with a null id, so that verification notices them.
+        return df.join(F.broadcast(ids), "rel", "left").select(*cols, "fid")
 
     def _stage(self, m: dict):
         small = [f for f in m["folders"] if f["target"] == 1]
@@ -236,18 +240,18 @@ class Compactor:
              .option("compression", "snappy").mode("errorifexists").parquet(self._staged_folder(m, f)))
 
     def _staged_rows(self, m: dict) -> DataFrame:
-        parts = [self.spark.read.parquet(f"{m['staging']}/{kind}")
+        parts = [self.spark.read.option("mergeSchema", "true").parquet(f"{m['staging']}/{kind}")
                  for kind in ("one", "many") if self.fs.exists(f"{m['staging']}/{kind}")]
         out = parts[0]
         for extra in parts[1:]:
-            out = out.unionByName(extra)
+            out = out.unionByName(extra, allowMissingColumns=True)
         return out
 
     def _verify(self, m: dict) -> bool:
         before = row_fingerprint(self._inputs(m["folders"]), ["fid"])
         after = row_fingerprint(self._staged_rows(m), ["fid"])
         diff = before.exceptAll(after).union(after.exceptAll(before))
-        return diff.limit(1).count() == 0
+        return diff.isEmpty() and before.where("fid IS NULL").isEmpty()
 
     def _swap(self, m: dict, own_staging: bool = True):
         m["state"] = "swapping"
@@ -257,7 +261,8 @@ class Compactor:
             for p, _ in self.fs.list_files(self._staged_folder(m, f)):
                 if _is_data_name(_name(p)):
                     moves.append((p, f"{f['folder']}/result-{m['run']}-{_name(p)}"))
-        _parallel(lambda mv: self.fs.rename(*mv), moves)
+        if not all(_parallel(lambda mv: self.fs.rename(*mv), moves)):
+            raise RuntimeError(f"compaction run {m['run']}: new files couldn't be moved in; the next run goes on with it")
         replaced = f"{self.work}/replaced/{m['run']}"
         olds = []
         for f in m["folders"]:

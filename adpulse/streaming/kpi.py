@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adpulse.functions.time import epoch_millis_to_ts
 from adpulse.operators import adlog, kpi
-from adpulse.session import state_partitions
+from adpulse.session import state_partitions, use_utc
 from adpulse.streaming.sinks import BatchLog
 
 DELTA_SCHEMA = "day date, active long, new_users long, retained_1d long, streak_7d long"
@@ -102,6 +102,7 @@ def ad_kpi_stream(spark: SparkSession, records: DataFrame, state_root: str, chec
     Production runs use ``trigger={"processingTime": "5 seconds"}``;
     ``partitions`` sets the state partitions on first start.
     """
+    use_utc(spark)
     t = trigger or {"processingTime": "5 seconds"}
     # Ship the per-device function by value, so Python workers need not be
     # able to import this package.

@@ -45,21 +45,27 @@ def starting_offsets_json(positions: DataFrame) -> str:
 
 def offset_tracked_consume(spark: SparkSession, records: DataFrame, ledger: str, group_id: str,
                            output: str, checkpoint: str, trigger: dict | None = None,
-                           lateness: str = "30 hours", partitions: int | None = None) -> StreamingQuery:
-    """Start a consumer that writes each batch, then saves its positions."""
-    start = saved_positions(read_ledger(spark, ledger), group_id)
-    start = spark.createDataFrame(start.collect(), "topic string, partition int, position long")
+                           partitions: int | None = None) -> StreamingQuery:
+    """Start a consumer that writes each batch, then saves its positions.
+
+    The positions of the first start are kept beside the checkpoint.  A restart
+    uses them again, so a batch that is replayed after its positions were
+    saved still holds all its records.
+    """
+    first = BatchLog(spark, f"{checkpoint.rstrip('/')}-start")
+    if first.attempt(0) is None:
+        first.write(saved_positions(read_ledger(spark, ledger), group_id), 0)
+    start = spark.read.parquet(first.attempt(0))
     first_commit = (read_ledger(spark, ledger).agg(F.max("commit_id")).first()[0] or 0) + 1
     out_log = BatchLog(spark, output)
     saves = BatchLog(spark, f"{ledger}/saves")
-    recs = (records.withWatermark("timestamp", lateness)
-            .dropDuplicates([*PARTITION_KEY, "offset", "timestamp"]))
     # One row per topic partition: bounded, so the broadcast is safe.
-    recs = recs.join(F.broadcast(start), list(PARTITION_KEY), "left").where(
+    recs = records.join(F.broadcast(start), list(PARTITION_KEY), "left").where(
         F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        written = spark.read.parquet(out_log.write(df.select(*PARTITION_KEY, "offset", "timestamp"), batch_id))
+        written = spark.read.parquet(out_log.write(
+            df.select(*PARTITION_KEY, "offset", "timestamp").dropDuplicates([*PARTITION_KEY, "offset"]), batch_id))
         ends = written.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("until_offset"))
         if ends.limit(1).count() == 0:
             return

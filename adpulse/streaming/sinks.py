@@ -29,10 +29,10 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> str:
+    def write(self, df: DataFrame, batch_id: int, partition_by=()) -> str:
         """Write one attempt of batch ``batch_id``; returns its folder."""
         out = f"{self.path}/batch_id={int(batch_id)}/{attempt_name()}"
-        df.write.mode("errorifexists").option("compression", "snappy").parquet(out)
+        df.write.mode("errorifexists").option("compression", "snappy").partitionBy(*partition_by).parquet(out)
         return out
 
     def _jfs(self):
@@ -41,6 +41,18 @@ class BatchLog:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
+    def attempt(self, batch_id: int) -> str | None:
+        """Folder of the latest committed attempt of one batch."""
+        fs, root, jvm = self._jfs()
+        folder = jvm.org.apache.hadoop.fs.Path(root, f"batch_id={int(batch_id)}")
+        if not fs.exists(folder):
+            return None
+        for name in sorted((a.getPath().getName() for a in fs.listStatus(folder)), reverse=True):
+            path = jvm.org.apache.hadoop.fs.Path(folder, name)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                return str(path.toString())
+        return None
+
     def committed(self) -> dict[int, str]:
         """Batch id -> folder of its latest committed attempt."""
         fs, p, jvm = self._jfs()
@@ -67,17 +79,24 @@ class BatchLog:
         """Folder of the latest committed attempt of ``batch_id``."""
         return self.committed()[int(batch_id)]
 
-    def read_all(self) -> DataFrame | None:
-        """Rows of every committed batch, with their ``batch_id``."""
-        chosen = self.committed()
+    def read_all(self, before: int | None = None) -> DataFrame | None:
+        """Rows of every committed batch (optionally before one), with their ``batch_id``."""
+        chosen = {b: p for b, p in self.committed().items() if before is None or b < before}
         if not chosen:
             return None
         df = self.spark.read.option("basePath", self.path).parquet(*chosen.values())
         return df.drop("attempt")
 
     def latest(self, before: int | None = None) -> DataFrame | None:
-        """The output of the latest committed batch (optionally before one)."""
-        chosen = {b: p for b, p in self.committed().items() if before is None or b < before}
+        """The output of the latest committed batch (optionally before one).
+
+        With ``before``, batches are looked up from there backwards, so the
+        cost of a running stream doesn't grow with its history.
+        """
+        if before is not None:
+            path = next(filter(None, map(self.attempt, range(before - 1, -1, -1))), None)
+            return self.spark.read.parquet(path) if path else None
+        chosen = self.committed()
         return self.spark.read.parquet(chosen[max(chosen)]) if chosen else None
 
     def _snapshot(self) -> tuple[int, str] | None:

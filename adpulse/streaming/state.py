@@ -23,6 +23,8 @@ from adpulse.streaming.sinks import BatchLog, attempt_name
 
 #: Changes are stored and summarized per block of this many seq values.
 SEQ_BLOCK = 1 << 20
+#: Stored changes; a batch without counter changes leaves no file to take the schema from.
+CHANGE_SCHEMA = "seq long, key string, op string, amount long, batch_id int, attempt string, blk long"
 #: Above this many touched blocks, the raw read is filtered by a join
 #: instead of a literal partition list.
 MAX_PRUNE_BLOCKS = 10_000
@@ -49,13 +51,13 @@ def stream_counter_totals(spark: SparkSession, changes: DataFrame, state_root: s
                 .withColumn("blk", F.expr(f"seq div {int(block)}")))
         out = f"{store}/batch_id={batch_id}/{attempt_name()}"
         rows.write.mode("errorifexists").partitionBy("blk").parquet(out)
-        cur = spark.read.parquet(out)
+        cur = spark.read.schema(CHANGE_SCHEMA).option("basePath", store).parquet(out)
         touched = cur.select("key", "blk").distinct()
         blks = [r["blk"] for r in cur.select("blk").distinct().limit(MAX_PRUNE_BLOCKS + 1).collect()]
         if not blks:
             totals.write(spark.createDataFrame([], "key string, total long, present boolean"), batch_id)
             return
-        raw = spark.read.parquet(store).where(F.col("batch_id") <= batch_id)
+        raw = spark.read.schema(CHANGE_SCHEMA).parquet(store).where(F.col("batch_id") <= batch_id)
         if len(blks) <= MAX_PRUNE_BLOCKS:
             raw = raw.where(F.col("blk").isin(blks))
         # Every committed attempt of a batch holds the same changes; one per seq.

@@ -7,7 +7,7 @@
   trigger), optionally after removing blocklisted tokens read fresh from
   the blocklist table every batch.
 * ``windowed_word_count`` -- counts per window of arrival time, tumbling or
-  sliding; state for a window is dropped once the watermark passes it.
+  sliding; each trigger's counts are stored and added up when read.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import words
+from adpulse.session import use_utc
 from adpulse.streaming.sinks import BatchLog, result_snapshot
 from adpulse.streaming.sources import line_stream
 
@@ -75,30 +76,27 @@ def per_file_counts(spark: SparkSession, target: str) -> DataFrame | None:
 
 def windowed_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         size: str, slide: str | None = None, start: str | None = None,
-                        lateness: str = "1 hour", root: str | None = None,
-                        trigger: dict | None = None, files_per_trigger: int = 32,
-                        partitions: int | None = None) -> StreamingQuery:
-    """Counts per arrival-time window and word, upserted per trigger.
+                        root: str | None = None, trigger: dict | None = None,
+                        files_per_trigger: int = 32) -> StreamingQuery:
+    """Counts per arrival-time window and word of each trigger's files.
 
-    Files are taken oldest first, so arrival times never run backwards
-    across triggers and the watermark drops nothing.
+    ``windowed_counts`` adds them up, so a file that lands late with an older
+    time still counts in its window.
     """
-    toks = _tokens(line_stream(spark, landing, files_per_trigger, root))
-    if slide is None:
-        win = F.window("arrived_at", size)
-    elif start is None:
-        win = F.window("arrived_at", size, slide)
-    else:
-        win = F.window("arrived_at", size, slide, start)
-    counts = (toks.withWatermark("arrived_at", lateness).groupBy(win.alias("w"), "word")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "word", "n"))
-    return result_snapshot(counts, target, checkpoint, "update", keys=["window_start", "word"],
-                           trigger=trigger, partitions=partitions)
+    use_utc(spark)
+    win = F.window("arrived_at", size, slide, start)
+    log = BatchLog(spark, target)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        counts = _tokens(df).groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
+        log.write(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                "word", "n"), batch_id)
+
+    return _start(line_stream(spark, landing, files_per_trigger, root).writeStream.foreachBatch(batch),
+                  checkpoint, trigger or {"availableNow": True})
 
 
 def windowed_counts(spark: SparkSession, target: str) -> DataFrame | None:
-    """Final count per (window, word): each key's latest update."""
-    rows = BatchLog(spark, target).latest_per_key(["window_start", "word"])
-    return None if rows is None else rows.select("window_start", "window_end", "word", "n")
+    """Total count per (window, word) over all triggers."""
+    rows = BatchLog(spark, target).read_all()
+    return None if rows is None else rows.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))

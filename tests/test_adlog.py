@@ -62,3 +62,15 @@ def test_rejects_and_clean_partition_all_records(spark):
     rej = adlog.ad_log_rejects(recs.unionByName(recs))
     assert rej.count() + adlog.clean_ad_events(recs).count() == len(LINES)
     assert rej.where(F.col("offset") == len(LINES) - 1).first()["value"] is None
+
+
+def test_only_whole_json_objects_are_clean(spark):
+    # Made-up lines with faults around a valid event.
+    event = '{"id":"zbb","ime":"d","time":1709251200000}'
+    good = [event, event + "\r", event + "\n", "\t" + event]
+    bad = [event + event, event + " garbage }", event.replace('"', "'"), event.replace('"d"', "NaN"),
+           event.replace("1709251200000", '"1709251200000\\n"'), event + "," + event, "[" + event + "]"]
+    df = spark.createDataFrame([("t", 0, i, bytearray(x.encode())) for i, x in enumerate(good + bad)],
+                               "topic string, partition int, offset long, value binary")
+    reasons = [r["reason"] for r in adlog.parse_columns(df).orderBy("offset").collect()]
+    assert reasons == [None] * len(good) + ["malformed"] * len(bad)

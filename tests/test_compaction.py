@@ -93,3 +93,16 @@ def test_large_folders_get_the_planned_number_of_files(spark, scratch):
     files = _files(root)
     assert {k: files[k] for k in expected} == expected
     assert sorted(map(tuple, spark.read.parquet(root).collect())) == before
+
+
+def test_escaped_folders_and_columns_of_some_files_are_kept(spark, scratch):
+    root = f"{scratch}/t"
+    df = spark.range(100).select("id", F.lit("2026-03-01").alias("day"),
+                                 F.when(F.col("id") % 2 == 0, "a b:c+d").otherwise("1").alias("hour"))
+    df.repartition(3).write.partitionBy("day", "hour").parquet(root)
+    df.withColumn("more", F.col("id") + 1).repartition(3).write.mode("append").partitionBy("day", "hour").parquet(root)
+    read = lambda: sorted(spark.read.option("mergeSchema", "true").parquet(root).select("id", "more", "hour").collect(), key=str)
+    before = read()
+    Compactor(spark, root, f"{scratch}/work").run()
+    assert read() == before and len(before) == 200
+    assert set(_files(root).values()) == {1}

@@ -1,6 +1,8 @@
 import os
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from adpulse.streaming import adlog as sa
 from adpulse.streaming import words as sw
 from tests.conftest import rows
@@ -180,3 +182,62 @@ def test_batch_log_snapshots_keep_the_upsert_view(spark, scratch):
     assert rows(log.latest_per_key(["k"])) == [("a", 2), ("b", 4), ("c", 3)]
     log.write(spark.createDataFrame([("a", 9)], "k string, v long"), 4)
     assert rows(log.latest_per_key(["k"])) == [("a", 9), ("b", 4), ("c", 3)]
+
+
+def test_a_file_with_an_older_time_counts_in_its_window(spark, scratch):
+    land, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    for name, at in (("f1.txt", T0 + timedelta(days=4)), ("f2.txt", T0)):
+        _drop(land, name, "w", at)
+        sw.windowed_word_count(spark, land, out, ck, "4 seconds").awaitTermination()
+    assert sorted(r["n"] for r in sw.windowed_counts(spark, out).collect()) == [1, 1]
+
+
+def test_late_partitions_and_copies_land_once(spark, scratch):
+    from adpulse.streaming.sources import record_stream
+    land, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    new = _ad_records(spark, [("A", T0 + timedelta(days=9)), ("B", T0 + timedelta(days=9))], 5)
+    late = _ad_records(spark, [("C", T0), ("D", T0)], 4)  # offset 5 is a copy
+    other = late.selectExpr("key", "value", "topic", "7 AS partition", "offset", "timestamp")
+    for i, part in enumerate((new, late, other, other)):
+        part.coalesce(1).write.parquet(f"{land}/b{i}")
+        sa.ad_log_landing(record_stream(spark, land), out, f"{scratch}/bad", ck).awaitTermination()
+    assert sorted((r["partition"], r["offset"], r["ime"]) for r in sa.read_landed(spark, out).collect()) == [
+        (0, 4, "C"), (0, 5, "A"), (0, 6, "B"), (7, 4, "C"), (7, 5, "D")]
+
+
+def test_a_device_with_a_wrong_clock_closes_no_day(spark, scratch):
+    from adpulse.streaming.sources import record_stream
+    land, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    wrong = _ad_records(spark, [("X", T0 + timedelta(days=60_000))], 0).withColumn("timestamp", F.lit(T0))
+    for i, part in enumerate((wrong, _ad_records(spark, [("A", T0)], 1), _ad_records(spark, [("B", T0 + timedelta(days=1))], 2))):
+        part.coalesce(1).write.parquet(f"{land}/b{i}")
+        sa.stream_daily_active(spark, record_stream(spark, land), out, ck).awaitTermination()
+    assert [r["active"] for r in sa.daily_active_view(spark, out).collect()] == [1, 1]
+
+
+def test_counter_stream_goes_on_after_a_batch_without_counters(spark, scratch):
+    from adpulse.streaming import state as ss
+    from adpulse.streaming.sources import parquet_stream
+    from tests.test_changelog import SCHEMA
+    names = spark.createDataFrame([], SCHEMA).columns
+    row = lambda **values: tuple(values.get(c) for c in names)
+    land, st, ck = f"{scratch}/in", f"{scratch}/state", f"{scratch}/ck"
+    for i, change in enumerate((row(seq=1, key="s", op="set", value="v"), row(seq=2, key="c", op="incr", amount=3))):
+        df = spark.createDataFrame([change], SCHEMA)
+        df.coalesce(1).write.parquet(f"{land}/b{i}")
+        ss.stream_counter_totals(spark, parquet_stream(spark, land, df.schema, 1), st, ck).awaitTermination()
+    assert rows(ss.counter_table(spark, st)) == [("c", 3)]
+
+
+def test_consumer_keeps_a_batch_that_is_replayed_after_its_save(spark, scratch):
+    from adpulse.streaming import offsets as so
+    from adpulse.streaming.sources import record_stream
+    ledger, land, out, ck = (f"{scratch}/{x}" for x in ("ledger", "in", "out", "ck"))
+    initial = spark.createDataFrame([], so.LEDGER_SCHEMA)
+    initial.write.parquet(f"{ledger}/initial")
+    _ad_records(spark, [("A", T0)] * 5, 0).coalesce(1).write.parquet(f"{land}/b0")
+    for _ in range(2):
+        so.offset_tracked_consume(spark, record_stream(spark, land), ledger, "g", out, ck).awaitTermination()
+        for done in ("0", ".0.crc"):  # as if the run had ended before Spark's own commit
+            os.remove(f"{ck}/commits/{done}")
+    assert [r["records_read"] for r in so.consumer_progress(spark, ledger, out, "g", initial).collect()] == [5]

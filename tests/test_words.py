@@ -1,5 +1,6 @@
 from datetime import datetime
 
+from adpulse.functions.text import space_tokens
 from adpulse.operators import words
 from tests.conftest import rows
 
@@ -51,3 +52,7 @@ def test_top_words_order_and_ties(spark):
     counts = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5), ("d", 1)], "word string, n long")
     top = rows(words.top_words(counts, 3))
     assert top == [(1, "c", 5), (2, "a", 3), (3, "b", 3)]
+
+
+def test_a_final_carriage_return_is_a_token(spark):
+    assert spark.createDataFrame([("a  \r",)], "value string").select(space_tokens("value")).first()[0] == ["a", "", "\r"]
