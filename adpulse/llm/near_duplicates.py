@@ -15,6 +15,11 @@ Every list first compares its members with one hub only.  Lists whose
 members are then all in one group are done; only members of different groups
 are still compared with each other.  A large group of near copies thus costs
 about one comparison a member, and no link between groups is missed.
+
+All sets order their shingles alike.  Where two sets first meet, everything
+before that place is in one of them only, so each place has a slack, and two
+sets can only be linked if their slacks sum to 0 or less.  Documents that
+share a passage but little else are thus told apart without being compared.
 """
 
 from __future__ import annotations
@@ -105,8 +110,9 @@ def _survey(width: int) -> Callable:
 def _entries(width: int, percent: int, boundary: int, frequent: np.ndarray, counts: np.ndarray) -> Callable:
     """Per text: set size, checksums, and its list entries.
 
-    List order is from rare to frequent shingles.  ``first`` holds what a set
-    offers to partners at least as large, ``more`` what it also looks up.
+    ``keys`` starts with ``smaller`` subset keys for larger partners, then has
+    those for smaller partners, ``subsets`` in all.  Shingles follow, from rare
+    to frequent, as many as a linked partner can miss and one more.
     """
     def ordered(shingles: np.ndarray) -> np.ndarray:
         keys = shingles >> np.uint64(1)
@@ -119,24 +125,22 @@ def _entries(width: int, percent: int, boundary: int, frequent: np.ndarray, coun
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"n": [], "sum": [], "mixed": [], "first": [], "more": []}
+            out = {"n": [], "sum": [], "mixed": [], "smaller": [], "subsets": [], "keys": []}
             for shingles in distinct_shingles(batch.column("text"), width):
-                n, first, more = len(shingles), [], []
-                if 0 < n <= boundary:
-                    first, more = subset_keys(shingles, percent)
+                n = len(shingles)
+                first, more = subset_keys(shingles, percent) if 0 < n <= boundary else ([], [])
+                keys = np.array(first + more, np.int64)
                 if n and 100 * n > percent * boundary:
                     look_up = n - -(-percent * n // 100) + 1
-                    offer = n - least_overlap(n, n, percent) + 1
-                    keys = ordered(shingles)[:look_up].view(np.int64)
-                    first, more = [*first, *keys[:offer].tolist()], [*more, *keys[offer:].tolist()]
+                    keys = np.concatenate([keys, ordered(shingles)[:look_up].view(np.int64)])
                 out["n"].append(n)
                 out["sum"].append(int(shingles.sum().view(np.int64)) if n else 0)
                 out["mixed"].append(int(mix(shingles * np.uint64(BASE)).sum().view(np.int64)) if n else 0)
-                out["first"].append(first)
-                out["more"].append(more)
-            longs = pa.list_(pa.int64())
+                out["smaller"].append(len(first))
+                out["subsets"].append(len(first) + len(more))
+                out["keys"].append(keys)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(v, longs if k in ("first", "more") else pa.int64())
+                [batch.column("id"), *(pa.array(v, pa.list_(pa.int64()) if k == "keys" else pa.int64())
                                        for k, v in out.items())], ["id", *out])
     return rows
 
@@ -224,33 +228,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = np.minimum(known["count"].to_numpy(np.int64), (1 << 31) - 1).astype(np.uint64)
     sets = stored(docs.mapInArrow(
         _entries(width, percent, light_boundary(sizes, percent), frequent[order], counts[order]),
-        "id long, n long, sum long, mixed long, first array<long>, more array<long>"), "sets")
+        "id long, n long, sum long, mixed long, smaller long, subsets long, keys array<long>"), "sets")
 
     # Equal sets are one class, named by its smallest id; only that one is compared.
     same = ["n", "sum", "mixed"]
     classes = stored(sets.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("head")), "classes")
     heads = sets.join(classes.select(F.col("head").alias("id"), *same), ["id", *same], "left_semi")
-    entries = (heads.select("id", "n", F.size("first").alias("offered"), F.posexplode(F.concat("first", "more")))
-               .select("id", "n", F.col("col").alias("key"), (F.col("pos") < F.col("offered")).alias("offer")))
-    shared = entries.groupBy("key").agg(F.count("*").alias("members"), F.max("offer").alias("offers"))
-    lists = stored(entries.join(shared.where("members > 1 AND offers").select("key"), "key"), "lists")
+    slack = F.expr(f"""CASE WHEN pos < smaller THEN -1 WHEN pos < subsets THEN 1
+        ELSE {100 + percent} * (pos - subsets) - {100 - percent} * n END""")
+    entries = (heads.select("id", "n", "smaller", "subsets", F.posexplode("keys").alias("pos", "key"))
+               .select("id", "n", "key", slack.alias("slack")))
+    shared = entries.groupBy("key").agg(F.count("*").alias("members"), F.min("slack").alias("least"))
+    lists = stored(entries.join(shared.where("members > 1 AND least <= 0").select("key", "least"), "key")
+                   .where("slack + least <= 0").drop("least"), "lists")
     parities = stored(maybe_among(docs, lists.select("id"), "id")[0].mapInArrow(
         _parities(width), "id long, n long, parity array<long>"), "parities")
 
-    near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    near = f"component != to AND slack + room <= 0 AND 100 * least(n, m) >= {percent} * greatest(n, m)"
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     groups = docs.sparkSession.createDataFrame([], "id long, component long")
     open_lists = lists.withColumn("component", F.col("id"))
     for turn in range(HUB_PASSES + 1):
+        other = [F.col("id").alias("b"), F.col("n").alias("m"), F.col("slack").alias("room"), F.col("component").alias("to")]
+        offers = open_lists.where("slack <= 0")
         if turn < HUB_PASSES:
-            rank = F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), F.col("id").alias("b"), F.col("n").alias("m"),
-                            F.col("component").alias("to"))
-            hubs = open_lists.where("offer").groupBy("key").agg(F.min(rank).alias("hub")).select("key", "hub.*")
-            pairs = open_lists.join(hubs, "key").where(f"component != to AND {near}")
+            # the first hub is a set with little before the shared part, so that most others can be linked to it
+            before = F.col("slack") / F.col("n") if turn == 0 else F.lit(0.0)
+            hub = F.min(F.struct(before.alias("before"), F.xxhash64("id", F.lit(turn)).alias("draw"), *other))
+            pairs = open_lists.join(offers.groupBy("key").agg(hub.alias("hub")).select("key", "hub.*"), "key").where(near)
         else:
-            other = open_lists.where("offer").select("key", F.col("id").alias("b"), F.col("n").alias("m"),
-                                                     F.col("component").alias("to"))
-            pairs = open_lists.join(other, "key").where(f"component != to AND n >= m AND {near}")
+            pairs = open_lists.join(offers.select("key", *other), "key").where(f"n >= m AND {near}")
         pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
         links = stored(links.union(_linked(pairs, parities, docs, percent, width)), "links")
         groups = components(links).withColumnRenamed("node", "id")
