@@ -31,7 +31,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.graph import components
@@ -186,16 +186,18 @@ def _both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
             .join(rows.select(F.col("id").alias("b"), of.alias("y")), "b"))
 
 
-def _linked(pairs: DataFrame, parities: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough.
+def _plausible(x: str, y: str, n: str, m: str, percent: int) -> Column:
+    """Whether sets with parity sketches x and y and sizes n and m may be linked.
 
-    Slots with different parity hold at least one shingle that only one set
-    has.  Pairs with too many of them are dropped before whole sets are moved.
+    Slots with different parity hold at least one shingle that only one set has.
     """
-    different = F.aggregate(F.zip_with("x.parity", "y.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda total, n: total + n)
-    pairs = stored(_both(pairs, parities).where(
-        different * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"), "pairs")
+    different = F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    return different * (100 + percent) <= (F.col(n) + F.col(m)) * (100 - percent)
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough."""
+    pairs = stored(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = maybe_among(docs, ids, "id")[0].mapInArrow(_sets(width), "id long, shingles array<long>")
     both = _both(pairs, stored(sets, "shingles")).withColumn(
@@ -252,14 +254,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         other = [F.col("id").alias("b"), F.col("n").alias("m"), F.col("slack").alias("room"), F.col("component").alias("to")]
         offers = open_lists.where("slack <= 0")
         if turn < HUB_PASSES:
-            # the first hub is a set with little before the shared part, so that most others can be linked to it
-            before = F.col("slack") / F.col("n") if turn == 0 else F.lit(0.0)
-            hub = F.min(F.struct(before.alias("before"), F.xxhash64("id", F.lit(turn)).alias("draw"), *other))
+            # First one hub for all lists, with little before the shared part, so that most others can be linked to it.
+            # Then every list draws its own, so that a set meets as many hubs as it has open lists.
+            before, draw = (F.col("slack") / F.col("n"), ["id"]) if turn == 0 else (F.lit(0.0), ["id", "key"])
+            hub = F.min(F.struct(before.alias("before"), F.xxhash64(*draw).alias("draw"), *other))
             pairs = open_lists.join(offers.groupBy("key").agg(hub.alias("hub")).select("key", "hub.*"), "key").where(near)
         else:
-            pairs = open_lists.join(offers.select("key", *other), "key").where(f"n >= m AND {near}")
+            open_lists, offers = (rows.join(parities.select("id", "parity"), "id") for rows in (open_lists, offers))
+            pairs = open_lists.join(offers.select("key", *other, F.col("parity").alias("odd")), "key").where(
+                F.expr(f"n >= m AND {near}") & _plausible("parity", "odd", "n", "m", percent))
         pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-        links = stored(links.union(_linked(pairs, parities, docs, percent, width)), "links")
+        if turn < HUB_PASSES:
+            pairs = _both(pairs, parities).where(_plausible("x.parity", "y.parity", "x.n", "y.n", percent)).select("a", "b")
+        links = stored(links.union(_linked(pairs, docs, percent, width)), "links")
         groups = components(links).withColumnRenamed("node", "id")
         if turn < HUB_PASSES:
             labelled = (lists.join(groups, "id", "left")
