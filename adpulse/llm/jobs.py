@@ -16,7 +16,7 @@ from adpulse.llm.neighbours import nearest_neighbours
 from adpulse.llm.packing import pack
 from adpulse.llm.sharding import assign_shards
 from adpulse.llm.storage import stored
-from adpulse.llm.toxicity import Network, toxicity_scores, train, training_texts
+from adpulse.llm.toxicity import Network, toxicity_scores, train_on_cluster, training_sample
 from adpulse.sources.tables import read_table
 
 #: Labels of this part of the documents are kept for judging the network.
@@ -33,7 +33,7 @@ def tokenizer_path() -> str:
 
 def toxicity_network(docs: DataFrame, labels: DataFrame) -> Network:
     """Train on the labels that aren't held out."""
-    return train(*training_texts(docs, labels.where(f"NOT ({HELD_OUT})")))
+    return train_on_cluster(training_sample(docs, labels.where(f"NOT ({HELD_OUT})")))
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ Gated recurrent units read every window of a text in both directions, and
 attention pools their states into one value per window.  Windows overlap and
 cover the whole text; a text scores as its worst window.
 
-The network is trained with numpy on a bounded sample of labelled texts and
-sent to the tasks that score.
+The network is trained with numpy on a bounded sample of labelled texts, in
+one task, and sent to the tasks that score.
 """
 
 from __future__ import annotations
@@ -269,7 +269,7 @@ def _scorer(net: Network, text_col: str) -> Callable:
     return rows
 
 
-def training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A repeatable sample of labelled texts, at most ``TOXIC_SAMPLE`` and ``CLEAN_SAMPLE`` of them.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic.  Rows without a
@@ -278,9 +278,30 @@ def training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.nd
     draws = [labels.where(F.col("toxic") == label).select("doc_id", "toxic")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
              for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
-    sample = (docs.select("doc_id", "text").join(F.broadcast(draws[0].union(draws[1])), "doc_id")
-              .where(F.length("text") <= LONGEST_SAMPLE).toPandas().sort_values("doc_id", kind="stable"))
-    return list(sample["text"]), sample["toxic"].to_numpy(np.int64)
+    return (docs.select("doc_id", "text").join(F.broadcast(draws[0].union(draws[1])), "doc_id")
+            .where(F.length("text") <= LONGEST_SAMPLE).select("doc_id", "text", F.col("toxic").cast("long").alias("toxic")))
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on all rows of a sample; one row for each weight array of the network."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("toxic", pa.int64())])
+    sample = pa.Table.from_batches([b.cast(schema) for b in batches], schema)
+    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("toxic", "ascending")])
+    net = train(sample["text"].to_pylist(), sample["toxic"].to_numpy())
+    yield pa.RecordBatch.from_arrays([
+        pa.array(list(net.w)), pa.array([list(w.shape) for w in net.w.values()], pa.list_(pa.int64())),
+        pa.array([w.astype(np.float32).tobytes() for w in net.w.values()], pa.binary())], ["name", "shape", "weights"])
+
+
+def train_on_cluster(sample: DataFrame) -> Network:
+    """Train on a sample from ``training_sample`` in one task; only the weights, about 2 MB, reach the driver."""
+    prepare_workers(sample.sparkSession)
+    rows = sample.repartition(1).mapInArrow(_fit, "name string, shape array<long>, weights binary").collect()
+    if not rows:  # an empty sample may have no task at all
+        return train([], np.zeros(0, np.int64))
+    net = Network()
+    net.w = {r["name"]: np.frombuffer(bytes(r["weights"]), np.float32).reshape(r["shape"]) for r in rows}
+    return net
 
 
 def toxicity_scores(docs: DataFrame, net: Network, text_col: str = "text") -> DataFrame:

@@ -190,6 +190,17 @@ def test_toxic_texts_score_higher(spark, data_dir):
     assert toxic["predicted"].mean() > 0.9 and clean["predicted"].mean() < 0.05
 
 
+def test_training_in_a_task_gives_the_same_network(spark):
+    rows = [(4, "fine day", 1), (1, "you idiot", 2), (2, "good day", 3), (3, "idiot again", 4), (5, None, 5), (None, "day", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0), (5, 1), (6, 0), (None, 1), (2, None)], "doc_id long, toxic int")
+    here = toxicity.train(["you idiot", "good day", "idiot again", "fine day"], np.array([1, 0, 1, 0]))
+    there = toxicity.train_on_cluster(toxicity.training_sample(docs, labels))
+    assert here.w.keys() == there.w.keys() and all(np.allclose(here.w[k], there.w[k]) for k in here.w)
+    nothing = toxicity.train_on_cluster(toxicity.training_sample(docs, labels.limit(0)))
+    assert toxicity.toxicity_scores(docs, nothing).where("toxicity > 0.3").count() == 0
+
+
 def test_odd_texts_have_scores(spark):
     net = toxicity.train(["you idiot", "good day", "idiot again", "fine day"], np.array([1, 0, 1, 0]))
     rows = [(1, None, 5), (2, "", 5), (3, "x" * 100_000, 5), (None, "a day " * 20_000, 5)]
