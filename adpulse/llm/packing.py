@@ -14,8 +14,8 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,10 +112,15 @@ def best_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(length: int) -> Callable:
-    def rows(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["length", "id", "start", "ids_crc32"], ascending=[False, True, True, True])
-        sequence, offset = best_fit(block["length"].to_numpy(), length)
-        return block.assign(sequence_id=(block["block"].to_numpy() << 32) + sequence, offset=offset).drop(columns="block")
+    """Places for the pieces of one block, which stay in their order, so that token ids aren't copied."""
+    def rows(block: pa.Table) -> pa.Table:
+        order = pc.sort_indices(block, sort_keys=[
+            ("length", "descending"), *((k, "ascending") for k in ("id", "start", "ids_crc32"))]).to_numpy()
+        sequence, offset = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        sequence[order], offset[order] = best_fit(block["length"].to_numpy()[order], length)
+        sequence += block["block"][0].as_py() << 32
+        return (block.drop_columns(["block"]).append_column("sequence_id", pa.array(sequence))
+                .append_column("offset", pa.array(offset)))
     return rows
 
 
@@ -138,4 +143,4 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _pieces(tokenizer_path, length, end_id, with_ids), schema)
     return (pieces.withColumn("block", F.pmod(F.xxhash64("id", "start"), F.lit(blocks))).groupBy("block")
-            .applyInPandas(_pack(length), schema + ", sequence_id long, offset long").withColumnRenamed("id", id_col))
+            .applyInArrow(_pack(length), schema + ", sequence_id long, offset long").withColumnRenamed("id", id_col))
