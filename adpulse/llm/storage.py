@@ -10,7 +10,9 @@ import adpulse
 from adpulse.session import job_folder
 
 #: Texts that a Python worker gets at once; a longer text comes alone.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
+#: Workers are kept between tasks, so they give freed arrays back to the system instead of holding them.
+FREE_EARLY = {"MALLOC_MMAP_THRESHOLD_": "4194304", "MALLOC_TRIM_THRESHOLD_": "16777216", "ARROW_DEFAULT_MEMORY_POOL": "system"}
 #: Spark then deletes a job's shuffle files when the job ends, not when the driver next collects garbage.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,6 +41,8 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     folder = os.path.dirname(os.path.dirname(os.path.abspath(adpulse.__file__)))
     environment = spark.sparkContext.environment
+    for name, value in FREE_EARLY.items():
+        environment.setdefault(name, value)
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if folder not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), folder])
