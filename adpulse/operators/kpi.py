@@ -33,8 +33,8 @@ PUBLISH_SUFFIX = {"active": "active", "new_users": "add",
 
 
 def activity(records: DataFrame, entity: str = "ime", zone: str | None = None,
-             clock: str = "event") -> DataFrame:
-    """Distinct (day, <entity>) pairs of clean events.
+             clock: str = "event", by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (day, <entity>) pairs of clean events, apart for each value of ``by``.
 
     ``clock="event"`` files an event under its event day; ``"arrival"``
     under the day its record was appended to the topic.  No record-level
@@ -42,7 +42,7 @@ def activity(records: DataFrame, entity: str = "ime", zone: str | None = None,
     """
     ev = clean_event_columns(records)
     ts = F.col("event_ts") if clock == "event" else F.col("timestamp")
-    return (ev.select(day_of(ts, zone).alias("day"), device(entity).alias(entity))
+    return (ev.select(day_of(ts, zone).alias("day"), device(entity).alias(entity), *by)
             .where(F.col(entity).isNotNull() & F.col("day").isNotNull())
             .distinct())
 
@@ -64,8 +64,8 @@ def first_seen(act: DataFrame, entity: str = "ime") -> DataFrame:
 
 
 def daily_counts(act: DataFrame, entity: str = "ime", streak: int = 7,
-                 day_n: int | None = None) -> DataFrame:
-    """Active, new, next-day retained and ``streak``-day streak per day.
+                 day_n: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Active, new, next-day retained and ``streak``-day streak per day (and ``by``).
 
     On distinct days per device, the previous active day equal to d-1 means
     retained; the ``streak``-th previous day equal to d-streak means every
@@ -73,20 +73,34 @@ def daily_counts(act: DataFrame, entity: str = "ime", streak: int = 7,
     counts devices also active exactly ``day_n`` days earlier (a range
     frame over the same window).  One shuffle by device, one by day.
     """
-    w = Window.partitionBy(entity).orderBy("day")
+    w = Window.partitionBy(entity, *by).orderBy("day")
     cols = [F.lag("day", 1).over(w).alias("p1"), F.lag("day", streak).over(w).alias("pn")]
     if day_n is not None:
-        wn = (Window.partitionBy(entity).orderBy(F.unix_date("day"))
+        wn = (Window.partitionBy(entity, *by).orderBy(F.unix_date("day"))
               .rangeBetween(-day_n, -day_n))
         cols.append(F.count(F.lit(1)).over(wn).alias("hn"))
-    marked = act.select("day", *cols)
+    marked = act.select("day", *by, *cols)
     aggs = [F.count(F.lit(1)).alias("active"),
             F.count_if(F.col("p1").isNull()).alias("new_users"),
             F.count_if(F.col("p1") == F.date_sub("day", 1)).alias("retained_1d"),
             F.count_if(F.col("pn") == F.date_sub("day", streak)).alias("streak_7d")]
     if day_n is not None:
         aggs.append(F.count_if(F.col("hn") > 0).alias("retained_day_n"))
-    return marked.groupBy("day").agg(*aggs)
+    return marked.groupBy("day", *by).agg(*aggs)
+
+
+def cohort_retention(act: DataFrame, entity: str = "ime") -> DataFrame:
+    """Per first active day and ``n``: size of that cohort, and how many were active ``n`` days later.
+
+    The window over a device holds one row per active day.
+    """
+    first = F.min("day").over(Window.partitionBy(entity))
+    counts = (act.select(first.alias("first_day"), "day")
+              .groupBy("first_day", F.date_diff("day", "first_day").alias("n"))
+              .agg(F.count(F.lit(1)).alias("retained")))
+    size = F.max(F.when(F.col("n") == 0, F.col("retained"))).over(Window.partitionBy("first_day"))
+    return (counts.withColumn("cohort_size", size)
+            .select("first_day", "n", "cohort_size", "retained", (F.col("retained") / F.col("cohort_size")).alias("rate")))
 
 
 def day_n_retained(act: DataFrame, entity: str = "ime", n: int = 7) -> DataFrame:
@@ -110,16 +124,16 @@ def rounded_ratio(num_diff, divisor) -> F.Column:
 
 
 def day_over_day(daily: DataFrame, metrics=METRICS, base: str = "current",
-                 suffix: str = "_dod") -> DataFrame:
+                 suffix: str = "_dod", by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``<m><suffix>`` for each metric.
 
     ``base="current"`` divides by today's value (the dashboard's
     definition); ``"previous"`` divides by yesterday's (the usual one).
     Yesterday must be the calendar day before: a gap gives null.  The input
-    has one row per day, so the window over all days holds a few thousand
+    has one row per day (and ``by``), so the window over all days holds a few thousand
     rows at most.
     """
-    w = Window.orderBy("day")
+    w = Window.partitionBy(*by).orderBy("day")
     has_prev = F.lag("day").over(w) == F.date_sub("day", 1)
     out = []
     for m in metrics:
@@ -130,10 +144,15 @@ def day_over_day(daily: DataFrame, metrics=METRICS, base: str = "current",
     return daily.select(*daily.columns, *out)
 
 
-def kpi_report(records: DataFrame, entity: str = "ime", zone: str | None = None) -> DataFrame:
-    """The daily KPI report with day-over-day ratios, ordered by day."""
-    daily = daily_counts(activity(records, entity, zone), entity)
-    return day_over_day(daily).orderBy("day")
+def kpi_report(records: DataFrame, entity: str = "ime", zone: str | None = None,
+               by: tuple[str, ...] = ()) -> DataFrame:
+    """The daily KPI report with day-over-day ratios, ordered by day.
+
+    With ``by``, every value of those columns has a report of its own, and
+    events with other values play no part in it.
+    """
+    daily = daily_counts(activity(records, entity, zone, by=by), entity, by=by)
+    return day_over_day(daily, by=by).orderBy("day", *by)
 
 
 def kpi_long(report: DataFrame) -> DataFrame:

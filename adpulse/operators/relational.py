@@ -24,9 +24,10 @@ def keyed_lookup(df: DataFrame, state: DataFrame, keys, columns) -> DataFrame:
     return df.join(state.select(*keys, *columns), list(keys), "left")
 
 
-def unseen_entities(batch: DataFrame, history: DataFrame | None, keys) -> DataFrame:
-    """Distinct ``keys`` of ``batch`` not present in ``history``."""
-    fresh = batch.select(*keys).distinct()
+def unseen_entities(batch: DataFrame, history: DataFrame | None, keys, first=()) -> DataFrame:
+    """Distinct ``keys`` of ``batch`` not present in ``history``, with the
+    smallest value of each column in ``first``."""
+    fresh = batch.groupBy(*keys).agg(*map(F.min, first)).toDF(*keys, *first) if first else batch.select(*keys).distinct()
     return fresh if history is None else fresh.join(history.select(*keys), list(keys), "left_anti")
 
 

@@ -346,3 +346,41 @@ ACCOUNT_KPI_REPORT_SQL = AD_KPI_REPORT_SQL.replace(
     "SELECT DISTINCT CAST(event_ts AS DATE) AS day, dev AS ime FROM cls\n  WHERE reason IS NULL AND dev IS NOT NULL",
     "SELECT DISTINCT CAST(event_ts AS DATE) AS day, user_id AS ime FROM cls\n"
     "  WHERE reason IS NULL AND user_id IS NOT NULL AND length(user_id) > 0")
+
+
+def ad_kpi_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """The daily KPI report of each acquisition channel, for channel dashboards."""
+    return kpi.kpi_report(_records(spark, root), by=("qid",))
+
+
+AD_KPI_BY_CHANNEL_SQL = CLEAN_RECORDS_CTE + """,
+act AS (
+  SELECT DISTINCT CAST(event_ts AS DATE) AS day, qid, dev FROM cls WHERE reason IS NULL AND dev IS NOT NULL
+), seen AS (
+  SELECT day, qid, min(day) OVER (PARTITION BY qid, dev) AS first_day,
+         count(*) OVER (PARTITION BY qid, dev ORDER BY day RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND CURRENT ROW) AS in_2,
+         count(*) OVER (PARTITION BY qid, dev ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW) AS in_8
+  FROM act
+), daily AS (
+  SELECT day, qid, count(*) AS active, count(*) FILTER (WHERE day = first_day) AS new_users,
+         count(*) FILTER (WHERE in_2 = 2) AS retained_1d, count(*) FILTER (WHERE in_8 = 8) AS streak_7d
+  FROM seen GROUP BY day, qid
+)
+SELECT c.day, c.qid, c.active, c.new_users, c.retained_1d, c.streak_7d,
+""" + ",\n".join(f"       CAST({ratio_sql('c.' + m, 'p.' + m, 'c.' + m)} AS DOUBLE) AS {m}_dod" for m in kpi.METRICS) + """
+FROM daily c LEFT JOIN daily p ON p.day = c.day - 1 AND p.qid IS NOT DISTINCT FROM c.qid
+"""
+
+
+def new_device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's new devices that were active again n days later."""
+    return kpi.cohort_retention(kpi.activity(_records(spark, root)))
+
+
+NEW_DEVICE_RETENTION_SQL = ACTIVITY_CTE + """,
+firsts AS (SELECT ime, min(day) AS first_day FROM act GROUP BY ime),
+sizes AS (SELECT first_day, count(*) AS cohort_size FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS n, cohort_size, count(*) AS retained,
+       count(*) / cohort_size AS rate
+FROM act JOIN firsts USING (ime) JOIN sizes USING (first_day) GROUP BY first_day, day, cohort_size
+"""

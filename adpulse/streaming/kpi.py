@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from adpulse.functions.time import epoch_millis_to_ts
 from adpulse.operators import adlog, kpi
 from adpulse.session import state_partitions, use_utc
+from adpulse.streaming.adlog import land_once
 from adpulse.streaming.sinks import BatchLog
 
 DELTA_SCHEMA = "day date, active long, new_users long, retained_1d long, streak_7d long"
@@ -120,9 +121,8 @@ def ad_kpi_stream(spark: SparkSession, records: DataFrame, state_root: str, chec
               .option("checkpointLocation", f"{checkpoint}/kpi").trigger(**t).start())
     rejects = (parsed.where(F.col("reason").isNotNull())
                .select(*adlog.RECORD_KEY, F.col("value").cast("string").alias("value"), "reason"))
-    q2 = (rejects.writeStream.format("parquet").partitionBy("reason").outputMode("append")
-          .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**t)
-          .start(f"{state_root}/quarantine"))
+    quarantine = f"{state_root}/quarantine"
+    q2 = land_once(rejects, quarantine, lambda rows: [(quarantine, rows, ["reason"])], f"{checkpoint}/quarantine", t)
     return q1, q2
 
 

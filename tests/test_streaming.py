@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adpulse.streaming import adlog as sa
 from adpulse.streaming import words as sw
+from adpulse.streaming.sinks import BatchLog
 from tests.conftest import rows
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -75,6 +76,27 @@ def test_daily_active_with_lateness(spark, scratch):
     assert "2024-01-01" in view and view["2024-01-01"] == 2
 
 
+def test_unseen_devices_over_batches_and_restarts(spark, scratch):
+    from adpulse.streaming.sources import record_stream
+    land, known, ck = f"{scratch}/in", f"{scratch}/known", f"{scratch}/ck"
+    day = [T0 + timedelta(days=i) for i in range(3)]
+    for i, events in enumerate([[("A", day[0]), ("A", day[0])], [("B", day[1]), ("A", day[1]), ("", day[1])],
+                                [("C", day[2]), ("B", day[2])]]):
+        _ad_records(spark, events, 10 * i).coalesce(1).write.parquet(f"{land}/b{i}")
+        sa.unseen_devices(record_stream(spark, land), known, ck).awaitTermination()
+    assert [(r["arrival_day"].day, r["ime"]) for r in sa.known_devices(spark, known).orderBy("ime").collect()] == [
+        (1, "A"), (2, "B"), (3, "C")]
+
+
+def test_redelivered_rejects_are_quarantined_once(spark, scratch):
+    land, state = f"{scratch}/in", f"{scratch}/state"
+    bad = _ad_records(spark, [("A", T0)], 0).withColumn("value", F.lit("{").cast("binary"))  # made up: a broken line
+    for i in range(2):
+        bad.coalesce(1).write.parquet(f"{land}/b{i}")
+        _run_kpi(spark, land, state, f"{scratch}/ck")
+    assert BatchLog(spark, f"{state}/quarantine").read_all().count() == 1
+
+
 def _run_kpi(spark, land, state, ck):
     from adpulse.streaming import kpi as sk
     from adpulse.streaming.sources import record_stream
