@@ -1,133 +1,59 @@
-"""Approximate nearest neighbours by largest inner product.
+"""Nearest neighbours by largest inner product.
 
-A forest of random-projection trees splits the space.  The trees are grown on
-a bounded sample and then place every vector in one leaf per tree.  A query
-walks all trees at once: one priority queue holds the branches not taken, the
-nearest to the query first, until it has visited enough leaves.  The vectors
-of these leaves are compared with the query exactly.
-
-One more coordinate gives all vectors the same length, so that the largest
-inner product is the smallest angle.
+Queries and vectors are cut into blocks, and every block of queries meets every
+block of vectors in one matrix product.  Embeddings spread over dozens of
+dimensions have no small part of the space that holds a query's neighbours: a
+tree index finds them only by visiting so many leaves that it compares about as
+many pairs, so all are compared and none is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from heapq import heappop, heappush
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.storage import prepare_workers, stored
 
-#: Vectors that the trees are grown on, trees, and sampled vectors in a leaf.
-SAMPLE, TREES, LEAF = 20_000, 8, 100
-#: Leaves that a query visits over all trees.
-VISITS = 48
-#: Rows of a leaf that are compared in one piece; larger leaves are split.
-PIECE_ROWS = 4_000
-
-
-class Tree:
-    """Hyperplanes; a child is another plane, or a leaf below zero."""
-
-    def __init__(self, points: np.ndarray, rng: np.random.Generator) -> None:
-        self.planes, self.cuts, self.children, self.leaves = [], [], [], 0
-        self.root = self._grow(points, np.arange(len(points)), rng)
-        self.planes = np.array(self.planes, np.float32).reshape(-1, points.shape[1])
-
-    def _grow(self, points: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> int:
-        if len(rows) > LEAF:
-            a, b = points[rng.choice(rows, 2, replace=False)]
-            side = points[rows] @ (a - b)
-            cut = np.median(side)
-            if 0 < (above := side > cut).sum() < len(rows):
-                at = len(self.planes)
-                self.planes.append(a - b)
-                self.cuts.append(float(cut))
-                self.children.append((0, 0))
-                self.children[at] = tuple(self._grow(points, rows[m], rng) for m in (~above, above))
-                return at
-        self.leaves += 1
-        return -self.leaves
-
-    def leaf_of(self, points: np.ndarray) -> np.ndarray:
-        at, children = np.full(len(points), self.root), np.array(self.children).reshape(-1, 2)
-        while (inner := np.flatnonzero(at >= 0)).size:
-            node = at[inner]
-            above = np.einsum("ij,ij->i", points[inner], self.planes[node]) > np.array(self.cuts)[node]
-            at[inner] = children[node, above.astype(int)]
-        return -at - 1
-
-
-def nearest_leaves(trees: list[Tree], query: np.ndarray) -> list[tuple[int, int]]:
-    """(tree, leaf) pairs in the order in which the shared queue reaches them."""
-    sides = [(t.planes @ query - t.cuts).tolist() for t in trees]
-    queue, found = [(0.0, n, t.root) for n, t in enumerate(trees)], []
-    while queue and len(found) < VISITS:
-        far, n, at = heappop(queue)
-        while at >= 0:
-            side, (below, above) = sides[n][at], trees[n].children[at]
-            near, other = (above, below) if side > 0 else (below, above)
-            heappush(queue, (max(far, abs(side)), n, other))
-            at = near
-        found.append((n, -at - 1))
-    return found
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-def _place(trees: list[Tree], longest: float) -> Callable:
-    """One row per tree and vector: the leaf that it is in."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                x = _lifted(_matrix(batch.column("vector")), longest)
-                for n, tree in enumerate(trees):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(x), n, np.int32)), pa.array(tree.leaf_of(x).astype(np.int32)), *batch.columns],
-                        ["tree", "leaf", *batch.schema.names])
-    return rows
+#: Numbers in a block of vectors, and in the scores that are held at once.
+BLOCK, SCORES = 1 << 20, 1 << 21
+FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
 
-def _visit(trees: list[Tree]) -> Callable:
-    """One row per query and leaf to search."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
-            x = _matrix(batch.column("vector")).astype(np.float32)
-            x = np.column_stack([x / np.linalg.norm(x, axis=1, keepdims=True), np.zeros(len(x), np.float32)])
-            found = [(row, *leaf) for row, query in enumerate(x) for leaf in nearest_leaves(trees, query)]
-            row, tree, leaf = np.array(found, np.int32).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([pa.array(tree), pa.array(leaf), *batch.take(pa.array(row)).columns],
-                                             ["tree", "leaf", *batch.schema.names])
-    return rows
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    parts = [c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks]
+    return np.concatenate(parts).astype(np.float64).reshape(len(column), -1)
 
 
-def _lifted(x: np.ndarray, longest: float) -> np.ndarray:
-    x = x.astype(np.float64) / longest
-    return np.column_stack([x, np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1)))]).astype(np.float32)
+def _exact(x: np.ndarray, y: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+    """Inner products of pairs, summed in one order, so that equal vectors score the same."""
+    step = max(1, SCORES // x.shape[1])
+    return np.concatenate([np.einsum("ij,ij->i", x[row[i:i + step]], y[col[i:i + step]]) for i in range(0, len(row), step)])
 
 
 def _compare(k: int) -> Callable:
-    """The ``k`` best of a leaf's vectors for each query that visits it."""
-    def rows(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or members.empty:
-            return pd.DataFrame({"query_id": [], "head": [], "score": []})
-        members = members.sort_values("head")
-        y, heads, parts = np.stack(members["vector"]).astype(np.float64), members["head"].to_numpy(), []
-        for i in range(0, len(queries), 500):
-            part = queries.iloc[i:i + 500]
-            # a plain sum for every pair, so that equal vectors score the same
-            scores = np.einsum("ik,jk->ij", np.stack(part["vector"]).astype(np.float64), y)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            parts.append(pd.DataFrame({"query_id": np.repeat(part["query_id"].to_numpy(), best.shape[1]),
-                                       "head": heads[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
-        return pd.concat(parts)
+    """The ``k`` best of a block's vectors for each query."""
+    def rows(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        if not len(queries) or not len(vectors):
+            return FOUND.empty_table()
+        x, y, parts = _matrix(queries["vector"]), _matrix(vectors["vector"]), []
+        asked, ids = queries["query_id"].to_numpy(), vectors["id"].to_numpy()
+        # what rounding can change in a matrix product
+        slack = 4 * np.finfo(float).eps * x.shape[1] * np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1).max()
+        last, step = max(0, len(y) - k), max(1, SCORES // len(y))
+        for i in range(0, len(x), step):
+            rough = x[i:i + step] @ y.T
+            least = np.partition(rough, last, axis=1)[:, last] - slack[i:i + step]
+            row, col = np.nonzero(rough >= least[:, None])
+            score = _exact(x[i:i + step], y, row, col)
+            order = np.lexsort((ids[col], -score, row))
+            row, col, score = row[order], col[order], score[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            parts.append(pa.table([asked[i + row[best]], ids[col[best]], score[best]], schema=FOUND))
+        return pa.concat_tables(parts)
     return rows
 
 
@@ -147,41 +73,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     non-finite component take no part, nor do rows with a null id.  Ids are
     unique; of repeated rows one is used.  Other columns are ignored.
 
-    Equal vectors are searched as one.  Of them only the k + 1 smallest ids can
-    be among a query's neighbours, so no others are kept.
+    The work grows with the number of queries times the number of vectors.
     """
     prepare_workers(vectors.sparkSession)
-    spark, empty = vectors.sparkSession, "query_id long, rank int, vec_id long, score double"
-    kind = vectors.schema[vector_col].dataType.simpleString()
     rows = stored(vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
         .dropDuplicates(["id"]), "vectors")
-    same = Window.partitionBy("vector").orderBy("id")
-    members = stored(rows.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1)
-                     .withColumn("head", F.min("id").over(Window.partitionBy("vector"))), "members")
-    heads = members.where("nth = 1")
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    count, longest = heads.agg(F.count("*"), F.max(norm)).first()
-    if not count:
-        return spark.createDataFrame([], empty).withColumnRenamed("vec_id", id_col)
-    sample = heads.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    points, rng = _lifted(np.stack(sample), longest), np.random.default_rng(1)
-    trees = [Tree(points, rng) for _ in range(TREES)]
-
-    pieces = -(-count * LEAF // (min(count, SAMPLE) * PIECE_ROWS))
-    placed = heads.select(F.col("id").alias("head"), "vector").mapInArrow(
-        _place(trees, longest), f"tree int, leaf int, head long, vector {kind}").withColumn(
-        "piece", F.pmod(F.xxhash64("head"), F.lit(pieces)))
-    visits = rows.where("asks").select(F.col("id").alias("query_id"), "vector").mapInArrow(
-        _visit(trees), f"tree int, leaf int, query_id long, vector {kind}").withColumn(
-        "piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)).cast("array<bigint>")))
-    where = ["tree", "leaf", "piece"]
-    found = (visits.groupBy(*where).cogroup(placed.groupBy(*where))
-             .applyInPandas(_compare(k + 1), "query_id long, head long, score double")
-             .groupBy("query_id", "head").agg(F.max("score").alias("score")))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "head")
-    found = found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1).drop("nth")
+    count, asking, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
+    blocks = lambda n: max(1, -(-n * (width or 0) // BLOCK))
+    block_of = lambda n: F.pmod(F.xxhash64("id"), F.lit(blocks(n)))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(blocks(n) - 1)).cast("array<bigint>"))
+    where = ["query_block", "block"]
+    queries = rows.where("asks").select(F.col("id").alias("query_id"), "vector", block_of(asking).alias(where[0]),
+                                        each(count).alias(where[1]))
+    members = rows.select("id", "vector", each(asking).alias(where[0]), block_of(count).alias(where[1]))
+    found = queries.groupBy(*where).cogroup(members.groupBy(*where)).applyInArrow(
+        _compare(k + 1), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.join(members.select("head", "id"), "head").where("id != query_id")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.where("id != query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from html import unescape
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,21 @@ def test_neighbours_recall(spark, data_dir):
     assert right >= 0.9 * 20 * len(got) and len(got) == (ids % 20 == 0).sum()
 
 
+def test_neighbours_recall_on_a_larger_table(spark, data_dir):
+    given = np.stack(spark.read.parquet(os.path.join(data_dir, "sf0.1", "embeddings.parquet")).toPandas()["embedding"]).astype(float)
+    # Made-up vectors with the spread of the given ones.
+    x = np.random.default_rng(3).multivariate_normal(given.mean(axis=0), np.cov(given.T), 20_000)
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    got = defaultdict(set)
+    for r in nearest_neighbours(df, F.col("vec_id") % 100 == 0).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    scores = x[::100].astype(float) @ x.T.astype(float)
+    scores[np.arange(200), np.arange(200) * 100] = -np.inf
+    want = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(got[i * 100] & set(best)) / 20 for i, best in enumerate(want.tolist())]) > 0.99
+
+
 # -- toxicity ---------------------------------------------------------------------------------
 
 def test_network_gradients():
