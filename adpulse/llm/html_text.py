@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.storage import prepare_workers
 
-#: Comments, elements without text to read, and tags.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|title|textarea|select|button|iframe|object)\b[^>]*>"
-    r".*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S | re.I)
+#: Comments and tags.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
+#: Elements without text to read, and their end tags.  A head needs no end tag, and what it holds is here or has no text.
+SILENT = {name: re.compile(rf"</{name}\s*>", re.I) for name in
+          "script style noscript template svg title textarea select button iframe object".split()}
+#: A slash that belongs to the last attribute's value.
+SLASH_IN_VALUE = re.compile(r"=\s*[^\s\"']+/$")
 #: Tags that don't end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -76,31 +79,37 @@ def blocks(html: str) -> list[Block]:
         parts.append(text)
         linked += len(text.strip()) if in_link else 0
 
-    for tag in MARKUP.finditer(html):
+    while tag := MARKUP.search(html, at):
         if tag.start() > at:
             add(html[at:tag.start()])
-        at, name = tag.end(), (tag[3] or "").lower()
+        at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
+        closed = tag[3].endswith("/")
+        if name in SILENT and not tag[1]:
+            if not closed:
+                end = SILENT[name].search(html, at)
+                at = end.end() if end else len(html)
+            continue
         if name == "a":
-            in_link = not tag[2]
+            in_link = not tag[1]
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
             continue
         close()
         in_link = False
-        if name in VOID:
+        if name in VOID or closed and not SLASH_IN_VALUE.search(tag[3]):
             continue
-        if tag[2]:
+        if tag[1]:
             flat_side = False
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 _, side, main = stack[depth]
                 del stack[depth:]
             continue
-        hints = " ".join(HINTS.findall(tag[4])) if tag[4] else ""
-        marked = name in SIDE or bool(hints and SIDE_WORDS.search(hints)) or bool(tag[4] and HIDDEN.search(tag[4]))
+        hints = " ".join(HINTS.findall(tag[3])) if tag[3] else ""
+        marked = name in SIDE or bool(hints and SIDE_WORDS.search(hints)) or bool(tag[3] and HIDDEN.search(tag[3]))
         if name in FLAT:
             flat_side = marked
             continue

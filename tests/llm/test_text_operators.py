@@ -131,6 +131,20 @@ def test_pages(spark, data_dir):
         assert main_text(r["html"]) == "\n".join(filter(None, parts))
 
 
+STORY = "<p>It was the first day of the year, and the sea was as calm as it had been for weeks.</p>" * 3
+
+
+# Made-up pages; each has the story as its only main text.
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><meta charset=utf-8><body>{}",
+    "<head><title>T</title>{}",
+    "<svg/>{}<svg><text>x</text></svg>", '<iframe src="/a" />{}', "<object data=a/>{}", '<div><aside class="x"/>{}</div>',
+    "<form action=/search/>Name</form>{}<nav/>",
+])
+def test_unclosed_and_empty_elements(page):
+    assert main_text(page.format(STORY)) == "\n".join(re.findall("<p>(.*?)</p>", STORY))
+
+
 # -- neighbours -----------------------------------------------------------------------------
 
 def test_neighbours_of_odd_vectors(spark):
