@@ -33,13 +33,18 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Paragraph-like elements end with the next block; only others can hold blocks.
 FLAT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot option".split())
-SIDE = frozenset("nav footer aside form menu dialog".split())
+SIDE = frozenset("nav footer aside menu dialog".split())
 MAIN = frozenset("article main".split())
+PAGE = frozenset("html head body".split())
 #: Words in class, id or role that mark what isn't the page's main text.
 SIDE_WORDS = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|widget|site-header|page-header)(?![a-z])", re.I)
+#: Readers' replies can be longer than the text that they follow.
+REPLIES = re.compile(r"(?<![a-z])(?:comments?|disqus|repl(?:y|ies))(?![a-z])", re.I)
+#: So can requests for consent, wherever they stand.
+CONSENT = re.compile(r"(?<![a-z])(?:consent|cookies?|gdpr)(?![a-z])", re.I)
 HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s=>/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 STOP_WORDS = frozenset(
@@ -51,26 +56,46 @@ STOP_WORDS = frozenset(
 LONG, MANY_LINKS, PROSE = 70, 0.5, 0.25
 
 
+@dataclass
+class Area:
+    """An element that can decide what the text in it is."""
+
+    up: int
+    name: str
+    side: bool = False
+    main: bool = False
+    #: Class words or a form: side matter, unless the element wraps the page's text.
+    doubtful: bool = False
+    replies: bool = False
+    consent: bool = False
+    holds_main: bool = False
+    #: Blocks before it, and characters in it outside links and side matter.
+    start: int = 0
+    prose: int = 0
+
+
 @dataclass
 class Block:
     text: str
     link_share: float
-    side: bool
-    main: bool
+    area: int
+    side: bool = False
+    main: bool = False
 
 
 def blocks(html: str) -> list[Block]:
     """The blocks with text, in page order."""
     found, parts, linked = [], [], 0
-    stack: list[tuple[str, bool, bool]] = []
+    areas = [Area(-1, "")]
+    stack: list[tuple[str, int]] = []
     in_link, at = False, 0
-    side = main = flat_side = False
+    area = flat = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked / len(text), side or flat_side, main))
+            found.append(Block(text, linked / len(text), flat or area))
         parts.clear()
         linked = 0
 
@@ -101,28 +126,55 @@ def blocks(html: str) -> list[Block]:
         in_link = False
         if name in VOID or closed and not SLASH_IN_VALUE.search(tag[3]):
             continue
+        flat = 0
         if tag[1]:
-            flat_side = False
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
-                _, side, main = stack[depth]
+                area = stack[depth][1]
                 del stack[depth:]
             continue
-        hints = " ".join(HINTS.findall(tag[3])) if tag[3] else ""
-        marked = name in SIDE or bool(hints and SIDE_WORDS.search(hints)) or bool(tag[3] and HIDDEN.search(tag[3]))
+        hints = " ".join(HINTS.findall(tag[3])) if tag[3] and name not in PAGE | MAIN else ""
+        side = name in SIDE or bool(tag[3] and HIDDEN.search(tag[3]))
+        doubtful = name == "form" or bool(hints and SIDE_WORDS.search(hints))
+        inner = area
+        if side or doubtful or name in MAIN or name == "header":
+            inner = len(areas)
+            areas.append(Area(area, name, side, doubtful=doubtful, replies=bool(hints and REPLIES.search(hints)),
+                              consent=bool(hints and CONSENT.search(hints)), start=len(found)))
         if name in FLAT:
-            flat_side = marked
-            continue
-        flat_side = False
-        stack.append((name, side, main))
-        side = side or marked or name == "header" and not main
-        main = main or name in MAIN and not side
+            flat = inner if inner != area else 0
+        else:
+            stack.append((name, area))
+            area = inner
     if at < len(html):
         add(html[at:])
     close()
+    _judge(areas, found)
     return found
 
 
+def _judge(areas: list[Area], found: list[Block]) -> None:
+    """Tell side matter and articles, now that it's known where most of the page's prose is."""
+    for b in found:
+        areas[b.area].prose += round(len(b.text) * (1 - b.link_share))
+    for a in reversed(areas[1:]):
+        areas[a.up].prose += 0 if a.side else a.prose
+        areas[a.up].holds_main |= a.holds_main or a.name in MAIN and a.prose >= LONG
+    told, seen = False, 0
+    for a in areas[1:]:
+        up = areas[a.up]
+        if a.doubtful and a.replies:
+            for b in found[seen:a.start]:
+                told = told or not areas[b.area].side and len(b.text) >= LONG and b.link_share <= MANY_LINKS
+            seen = max(seen, a.start)
+        wraps = 2 * a.prose > areas[0].prose and not (
+            a.replies and told or a.consent and areas[0].holds_main and not a.holds_main)
+        a.side = up.side or a.side or a.doubtful and not wraps or a.name == "header" and not up.main
+        a.main = up.main or a.name in MAIN and not a.side
+    for b in found:
+        b.side, b.main = areas[b.area].side, areas[b.area].main
+
+
 def main_text(html: str) -> str:
     """The page's article, its blocks joined by line breaks."""
     page = blocks(html)

@@ -145,6 +145,19 @@ def test_unclosed_and_empty_elements(page):
     assert main_text(page.format(STORY)) == "\n".join(re.findall("<p>(.*?)</p>", STORY))
 
 
+# Made-up pages whose wrappers have names or tags of side matter.
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar">{}<div class=sidebar>Side</div>', '<article class="post category-social">{}</article>',
+    '<div class="content-with-sidebar"><div>{}</div><div class="sidebar">Side</div></div>',
+    "<body><form method=post><div class=menu>Menu</div><div>{}</div></form>", '<main id="social">{}<form>Name</form></main>',
+    '<div class="post comments-open">{}<div id="comments"><p>A comment</div></div>',
+    '<article>{}</article><div id="comments">' + "<p>I was there and it is not at all as the writer of this says it was.</p>" * 9 + "</div>",
+    '<div id="cookie-consent">' + "<p>We and our partners use cookies for all that is in the list of the uses.</p>" * 9 + "</div><article>{}</article>",
+])
+def test_wrappers_named_like_side_matter(page):
+    assert main_text(page.format(STORY)) == "\n".join(re.findall("<p>(.*?)</p>", STORY))
+
+
 # -- neighbours -----------------------------------------------------------------------------
 
 def test_neighbours_of_odd_vectors(spark):
