@@ -1,8 +1,8 @@
-"""The main text of web pages, by two passes over their blocks.
+"""The main text of web pages, from their article or by two passes over their blocks.
 
-A block is the text between two block-level tags.  The first pass decides the
-clear cases from the block's surroundings, link density, length and share of
-stop words.  The second pass gives each undecided short block the label of the
+A block is the text between two block-level tags.  Without an article that has
+most of the page's prose, the first pass decides the clear cases from the
+block's link density, length and share of stop words.  The second pass gives each undecided short block the label of the
 nearest decided block.
 """
 
@@ -43,8 +43,9 @@ SIDE_WORDS = re.compile(
     r"sidebar|social|sponsor\w*|subscribe|widget|site-header|page-header)(?![a-z])", re.I)
 #: Readers' replies can be longer than the text that they follow.
 REPLIES = re.compile(r"(?<![a-z])(?:comments?|disqus|repl(?:y|ies))(?![a-z])", re.I)
-#: So can requests for consent, wherever they stand.
-CONSENT = re.compile(r"(?<![a-z])(?:consent|cookies?|gdpr)(?![a-z])", re.I)
+#: Ads and requests can be longer than the article beside them, wherever they stand.
+NOTICES = re.compile(r"(?<![a-z])(?:ads?|advert\w*|banner|consent|cookies?|gdpr|modal|newsletter|notices?|popup|promo\w*|"
+                     r"sponsor\w*|subscribe)(?![a-z])", re.I)
 HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s=>/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 STOP_WORDS = frozenset(
@@ -67,7 +68,7 @@ class Area:
     #: Class words or a form: side matter, unless the element wraps the page's text.
     doubtful: bool = False
     replies: bool = False
-    consent: bool = False
+    notice: bool = False
     holds_main: bool = False
     #: Blocks before it, and characters in it outside links and side matter.
     start: int = 0
@@ -140,7 +141,7 @@ def blocks(html: str) -> list[Block]:
         if side or doubtful or name in MAIN or name == "header":
             inner = len(areas)
             areas.append(Area(area, name, side, doubtful=doubtful, replies=bool(hints and REPLIES.search(hints)),
-                              consent=bool(hints and CONSENT.search(hints)), start=len(found)))
+                              notice=bool(hints and NOTICES.search(hints)), start=len(found)))
         if name in FLAT:
             flat = inner if inner != area else 0
         else:
@@ -159,7 +160,7 @@ def _judge(areas: list[Area], found: list[Block]) -> None:
         areas[b.area].prose += round(len(b.text) * (1 - b.link_share))
     for a in reversed(areas[1:]):
         areas[a.up].prose += 0 if a.side else a.prose
-        areas[a.up].holds_main |= a.holds_main or a.name in MAIN and a.prose >= LONG
+        areas[a.up].holds_main |= a.holds_main or a.name in MAIN
     told, seen = False, 0
     for a in areas[1:]:
         up = areas[a.up]
@@ -168,36 +169,49 @@ def _judge(areas: list[Area], found: list[Block]) -> None:
                 told = told or not areas[b.area].side and len(b.text) >= LONG and b.link_share <= MANY_LINKS
             seen = max(seen, a.start)
         wraps = 2 * a.prose > areas[0].prose and not (
-            a.replies and told or a.consent and areas[0].holds_main and not a.holds_main)
+            a.replies and told or a.notice and areas[0].holds_main and not a.holds_main)
         a.side = up.side or a.side or a.doubtful and not wraps or a.name == "header" and not up.main
         a.main = up.main or a.name in MAIN and not a.side
     for b in found:
         b.side, b.main = areas[b.area].side, areas[b.area].main
 
 
+def _prose(page: list[Block]) -> float:
+    return sum(len(b.text) * (1 - b.link_share) for b in page)
+
+
 def main_text(html: str) -> str:
-    """The page's article, its blocks joined by line breaks."""
-    page = blocks(html)
-    has_main = any(b.main and not b.side for b in page)
+    """The page's main text, its blocks joined by line breaks.
+
+    If most of the prose is in article or main elements, that is all they hold
+    but for side matter.  Otherwise every block is judged.
+    """
+    page = [b for b in blocks(html) if not b.side]
+    article = [b for b in page if b.main]
+    if article and 2 * _prose(article) >= _prose(page):
+        return "\n".join(b.text for b in article)
+    return "\n".join(b.text for b, label in zip(page, _labels(page)) if label)
+
+
+def _labels(page: list[Block]) -> list[bool]:
     labels: list[bool | None] = []
     for b in page:
         words = b.text.lower().split()
         prose = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if b.side or b.link_share > MANY_LINKS or has_main and not b.main:
+        if b.link_share > MANY_LINKS:
             labels.append(False)
-        elif len(b.text) >= LONG and (has_main or prose >= PROSE):
+        elif len(b.text) >= LONG and prose >= PROSE:
             labels.append(True)
         else:
             labels.append(None)
-    # Marked surroundings say nothing of their neighbours, so only blocks of the same area vote.
-    decided = [i for i, label in enumerate(labels) if label is not None and not page[i].side and page[i].main == has_main]
+    decided = [i for i, label in enumerate(labels) if label is not None]
     for i, label in enumerate(labels):
         if label is None:
             k = bisect_left(decided, i)
             near = decided[max(0, k - 1):k + 1]
             least = min((abs(j - i) for j in near), default=0)
-            labels[i] = not near or any(labels[j] for j in near if abs(j - i) == least) or has_main
-    return "\n".join(b.text for b, label in zip(page, labels) if label)
+            labels[i] = not near or any(labels[j] for j in near if abs(j - i) == least)
+    return labels
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

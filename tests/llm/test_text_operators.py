@@ -158,6 +158,17 @@ def test_wrappers_named_like_side_matter(page):
     assert main_text(page.format(STORY)) == "\n".join(re.findall("<p>(.*?)</p>", STORY))
 
 
+def test_articles_keep_their_links_and_dont_replace_the_story():
+    # Made-up pages: sources at the end of an article, and a story beside teasers.
+    links = "<p><a href=/a>A report of the ministry on the state of the coast and of the harbours</a></p><ul><li><a href=/b>Source</a></ul>"
+    story = re.findall("<p>(.*?)</p>", STORY)
+    assert main_text(f"<p>Top</p><article>{STORY}{links}</article>").split("\n") == [
+        *story, "A report of the ministry on the state of the coast and of the harbours", "Source"]
+    assert main_text("<div class=ad>Buy the best of all boats now</div><article><p>A short note</article>") == "A short note"
+    teasers = '<article class="card"><a href=/c>More</a><p>Rain in the hills</p></article>' * 3
+    assert main_text(f"<div>{STORY}</div>{teasers}").split("\n")[:3] == story
+
+
 # -- neighbours -----------------------------------------------------------------------------
 
 def test_neighbours_of_odd_vectors(spark):
