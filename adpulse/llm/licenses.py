@@ -8,6 +8,7 @@ match, then tells how much of the notice is there and where.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 
@@ -20,17 +21,21 @@ from pyspark.sql import functions as F
 from adpulse.llm.storage import prepare_workers
 from adpulse.llm.wordhash import BASE, LETTERS, mix, text_slices, word_bounds, word_hashes
 
-#: Notices by name.
+#: Notices by name.  What is in double braces tells licenses apart and must be there word for word.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "Apache-2.0": "Licensed under the {{Apache License}}, Version {{2.0}}",
     "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation",
-    "MIT": "Released under the MIT License",
+    "CC-BY-4.0": "Licensed under {{CC BY 4.0}}",
+    "CC-BY-NC-4.0": "Licensed under {{CC BY-NC 4.0}}",
+    "CC-BY-SA-4.0": "Licensed under {{CC BY-SA 4.0}}",
+    "BSD license": "Released under the {{BSD License}}",
+    "GPL-2.0": "This work is licensed under the {{GNU General Public License}}, {{version 2}}",
+    "GPL-3.0": "This work is licensed under the {{GNU General Public License}}, {{version 3}}",
+    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU "
+                  "General Public License}} as published by the Free Software Foundation",
+    "MIT": "Released under the {{MIT License}}",
     "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files, to deal in the Software without restriction",
 }
@@ -78,13 +83,28 @@ def align(notice: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int,
     return count, start, -end
 
 
+def hashed(text: str) -> np.ndarray:
+    _, data, offsets = next(text_slices(pa.array([text])))
+    starts, ends, _ = word_bounds(data, offsets, LETTERS)
+    return word_hashes(data, starts, ends)
+
+
+def exact_parts(text: str) -> list[np.ndarray]:
+    """The words of each part in double braces."""
+    return [hashed(part) for part in re.findall(r"\{\{(.*?)\}\}", text, re.S)]
+
+
+def holds(words: np.ndarray, part: np.ndarray) -> bool:
+    """Are the words of ``part`` there, one after another?"""
+    return len(words) >= len(part) and bool((sliding_window_view(words, len(part)) == part).all(axis=1).any())
+
+
 def _scan(notices: Mapping[str, str], least: float) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, index = {}, defaultdict(list)
+        exact = {name: exact_parts(text) for name, text in notices.items()}
         for name, text in notices.items():
-            _, data, offsets = next(text_slices(pa.array([text])))
-            starts, ends, _ = word_bounds(data, offsets, LETTERS)
-            known[name] = words = word_hashes(data, starts, ends)
+            known[name] = words = hashed(text)
             for at in winnowed(words).tolist():
                 index[int(run_hashes(words)[at])].append((name, at))
         prints = np.array(sorted(index), np.uint64)
@@ -108,7 +128,8 @@ def _scan(notices: Mapping[str, str], least: float) -> Callable:
                         begin = max(lo, shift - BAND)
                         part = words[begin:min(hi, shift + len(notice) + BAND)]
                         count, start, end = align(notice, part, shift - begin)
-                        if count < least * len(notice) or begin + start < done:
+                        if count < least * len(notice) or begin + start < done or not all(
+                                holds(part[start:end], words_of) for words_of in exact[name]):
                             continue
                         done = begin + end
                         here = offsets[row]
@@ -129,7 +150,8 @@ def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least
 
     Returns one row per find: the document's id, ``notice``, ``coverage`` (share
     of its words found) and the characters from ``start`` up to ``end``.  Case
-    and punctuation don't matter.  A notice that repeats in a text is found each
+    and punctuation don't matter.  Parts of a notice in double braces, such as a
+    name or a version, must be there word for word.  A notice that repeats in a text is found each
     time.  Null and empty texts have no rows.  Ids are passed through, null and
     repeated ones too; other columns are ignored.
     """

@@ -113,6 +113,17 @@ def test_license_notices(spark, data_dir):
     assert found == want
 
 
+def test_similar_notices_keep_their_names(spark):
+    gpl = "This work is licensed under the GNU {}General Public License, version {}."
+    texts = {"Released under the BSD License": "BSD license", "Licensed under the MIT License": "MIT", "Licensed under CC BY 4.0": "CC-BY-4.0",
+             "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+             "Licensed under the Apache License, Version 1.1": None, gpl.format("", 2): "GPL-2.0", gpl.format("", 3): "GPL-3.0",
+             "Released under the Foo License": None}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r["doc_id"], r["notice"]) for r in licenses.license_notices(df).collect())
+    assert got == [(i, name) for i, name in enumerate(texts.values()) if name]
+
+
 # -- pages -----------------------------------------------------------------------------
 
 def test_pages(spark, data_dir):
