@@ -4,13 +4,18 @@ Runs of words of every known notice are hashed, and winnowing keeps the lowest
 hash of each few neighbours.  An index from these fingerprints to notices picks
 candidates in a document; aligning the words of both, within a band around the
 match, then tells how much of the notice is there and where.
+
+Full license texts are too long to align.  Their longer runs of words are rare
+elsewhere, so those that a document shares, at about the same distance, tell.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +26,15 @@ from pyspark.sql import functions as F
 from adpulse.llm.storage import prepare_workers
 from adpulse.llm.wordhash import BASE, LETTERS, mix, text_slices, word_bounds, word_hashes
 
-#: Notices by name.  What is in double braces tells licenses apart and must be there word for word.
-NOTICES = {
-    "Apache-2.0": "Licensed under the {{Apache License}}, Version {{2.0}}",
-    "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met",
-    "CC-BY-4.0": "Licensed under {{CC BY 4.0}}",
-    "CC-BY-NC-4.0": "Licensed under {{CC BY-NC 4.0}}",
-    "CC-BY-SA-4.0": "Licensed under {{CC BY-SA 4.0}}",
-    "BSD license": "Released under the {{BSD License}}",
-    "GPL-2.0": "This work is licensed under the {{GNU General Public License}}, {{version 2}}",
-    "GPL-3.0": "This work is licensed under the {{GNU General Public License}}, {{version 3}}",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU "
-                  "General Public License}} as published by the Free Software Foundation",
-    "MIT": "Released under the {{MIT License}}",
-    "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files, to deal in the Software without restriction",
-}
+#: Notices and full license texts by name.  What is in double braces tells licenses apart and must be there word for word.
+TEMPLATES = json.loads(files("adpulse.llm").joinpath("licenses.json").read_text("utf-8"))
+NOTICES, TEXTS = TEMPLATES["notices"], TEMPLATES["texts"]
 #: Words in a hashed run, and neighbouring runs of which one is kept: RUN + NEAR - 1 equal words always share a fingerprint.
 RUN, NEAR = 2, 2
 #: Words that may be added or missing before a match is lost.
 BAND = 6
+#: Words in a run of a full text, and words that may be added or missing at one place in it.
+TEXT_RUN, DRIFT = 5, 100
 
 
 def winnowed(words: np.ndarray) -> np.ndarray:
@@ -55,9 +47,9 @@ def winnowed(words: np.ndarray) -> np.ndarray:
     return np.unique(sliding_window_view(runs, NEAR).argmin(axis=1) + np.arange(len(runs) - NEAR + 1))
 
 
-def run_hashes(words: np.ndarray) -> np.ndarray:
-    runs = np.zeros(len(words) - RUN + 1, np.uint64)
-    for i in range(RUN):
+def run_hashes(words: np.ndarray, run: int = RUN) -> np.ndarray:
+    runs = np.zeros(max(0, len(words) - run + 1), np.uint64)
+    for i in range(run):
         runs = runs * np.uint64(BASE) + words[i:i + len(runs)]
     return mix(runs)
 
@@ -99,15 +91,79 @@ def holds(words: np.ndarray, part: np.ndarray) -> bool:
     return len(words) >= len(part) and bool((sliding_window_view(words, len(part)) == part).all(axis=1).any())
 
 
-def _scan(notices: Mapping[str, str], least: float) -> Callable:
+def covered(text: np.ndarray, words: np.ndarray, places: np.ndarray, shifts: np.ndarray) -> tuple[int, int, int]:
+    """Words of ``text`` that are there, and the span they take, from the shifts at some of its places."""
+    order = np.argsort(places, kind="stable")
+    places, shifts = places[order], shifts[order]
+    at, there, start, end = np.arange(len(text)), np.zeros(len(text), bool), len(words), 0
+    after = np.searchsorted(places, at)
+    for near in (np.maximum(after - 1, 0), np.minimum(after, len(places) - 1)):
+        spot = at + shifts[near]
+        same = (spot >= 0) & (spot < len(words)) & (words[np.clip(spot, 0, len(words) - 1)] == text)
+        same &= np.append(same[1:], False) | np.append(False, same[:-1])  # single words can agree by chance
+        there |= same
+        if same.any():
+            start, end = min(start, int(spot[same].min())), max(end, int(spot[same].max()) + 1)
+    return int(there.sum()), start, end
+
+
+class FullTexts:
+    """Finds whole license texts; of those that overlap, the one with the most words there."""
+
+    def __init__(self, texts: Mapping[str, str], least: float) -> None:
+        self.least, self.index = least, defaultdict(list)
+        self.known = {name: (hashed(text), exact_parts(text)) for name, text in texts.items()}
+        for name, text in texts.items():
+            runs, places, times = np.unique(run_hashes(hashed(text), TEXT_RUN), return_index=True, return_counts=True)
+            for run, place in zip(runs[times == 1].tolist(), places[times == 1].tolist()):
+                self.index[run].append((name, place))
+        self.prints = np.array(sorted(self.index), np.uint64)
+
+    def find(self, words: np.ndarray, first: np.ndarray) -> dict[int, list[tuple[str, float, int, int]]]:
+        """By row: name, coverage, first word and the word after the last."""
+        runs = run_hashes(words, TEXT_RUN)
+        if not len(runs) or not len(self.prints):
+            return {}
+        hits = np.flatnonzero(self.prints[np.searchsorted(self.prints, runs) % len(self.prints)] == runs)
+        rows = np.searchsorted(first, hits, side="right") - 1
+        shared = defaultdict(list)
+        for at, row in zip(hits.tolist(), rows.tolist()):
+            if at + TEXT_RUN <= first[row + 1]:
+                for name, place in self.index[int(runs[at])]:
+                    shared[row, name].append((at - place, place))
+        found = defaultdict(list)
+        for (row, name), places in shared.items():
+            text, exact = self.known[name]
+            size = len(text)
+            if len(places) < self.least * size / (2 * TEXT_RUN):
+                continue
+            shift, place = np.array(sorted(places)).T
+            for part in np.split(np.arange(len(shift)), np.flatnonzero(np.diff(shift) > min(DRIFT, size // 2)) + 1):
+                count, start, end = covered(text, words[first[row]:first[row + 1]], place[part], shift[part] - first[row])
+                start, end = start + int(first[row]), end + int(first[row])
+                if count >= self.least * size and all(holds(words[start:end], words_of) for words_of in exact):
+                    found[row].append((count, count / size, name, start, end))
+        kept = defaultdict(list)
+        for row, finds in found.items():
+            for _, coverage, name, start, end in sorted(finds, reverse=True):
+                if all(end <= a or start >= b for *_, a, b in kept[row]):
+                    kept[row].append((name, coverage, start, end))
+        return kept
+
+
+def _scan(notices: Mapping[str, str], texts: Mapping[str, str], least: float) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, index = {}, defaultdict(list)
         exact = {name: exact_parts(text) for name, text in notices.items()}
         for name, text in notices.items():
             known[name] = words = hashed(text)
-            for at in winnowed(words).tolist():
+            # a part that must be there is enough to find the notice by
+            part = next((x for x in exact[name] if len(x) >= RUN), None)
+            places = winnowed(words) if part is None else np.flatnonzero(
+                (sliding_window_view(words, len(part)) == part).all(axis=1))[:1]
+            for at in places.tolist():
                 index[int(run_hashes(words)[at])].append((name, at))
-        prints = np.array(sorted(index), np.uint64)
+        prints, full_texts = np.array(sorted(index), np.uint64), FullTexts(texts, least)
         for batch in batches:
             out = {"row": [], "notice": [], "coverage": [], "start": [], "end": []}
             for first_row, data, offsets in text_slices(batch.column("text")):
@@ -122,6 +178,8 @@ def _scan(notices: Mapping[str, str], least: float) -> Callable:
                 for at, row in zip(hits.tolist(), rows_of.tolist()):
                     for name, place in index[int(runs[at])]:
                         found[row, name].add(at - place)
+                full = full_texts.find(words, first)
+                finds = [(row, *find) for row, those in full.items() for find in those]
                 for (row, name), shifts in sorted(found.items()):
                     lo, hi, notice, done = first[row], first[row + 1], known[name], -1
                     for shift in sorted(shifts):
@@ -132,11 +190,13 @@ def _scan(notices: Mapping[str, str], least: float) -> Callable:
                                 holds(part[start:end], words_of) for words_of in exact[name]):
                             continue
                         done = begin + end
-                        here = offsets[row]
-                        char = lambda byte: len(bytes(data[here:byte]).decode())
-                        for k, v in zip(out, (first_row + row, name, count / len(notice),
-                                              char(starts[begin + start]), char(ends[done - 1]))):
-                            out[k].append(v)
+                        if not any(a <= begin + start and done <= b for *_, a, b in full.get(row, ())):
+                            finds.append((row, name, count / len(notice), begin + start, done))
+                for row, name, coverage, start, end in sorted(finds):
+                    here = offsets[row]
+                    char = lambda byte: len(bytes(data[here:byte]).decode())
+                    for k, v in zip(out, (first_row + row, name, coverage, char(starts[start]), char(ends[end - 1]))):
+                        out[k].append(v)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(out["row"], pa.int64())), pa.array(out["notice"], pa.string()),
                  pa.array(out["coverage"], pa.float64()), pa.array(out["start"], pa.int64()), pa.array(out["end"], pa.int64())],
@@ -144,19 +204,20 @@ def _scan(notices: Mapping[str, str], least: float) -> Callable:
     return rows
 
 
-def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.8,
+def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, texts: Mapping[str, str] = TEXTS, least: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Find notices of which at least the share ``least`` of the words is present, in order.
+    """Find notices and full license texts of which at least the share ``least`` of the words is present, in order.
 
     Returns one row per find: the document's id, ``notice``, ``coverage`` (share
     of its words found) and the characters from ``start`` up to ``end``.  Case
     and punctuation don't matter.  Parts of a notice in double braces, such as a
     name or a version, must be there word for word.  A notice that repeats in a text is found each
-    time.  Null and empty texts have no rows.  Ids are passed through, null and
+    time, but not inside a full text.  Both come from ``licenses.json``; pass
+    mappings with more entries to find others.  Null and empty texts have no rows.  Ids are passed through, null and
     repeated ones too; other columns are ignored.
     """
     prepare_workers(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(_scan(dict(notices), least), f"id {kind}, notice string, coverage double, start long, end long")
+            .mapInArrow(_scan(dict(notices), dict(texts), least), f"id {kind}, notice string, coverage double, start long, end long")
             .withColumnRenamed("id", id_col))

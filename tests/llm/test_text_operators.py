@@ -124,6 +124,16 @@ def test_similar_notices_keep_their_names(spark):
     assert got == [(i, name) for i, name in enumerate(texts.values()) if name]
 
 
+def test_full_license_texts(spark):
+    plain = {name: re.sub(r"[{}]", "", text) for name, text in licenses.TEXTS.items()}
+    rows = [(i, f"Copyright me. {text} The end") for i, text in enumerate(plain.values())]
+    rows.append((99, "Released under the ISC License. " + " x ".join([plain["MIT full text"]] * 2)))
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["notice"]) for r in found) == [
+        (i, name) for i, name in enumerate(plain)] + [(99, "ISC")] + [(99, "MIT full text")] * 2
+    assert all(r["coverage"] == 1 and r["start"] <= 15 and r["end"] >= len(rows[r["doc_id"]][1]) - 12 for r in found if r["doc_id"] < 99)
+
+
 # -- pages -----------------------------------------------------------------------------
 
 def test_pages(spark, data_dir):
