@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.llm.jobs import tokenizer_path, toxicity_network
+from adpulse.llm.jobs import TOXIC_FROM, tokenizer_path, toxicity_network
 from adpulse.llm.mixing import mixed_documents
 from adpulse.llm.near_duplicates import without_near_duplicates
 from adpulse.llm.packing import pack
@@ -17,14 +17,11 @@ from adpulse.llm.storage import stored
 from adpulse.llm.toxicity import toxicity_scores
 from adpulse.sources.tables import read_table
 
-#: Documents go if they score this or more.
-REJECT_FROM = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the toxicity network rejects."""
+    """Drop documents that count as toxic in reports."""
     net = toxicity_network(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return toxicity_scores(docs, net).where(f"toxicity < {REJECT_FROM}").select(*docs.columns)
+    return toxicity_scores(docs, net).where(f"toxicity < {TOXIC_FROM}").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
