@@ -35,11 +35,14 @@ REJECT_REASONS = ("malformed", "other_product", "bad_time")
 
 _CORRUPT = "_corrupt_record"
 #: A line is parsed as a member with another one after it, so that text after
-#: its object makes the whole invalid.  All fields are read as text.
+#: its object makes the whole invalid, unless that text adds members.  All
+#: fields are read as text.
 AD_JSON_SCHEMA = T.StructType([
     T.StructField("line", T.StructType([T.StructField(f, T.StringType()) for f in AD_FIELDS])),
     T.StructField("end", T.BooleanType()), T.StructField(_CORRUPT, T.StringType())])
 JSON_SPACE = " \t\r\n"
+#: What a line holds if a member follows an object in it, or follows the line's own object.
+_MEMBER_AFTER_OBJECT = r'\}[ \t\r\n]*,[ \t\r\n]*"'
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
@@ -60,7 +63,9 @@ def parse_columns(records: DataFrame) -> DataFrame:
     trimmed = F.trim(line, F.lit(JSON_SPACE))
     df = records.withColumn("_j", j)
     is_object = (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("_j.end").isNotNull()
-                 & trimmed.startswith("{") & trimmed.endswith("}"))
+                 & trimmed.startswith("{") & trimmed.endswith("}")
+                 & (~line.rlike(_MEMBER_AFTER_OBJECT) | F.coalesce(
+                     F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, F.lit(False))))
     time_text = F.col("_j.line.time")
     df = df.select(
         "*",

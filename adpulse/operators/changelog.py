@@ -184,13 +184,6 @@ def live_keys(log: DataFrame, as_of: str) -> DataFrame:
 
 # --- counters ---------------------------------------------------------------
 
-def _anchored_sum(rows: DataFrame, group: list[str], anchors: DataFrame, amount: str) -> DataFrame:
-    j = rows.join(anchors, group, "left")
-    j = j.where(F.col("seq") > F.coalesce(F.col("anchor"), F.lit(NO_SEQ)))
-    return j.groupBy(*group).agg(F.sum(F.coalesce(F.col(amount), F.lit(0))).alias("_added"),
-                                 F.count(F.lit(1)).alias("_n_added"))
-
-
 def counter_totals(log: DataFrame) -> DataFrame:
     """Current value of every counter key from increments and resets.
 
@@ -305,16 +298,31 @@ def segment_except(members: DataFrame, left: str, right: str) -> DataFrame:
 
 # --- scored sets ------------------------------------------------------------------
 
+#: Scores that this type holds exactly are added as decimals; sums of ten billion of them still fit.
+EXACT_SCORE = "decimal(28,18)"
+
+
+def _exact(score: str) -> Column:
+    """The score as a decimal if that changes nothing, or null."""
+    as_decimal = F.col(score).try_cast(EXACT_SCORE)
+    return F.when(as_decimal.cast("double") == F.col(score), as_decimal)
+
+
+def _inexact(score: str) -> Column:
+    return F.when(_exact(score).isNull(), F.col(score))
+
+
 def member_scores(log: DataFrame) -> DataFrame:
     """Current score of every present member of each scored key, with size.
 
     Anchor per (key, member) = the latest of the key's last delete, the
     member's last remove and its last set; score = the set's score (0 when
-    the anchor is a delete or remove) plus adds after the anchor.  Scores are
-    summed as decimals of 18 places, so the order of addition doesn't matter.
+    the anchor is a delete or remove) plus adds after the anchor.  A set score
+    stays as it is.  Scores are added as decimals of 18 places where these hold
+    them exactly, so the order of addition doesn't matter; very large or very
+    fine ones are added as doubles.
     """
-    log = relevant(log, ["score_set", "score_add", "score_remove"],
-                   ["member", F.col("score").cast("decimal(38,18)").alias("score")])
+    log = relevant(log, ["score_set", "score_add", "score_remove"], ["member", "score"])
     rows = _ops(log, "score_set", "score_add", "score_remove").where(F.col("member").isNotNull())
     cuts = key_cutoffs(_ops(log, "delete").join(rows.select("key").distinct(), "key", "left_semi"))
     is_set = F.col("op") == "score_set"
@@ -325,13 +333,16 @@ def member_scores(log: DataFrame) -> DataFrame:
     summ = materialize(summ.join(cuts, "key", "left").select(
         "key", "member", F.greatest("cut", "rm", "s_seq").alias("anchor"),
         (F.col("s_seq") == F.greatest("cut", "rm", "s_seq")).alias("from_set"), "s_score"))
-    added = _anchored_sum(_ops(rows, "score_add"), ["key", "member"],
-                          summ.select("key", "member", "anchor"), "score")
+    added = (_ops(rows, "score_add").join(summ.select("key", "member", "anchor"), ["key", "member"], "left")
+             .where(F.col("seq") > F.coalesce(F.col("anchor"), F.lit(NO_SEQ)))
+             .groupBy("key", "member").agg(F.sum(_exact("score")).alias("_exact"), F.sum(_inexact("score")).alias("_inexact"),
+                                           F.count(F.lit(1)).alias("_n_added")))
     j = summ.join(added, ["key", "member"], "left")
     j = j.where(F.coalesce(F.col("from_set"), F.lit(False)) | (F.col("_n_added") > 0))
-    scored = materialize(j.select("key", "member", (F.when(F.col("from_set"), F.coalesce(F.col("s_score"), F.lit(0)))
-                                        .otherwise(F.lit(0))
-                                        + F.coalesce(F.col("_added"), F.lit(0))).cast("double").alias("score")))
+    j = j.withColumn("s_score", F.when(F.col("from_set"), F.col("s_score")))
+    total = lambda base, more: F.coalesce(base, F.lit(0)) + F.coalesce(F.col(more), F.lit(0))
+    scored = materialize(j.select("key", "member", (total(_exact("s_score"), "_exact").cast("double")
+                                                    + total(_inexact("s_score"), "_inexact")).alias("score")))
     sizes = scored.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     return scored.join(sizes, "key")
 

@@ -21,6 +21,10 @@ LINES = [
     ('#Fields: id ad_id user_id qid os app_version ime time', "malformed"),
     ('{"id":"zbb","ime":"A","time":1.5e12}', "malformed"),
     ('{"id":" zbb","ime":"A","time":1706270400000}', "other_product"),
+    ('{"id":"zbb","ime":"A","time":1706270400000},"x":{}', "malformed"),
+    ('{"id":"zbb","ime":"A","time":1706270400000}],"x":[{}', "malformed"),
+    ('{"id":"zbb","ext":{"a":{"b":1}, "c":2},"ime":"A","time":1706270400000}', None),
+    ('{"id":"zbb","ime":"}, \\"A","time":1706270400000}', None),
     (None, "malformed"),
 ]
 
@@ -41,7 +45,7 @@ def test_reasons_follow_first_failing_rule(spark):
 def test_clean_events_parse_fields_as_text(spark):
     recs = _records(spark, LINES)
     clean = {r["offset"]: r for r in adlog.clean_ad_events(recs).collect()}
-    assert sorted(clean) == [0, 1, 2]
+    assert sorted(clean) == [0, 1, 2, 17, 18]
     assert clean[2]["ime"] == "42" and clean[2]["time"] == 1706270400000
     assert clean[1]["time"] == 1706270400000
     assert clean[0]["event_ts"] == datetime(2024, 1, 26, 12, 0)
@@ -52,7 +56,7 @@ def test_parse_keeps_objects_only_and_dedups_copies(spark):
     doubled = recs.unionByName(recs)
     parsed = adlog.ad_log_parse(doubled)
     offsets = sorted(r["offset"] for r in parsed.collect())
-    assert offsets == [0, 1, 2, 3, 4, 5, 6, 7, 13, 14]
+    assert offsets == [0, 1, 2, 3, 4, 5, 6, 7, 13, 14, 17, 18]
     row7 = [r for r in parsed.collect() if r["offset"] == 7][0]
     assert row7["time"] is None
 

@@ -58,6 +58,15 @@ def test_fixture_cases(spark):
     assert rows(cl.rank_range(sc, -3, -1), "member") == [("q",), ("r",), ("s",)]
 
 
+def test_set_scores_stay_as_they_are(spark):
+    given = {"fine": 1.2345678901234567e-5, "tiny": 1e-19, "huge": 1e21, "sum": 0.1}
+    log = [change(i, "z", "score_set", member=m, score=s) for i, (m, s) in enumerate(given.items())]
+    log += [change(10 + i, "z", "score_add", member="sum", score=0.1) for i in range(9)]
+    log += [change(30, "z", "score_add", member="huge", score=1e21), change(31, "z", "score_add", member="new", score=1e-20)]
+    got = {r["member"]: r["score"] for r in cl.member_scores(frame(spark, log)).collect()}
+    assert got == given | {"sum": 1.0, "huge": 2e21, "new": 1e-20}
+
+
 def test_lifetimes(spark):
     log = [change(1, "k", "set", "v", ttl=5, at=0)]
     df = frame(spark, log)

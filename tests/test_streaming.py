@@ -34,6 +34,21 @@ def test_running_counts_survive_restart_and_ignore_reuploads(spark, scratch):
     assert rows(sw.running_totals(spark, out)) == [("a", 3), ("b", 2), ("c", 1)]
 
 
+def test_lines_of_old_files_are_read_whole(spark, scratch):
+    from adpulse.streaming.sources import line_stream
+    land, out = f"{scratch}/in", f"{scratch}/out"
+
+    def read():
+        line_stream(spark, land).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(
+            availableNow=True).start(out).awaitTermination()
+        return rows(spark.read.parquet(out), "value")
+
+    _drop(land, "new.txt", "x", datetime(2030, 1, 1, tzinfo=timezone.utc))
+    assert read() == [("x",)]
+    _drop(land, "old.txt", "a\rb c", datetime(1970, 1, 1, tzinfo=timezone.utc))
+    assert read() == [("a\rb c",), ("x",)]
+
+
 def test_sliding_windows_align_ends_to_slide(spark, scratch):
     land, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     for s in range(12):
