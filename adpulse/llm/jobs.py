@@ -14,13 +14,19 @@ from adpulse.llm.mixing import mix_sources
 from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.neighbours import nearest_neighbours
 from adpulse.llm.packing import pack
+from adpulse.llm.quality import quality_scores
 from adpulse.llm.sharding import assign_shards
 from adpulse.llm.storage import stored
 from adpulse.llm.toxicity import Network, toxicity_scores, train_on_cluster, training_sample
+from adpulse.llm.whitening import whitened
 from adpulse.sources.tables import read_table
 
 #: Labels of this part of the documents are kept for judging the network.
 HELD_OUT = "crc32(cast(doc_id AS STRING)) % 4 = 2"
+#: The same for judging quality scores.
+QUALITY_HELD_OUT = "crc32(cast(doc_id AS STRING)) % 5 = 0"
+#: Score from which a text counts as good in reports.
+GOOD_FROM = 0.3
 #: Score from which a text counts as toxic in reports.
 TOXIC_FROM = 0.3
 #: Tokenizer file in the folder that TOKENIZER_DIR names.
@@ -95,3 +101,16 @@ def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 main components of all embeddings, each with variance 1."""
+    return whitened(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality, from four fifths of the labels."""
+    labels = read_table(spark, folder, "labels").where(f"NOT ({QUALITY_HELD_OUT})")
+    return quality_scores(read_table(spark, folder, "documents"), labels).select(
+        "doc_id", F.expr(QUALITY_HELD_OUT).alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= GOOD_FROM).cast("int").alias("predicted"))
