@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.storage import prepare_workers
+from adpulse.llm.storage import prepare_workers, stored
 
 #: Gram passes; the first is shifted.
 PASSES = 3
@@ -74,6 +74,13 @@ def divided(rows: np.ndarray, r: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over each block in every dimension, which fit in 64 bits."""
+    for _, x in matrices(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(x.shape[1])), pa.array(np.full(x.shape[1], len(x))),
+                                          pa.array(x.sum(axis=0))], ["i", "n", "value"])
+
+
 def _gram(rows_of: Callable[[np.ndarray], np.ndarray]) -> Callable:
     """The upper triangle of the Gram matrix of a task's rows."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +105,9 @@ def gram(vectors: DataFrame, rows_of: Callable[[np.ndarray], np.ndarray], size:
 
 def fit(vectors: DataFrame, size: int) -> tuple[Spread, np.ndarray, np.ndarray]:
     """Centre, variances along the components (falling), and components (one per line)."""
-    found = vectors.select(F.posexplode("vector")).groupBy("pos").agg(
-        F.sum(F.col("col").cast("decimal(28,0)")), F.count("*")).sort("pos").collect()
-    spread = Spread(found[0][2], [int(row[1]) for row in found])
+    found = vectors.mapInArrow(_sums, "i long, n long, value long").groupBy("i").agg(
+        F.sum("n"), F.sum(F.col("value").cast("decimal(28,0)"))).sort("i").collect()
+    spread = Spread(found[0][1], [int(row[2]) for row in found])
     r, eps = np.eye(size), np.finfo(float).eps
     for turn in range(PASSES):
         g = gram(vectors, spread.orthogonal, size)
@@ -147,7 +154,7 @@ def whitened(table: DataFrame, most: int = 32, steps: int = 64, shift: int = 1_0
     kind = table.schema[id_col].dataType.simpleString()
     schema = (f"`{id_col}` {kind}, component int, n long, deviation decimal(38,0), whitened double, explained double, "
               "identity_error double")
-    vectors = whole_vectors(table, id_col, vector_col, steps, shift)
+    vectors = stored(whole_vectors(table, id_col, vector_col, steps, shift), "vectors")
     length = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     if length is None:
         return table.sparkSession.createDataFrame([], schema)
