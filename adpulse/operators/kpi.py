@@ -89,6 +89,53 @@ def daily_counts(act: DataFrame, entity: str = "ime", streak: int = 7,
     return marked.groupBy("day", *by).agg(*aggs)
 
 
+def counts_at_close(records: DataFrame, entity: str = "ime", streak: int = 7) -> DataFrame:
+    """Final daily counts beside those that were known when each day closed.
+
+    ``<metric>_at_close`` counts only events appended to the topic before the
+    midnight (UTC) that ends the day, for earlier days too.  A device's active
+    day is known from its first arrival on, so every day is judged from one
+    arrival for each device and day, and the past isn't computed again for each
+    closing time.
+    """
+    ev = clean_event_columns(records)
+    known = (ev.select(F.to_date("event_ts").alias("day"), device(entity).alias(entity), "timestamp")
+             .where(F.col(entity).isNotNull()).groupBy("day", entity).agg(F.min("timestamp").alias("known")))
+    w = Window.partitionBy(entity).orderBy("day")
+    close = F.date_add("day", 1).cast("timestamp")
+    marked = known.select(
+        "day", F.lag("day").over(w).alias("p1"), F.lag("day", streak).over(w).alias("pn"),
+        (F.col("known") < close).alias("in_time"), F.coalesce(F.lag("known").over(w) < close, F.lit(False)).alias("in_time_1"),
+        F.coalesce(F.max("known").over(w.rowsBetween(-streak, 0)) < close, F.lit(False)).alias("in_time_n"),
+        F.coalesce(F.min("known").over(w.rowsBetween(Window.unboundedPreceding, -1)) < close, F.lit(False)).alias("seen"))
+    day_before, all_before = F.col("p1") == F.date_sub("day", 1), F.col("pn") == F.date_sub("day", streak)
+    return marked.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(F.col("p1").isNull()).alias("new_users"),
+        F.count_if(day_before).alias("retained_1d"), F.count_if(all_before).alias("streak_7d"),
+        F.count_if("in_time").alias("active_at_close"),
+        F.count_if(F.col("in_time") & ~F.col("seen")).alias("new_users_at_close"),
+        F.count_if(day_before & F.col("in_time") & F.col("in_time_1")).alias("retained_1d_at_close"),
+        F.count_if(all_before & F.col("in_time_n")).alias("streak_7d_at_close"))
+
+
+def reach_to_date(records: DataFrame, ad: str = "ad_id", entity: str = "ime") -> DataFrame:
+    """Per day and advertisement: events, devices, and devices reached up to then.
+
+    Clean events with the same bytes are one event that the client sent again.
+    A device counts towards the reach from its first day with the advertisement
+    on, so the running total adds one number a day.
+    """
+    ev = clean_event_columns(records).select(
+        F.to_date("event_ts").alias("day"), ad, device(entity).alias("of"), F.sha2("value", 256).alias("event"))
+    daily = ev.dropDuplicates(["event"]).groupBy("day", ad, "of").agg(F.count(F.lit(1)).alias("events"))
+    first = F.min("day").over(Window.partitionBy(ad, "of"))
+    per_day = daily.withColumn("first", first).groupBy("day", ad).agg(
+        F.sum("events").alias("events"), F.count("of").alias("devices"),
+        F.count_if(F.col("of").isNotNull() & (F.col("first") == F.col("day"))).alias("reached"))
+    so_far = Window.partitionBy(ad).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select("day", ad, "events", "devices", F.sum("reached").over(so_far).alias("reach_to_date"))
+
+
 def cohort_retention(act: DataFrame, entity: str = "ime") -> DataFrame:
     """Per first active day and ``n``: size of that cohort, and how many were active ``n`` days later.
 

@@ -384,3 +384,42 @@ SELECT first_day, CAST(day - first_day AS INTEGER) AS n, cohort_size, count(*) A
        count(*) / cohort_size AS rate
 FROM act JOIN firsts USING (ime) JOIN sizes USING (first_day) GROUP BY first_day, day, cohort_size
 """
+
+
+def kpi_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's KPIs as they stood when it closed, beside their final values, to show what late events changed."""
+    return kpi.counts_at_close(_records(spark, root))
+
+
+KPI_RESTATEMENT_SQL = CLEAN_RECORDS_CTE + """,
+a AS (SELECT CAST(event_ts AS DATE) AS day, dev, min(arrival) AS known FROM cls
+      WHERE reason IS NULL AND dev IS NOT NULL GROUP BY ALL),
+views AS (SELECT DISTINCT day, ends FROM (SELECT day, day + 1 AS ends FROM a UNION ALL SELECT day, DATE '9999-01-01' FROM a)),
+m AS (
+  SELECT v.day, v.ends, a.dev,
+         bool_or(a.day = v.day) AS today, bool_or(a.day < v.day) AS earlier, bool_or(a.day = v.day - 1) AS yesterday,
+         count(*) FILTER (WHERE a.day BETWEEN v.day - 7 AND v.day) = 8 AS all_week
+  FROM views v JOIN a ON a.day <= v.day AND a.known < v.ends GROUP BY ALL
+), c AS (
+  SELECT day, ends = DATE '9999-01-01' AS final, count(*) AS active, count(*) FILTER (WHERE NOT earlier) AS new_users,
+         count(*) FILTER (WHERE yesterday) AS retained_1d, count(*) FILTER (WHERE all_week) AS streak_7d
+  FROM m WHERE today GROUP BY ALL
+)
+SELECT f.day, f.active, f.new_users, f.retained_1d, f.streak_7d, coalesce(p.active, 0) AS active_at_close,
+       coalesce(p.new_users, 0) AS new_users_at_close, coalesce(p.retained_1d, 0) AS retained_1d_at_close,
+       coalesce(p.streak_7d, 0) AS streak_7d_at_close
+FROM c f LEFT JOIN c p ON p.day = f.day AND NOT p.final WHERE f.final
+"""
+
+
+def ad_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Events, devices and reach to date of every advertisement and day."""
+    return kpi.reach_to_date(_records(spark, root))
+
+
+AD_REACH_SQL = CLEAN_RECORDS_CTE + """,
+e AS (SELECT DISTINCT CAST(event_ts AS DATE) AS day, ad_id, dev, value FROM cls WHERE reason IS NULL),
+d AS (SELECT day, ad_id, count(*) AS events, count(DISTINCT dev) AS devices FROM e GROUP BY ALL)
+SELECT d.day, d.ad_id, d.events, d.devices, count(DISTINCT e.dev) AS reach_to_date
+FROM d JOIN e ON e.ad_id IS NOT DISTINCT FROM d.ad_id AND e.day <= d.day GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
 import json
 import random
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -118,3 +118,27 @@ def test_first_seen_law(spark):
     new = {r["day"]: r["new_users"] for r in kpi.daily_counts(act).collect() if r["new_users"]}
     assert per_day == new
     assert fs.where(F.col("ime") == "A").first()["active_days"] == 10
+
+
+def test_counts_at_close_match_a_rerun_for_each_day(spark):
+    # Made-up events that arrive up to five days late, or before their own time.
+    rnd, start = random.Random(4), datetime(2024, 1, 1, tzinfo=timezone.utc)
+    events = []
+    for device in "abcdef":
+        for day in range(14):
+            for _ in range(rnd.randrange(3)):
+                at = start + timedelta(days=day, hours=rnd.randrange(24))
+                events.append((device, at, at + timedelta(hours=rnd.choice([-5, 0, 0, 1, 20, 120]))))
+    lines = [(None, f'{{"id":"zbb","ime":"{d}","time":{int(at.timestamp() * 1000)}}}'.encode(), "t", 0, i, seen)
+             for i, (d, at, seen) in enumerate(events)]
+    records = spark.createDataFrame(lines, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+
+    def counts(day, known):
+        on = {(d, (at - start).days) for d, at, seen in events if known is None or seen < known}
+        today = {d for d, x in on if x == day}
+        return [len(today), sum(not any((d, x) in on for x in range(day)) for d in today), sum((d, day - 1) in on for d in today),
+                sum(all((d, day - i) in on for i in range(8)) for d in today)]
+
+    got = {(r["day"] - start.date()).days: list(r)[1:] for r in kpi.counts_at_close(records).collect()}
+    days = {(at - start).days for _, at, _ in events}
+    assert got == {day: counts(day, None) + counts(day, start + timedelta(days=day + 1)) for day in days}
