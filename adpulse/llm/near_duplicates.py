@@ -47,7 +47,7 @@ LIST_COST = 4
 FREQUENT = 1 << 17
 #: Shingles that a task hands over at once; a larger set goes alone.
 SENT_SHINGLES = 1 << 20
-#: Slots of the parity sketch that rules out most pairs.
+#: Slots of the parity sketch that rules out most pairs.  Larger sets also have a fine sketch, with a slot or more for each shingle.
 PARITY_BITS = 1024
 #: Times that lists are compared with a hub before their remaining pairs.
 HUB_PASSES = 2
@@ -163,19 +163,22 @@ def _sets(width: int) -> Callable:
 
 
 def _parities(width: int) -> Callable:
-    """Per text: set size, and for each of ``PARITY_BITS`` slots whether it holds an odd number of shingles."""
+    """Per text: set size, and for each slot of its sketches whether it holds an odd number of shingles."""
+    def sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+        slots = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+        return np.packbits((slots & 1).astype(bool)).view(np.int64)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, bits = [], []
+            sizes, coarse, fine = [], [], []
             for shingles in distinct_shingles(batch.column("text"), width):
                 sizes.append(len(shingles))
-                slots = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
-                bits.append(np.packbits((slots & 1).astype(bool)))
-            ends = np.arange(len(sizes) + 1, dtype=np.int32) * (PARITY_BITS // 64)
-            values = np.concatenate([*bits, np.zeros(0, np.uint8)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                ["id", "n", "parity"])
+                coarse.append(sketch(shingles, PARITY_BITS))
+                bits = 1 << len(shingles).bit_length()
+                fine.append(sketch(shingles, bits) if bits > PARITY_BITS else coarse[-1])
+            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]).astype(np.int32)),
+                                              pa.array(np.concatenate([*x, np.zeros(0, np.int64)]))) for x in (coarse, fine)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), *lists], ["id", "n", "parity", "fine"])
     return rows
 
 
@@ -189,10 +192,18 @@ def _both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 def _plausible(x: str, y: str, n: str, m: str, percent: int) -> Column:
     """Whether sets with parity sketches x and y and sizes n and m may be linked.
 
-    Slots with different parity hold at least one shingle that only one set has.
+    Slots with different parity hold at least one shingle that only one set
+    has.  A sketch of twice the slots is folded first; sketches of other sizes
+    rule out nothing.
     """
-    different = F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
-    return different * (100 + percent) <= (F.col(n) + F.col(m)) * (100 - percent)
+    def folded(a: str, b: str) -> Column:
+        half = (F.size(a) / 2).cast("int")
+        return F.when(F.size(a) > F.size(b), F.zip_with(
+            F.slice(a, F.lit(1), half), F.slice(a, half + 1, half), lambda u, v: u.bitwiseXOR(v))).otherwise(F.col(a))
+
+    different = F.aggregate(F.zip_with(folded(x, y), folded(y, x), lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                            F.lit(0), lambda total, n: total + n)
+    return F.coalesce(different * (100 + percent) <= (F.col(n) + F.col(m)) * (100 - percent), F.lit(True))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
@@ -235,7 +246,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Equal sets are one class, named by its smallest id; only that one is compared.
     same = ["n", "sum", "mixed"]
     classes = stored(sets.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("head")), "classes")
-    heads = sets.join(classes.select(F.col("head").alias("id"), *same), ["id", *same], "left_semi")
+    copies = sets.select("id", *same).join(classes, same).where("id != head").select("id").distinct()
+    doubtful, heads = maybe_among(sets.where("n > 0 AND id IS NOT NULL"), copies, "id")
+    heads = heads.unionByName(doubtful.join(classes.select(F.col("head").alias("id"), *same), ["id", *same], "left_semi"))
     slack = F.expr(f"""CASE WHEN pos < smaller THEN -1 WHEN pos < subsets THEN 1
         ELSE {100 + percent} * (pos - subsets) - {100 - percent} * n END""")
     entries = (heads.select("id", "n", "smaller", "subsets", F.posexplode("keys").alias("pos", "key"))
@@ -244,7 +257,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lists = stored(entries.join(shared.where("members > 1 AND least <= 0").select("key", "least"), "key")
                    .where("slack + least <= 0").drop("least"), "lists")
     parities = stored(maybe_among(docs, lists.select("id"), "id")[0].mapInArrow(
-        _parities(width), "id long, n long, parity array<long>"), "parities")
+        _parities(width), "id long, n long, parity array<long>, fine array<long>"), "parities")
 
     near = f"component != to AND slack + room <= 0 AND 100 * least(n, m) >= {percent} * greatest(n, m)"
     links = docs.sparkSession.createDataFrame([], "a long, b long")
@@ -264,8 +277,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = open_lists.join(offers.select("key", *other, F.col("parity").alias("odd")), "key").where(
                 F.expr(f"n >= m AND {near}") & _plausible("parity", "odd", "n", "m", percent))
         pairs = pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-        if turn < HUB_PASSES:
-            pairs = _both(pairs, parities).where(_plausible("x.parity", "y.parity", "x.n", "y.n", percent)).select("a", "b")
+        pairs = _both(pairs, parities.select("id", "n", "fine")).where(
+            _plausible("x.fine", "y.fine", "x.n", "y.n", percent)).select("a", "b")
         links = stored(links.union(_linked(pairs, docs, percent, width)), "links")
         groups = components(links).withColumnRenamed("node", "id")
         if turn < HUB_PASSES:
