@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.storage import stored
+from adpulse.llm.storage import stored, unused_name
 
 #: Each pass splits a range of hashes into 2**BITS buckets; all passes use the 60 highest bits.
 BITS, PASSES = 12, 5
@@ -113,8 +113,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share
 
     Only the plan, one row per source, is joined to the texts.
     """
+    of, copy = unused_name(docs, "plan"), unused_name(docs, "copy")
     plan = mix_plan(_sizes(docs, id_col, text_col, source_col, seed), weights, share, most).select(
-        F.struct("source", "copies", "threshold").alias("_plan"))
-    times = F.col("_plan.copies") + F.when(draw(id_col, seed) < F.col("_plan.threshold"), 1).otherwise(0)
-    return (docs.join(plan, F.col(source_col).eqNullSafe(F.col("_plan.source")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times.cast("int")))).select(*docs.columns))
+        F.struct("source", "copies", "threshold").alias(of))
+    times = F.col(f"{of}.copies") + F.when(draw(id_col, seed) < F.col(f"{of}.threshold"), 1).otherwise(0)
+    return (docs.join(plan, F.col(source_col).eqNullSafe(F.col(f"{of}.source")))
+            .withColumn(copy, F.explode(F.array_repeat(F.lit(True), times.cast("int")))).select(*docs.columns))

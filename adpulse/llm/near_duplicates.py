@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.graph import components
 from adpulse.llm.idfilter import maybe_among
-from adpulse.llm.storage import prepare_workers, stored
+from adpulse.llm.storage import passing_tables, prepare_workers, stored
 from adpulse.llm.wordhash import BASE, distinct_shingles, mix
 
 #: Largest set size for which subsets are considered at all.
@@ -217,21 +217,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> Data
                       ).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = 80, width: int = 5) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    Returns one row per input row: the id, ``n_shingles`` (size of its set)
-    and ``component_id`` (smallest id reachable over links, itself included).
-    Words are split at ASCII white space, with A-Z in lower case.  A text of
-    fewer than ``width`` words is one shingle.  Null texts and texts without
-    words have an empty set and link with nothing.  Rows with a null id are
-    returned with their size and a null component.  Rows that share an id are
-    one document that links as either.  Ids are integers; other columns are
-    ignored.
-    """
-    prepare_workers(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+def _groups(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Set size and component of every document (id, text)."""
     survey = stored(docs.select("text").mapInArrow(_survey(width), "shingle boolean, item long, count long")
                     .groupBy("shingle", "item").agg(F.sum("count").alias("count")), "survey")
     sizes = {r["item"]: r["count"] for r in survey.where("not shingle").collect()}
@@ -289,9 +276,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     named = classes.join(groups.select(F.col("id").alias("head"), "component"), "head", "left").select(
         *same, F.coalesce("component", "head").alias("component_id"))
-    return sets.select("id", *same).join(named, same, "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+    return stored(sets.select("id", *same).join(named, same, "left").select(
+        "id", F.col("n").alias("n_shingles"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")), "groups", keep=True)
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    percent: int = 80, width: int = 5) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per input row: the id, ``n_shingles`` (size of its set)
+    and ``component_id`` (smallest id reachable over links, itself included).
+    Words are split at ASCII white space, with A-Z in lower case.  A text of
+    fewer than ``width`` words is one shingle.  Null texts and texts without
+    words have an empty set and link with nothing.  Rows with a null id are
+    returned with their size and a null component.  Rows that share an id are
+    one document that links as either.  Ids are integers; other columns are
+    ignored.
+    """
+    prepare_workers(docs.sparkSession)
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    with passing_tables(docs.sparkSession):
+        return _groups(docs, percent, width).withColumnRenamed("id", id_col)
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from zlib import crc32
 
 import numpy as np
@@ -21,30 +23,77 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adpulse.llm.storage import prepare_workers
+from adpulse.llm.wordhash import BYTE_CODES, EXACT_CODES, text_slices, word_bounds, word_hashes
 
-#: Words whose ids a Python worker keeps.
-KEPT_WORDS = 400_000
-#: Documents that are packed together.
-BLOCK_DOCS = 20_000
+#: Words and ids that a Python worker keeps, and words that are encoded at once.
+KEPT_WORDS, KEPT_IDS, ENCODED = 1 << 21, 1 << 24, 8192
+SENTENCE_ENDS = ".,;:!?"
+IS_END, IS_PLAIN = (np.isin(np.arange(256), list(chars.encode())) for chars in (SENTENCE_ENDS, ascii_letters + digits))
+#: Documents that are packed together, and bytes of text if token ids come with them.
+BLOCK_DOCS, BLOCK_BYTES = 20_000, 64 << 20
 
 
-class WordIds(dict):
-    """Token ids of words, as bytes of little-endian 32-bit numbers.
+class WordIds:
+    """Token ids of words, which are encoded once while they are kept.
 
-    The tokenizer must drop white space and never join text across it, so that
-    the ids of a text are those of its words.
+    Words are known by their 64-bit hash, whose lowest bits are their place in
+    a table of fixed size; a word drives out what was there before.  The
+    tokenizer must drop white space and never join text across it, so that the
+    ids of a text are those of its words.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
-        return out
+        read = self.tokenizer.normalizer
+        lower = read is not None and read.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.codes = BYTE_CODES if lower else EXACT_CODES
+        cut = self.tokenizer.pre_tokenizer
+        self.cuts_ends = cut is not None and all(
+            len(cut.pre_tokenize_str(c + end)) == 2 for c in ascii_letters + digits for end in SENTENCE_ENDS)
+        self.hashes, self.starts, self.counts = (np.zeros(KEPT_WORDS, kind) for kind in (np.uint64, np.int64, np.int64))
+        self.ids, self.used = np.zeros(KEPT_WORDS, np.int32), 0
+
+    def _encode(self, words: list[bytes]) -> np.ndarray:
+        """Add the ids of new words; returns how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        counts = np.array([len(x) for x in found], np.int64)
+        end = self.used + int(counts.sum())
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(end - len(self.ids), len(self.ids) // 2), np.int32)])
+        self.ids[self.used:end] = np.fromiter(chain.from_iterable(found), np.int32, end - self.used)
+        self.used = end
+        return counts
+
+    def parts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Part words from the mark at their end if the tokenizer does so too; fewer different ones are left."""
+        if not self.cuts_ends:
+            return starts, ends, first
+        marked = (ends - starts > 1) & IS_END[data[ends - 1]] & IS_PLAIN[data[ends - 2]]
+        before = np.concatenate([[0], np.cumsum(1 + marked)])
+        starts, ends, mark = np.repeat(starts, 1 + marked), np.repeat(ends, 1 + marked), before[1:][marked] - 1
+        ends[mark - 1] -= 1
+        starts[mark] = ends[mark - 1]
+        return starts, ends, before[first]
+
+    def of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the place where each word's ids begin, with a last end."""
+        if self.used > KEPT_IDS:
+            self.hashes[:], self.used = 0, 0
+        hashes = word_hashes(data, starts, ends, self.codes)
+        slots = (hashes & np.uint64(KEPT_WORDS - 1)).astype(np.int64)
+        first, counts = self.starts[slots], self.counts[slots]
+        missing = np.flatnonzero(self.hashes[slots] != hashes)
+        new, at, index = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        at = missing[at]
+        for i in range(0, len(new), ENCODED):
+            part = at[i:i + ENCODED]
+            begin = self.used
+            counts[part] = self._encode([data[a:b].tobytes() for a, b in zip(starts[part].tolist(), ends[part].tolist())])
+            first[part] = begin + np.cumsum(counts[part]) - counts[part]
+        self.hashes[slots[at]], self.starts[slots[at]], self.counts[slots[at]] = new, first[at], counts[at]
+        first[missing], counts[missing] = first[at][index], counts[at][index]
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        return self.ids[np.repeat(first - bounds[:-1], counts) + np.arange(bounds[-1])], bounds
 
 
 @lru_cache(maxsize=2)
@@ -59,22 +108,24 @@ def _pieces(path: str, length: int, end_id: int, with_ids: bool) -> Callable:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_words(path)
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, len(b), 1000)):
-            take, out = [], {"start": [], "length": [], "ids_crc32": [], "doc_tokens": [], "ids": []}
-            for row, text in enumerate(batch.column("text")):
-                words = (text.as_py() or "").encode().split()
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for at in range(0, len(ids), step):
-                    part = ids[at:at + step]
-                    take.append(row)
-                    for k, v in zip(out, (at // 4, len(part) // 4, crc32(part), len(ids) // 4, part)):
-                        out[k].append(v)
-            columns = [batch.column("id").take(pa.array(take, pa.int64())), *(pa.array(out[k], pa.int64()) for k in list(out)[:4])]
-            if with_ids:
-                sizes = np.cumsum([0, *out["length"]]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(sizes), pa.array(
-                    np.frombuffer(b"".join(out["ids"]), "<i4"))))
-            yield pa.RecordBatch.from_arrays(columns, ["id", *list(out)[:4 + with_ids]])
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column("text")):
+                take, out = [], {"start": [], "length": [], "ids_crc32": [], "doc_tokens": [], "ids": []}
+                starts, ends, first = known.parts(data, *word_bounds(data, offsets))
+                all_ids, bounds = known.of(data, starts, ends)
+                for row, (a, b) in enumerate(zip(bounds[first[:-1]], bounds[first[1:]]), row):
+                    ids = all_ids[a:b].astype("<u4").tobytes() + end
+                    for at in range(0, len(ids), step):
+                        part = ids[at:at + step]
+                        take.append(row)
+                        for k, v in zip(out, (at // 4, len(part) // 4, crc32(part), len(ids) // 4, part)):
+                            out[k].append(v)
+                columns = [batch.column("id").take(pa.array(take, pa.int64())), *(pa.array(out[k], pa.int64()) for k in list(out)[:4])]
+                if with_ids:
+                    sizes = np.cumsum([0, *out["length"]]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(sizes), pa.array(
+                        np.frombuffer(b"".join(out["ids"]), "<i4"))))
+                yield pa.RecordBatch.from_arrays(columns, ["id", *list(out)[:4 + with_ids]])
     return rows
 
 
@@ -138,7 +189,8 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     """
     prepare_workers(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
-    blocks = max(1, -(-docs.count() // BLOCK_DOCS))
+    count, size = docs.agg(F.count("*"), F.sum(F.octet_length(text_col)) if with_ids else F.lit(0)).first()
+    blocks = max(1, -(-count // BLOCK_DOCS), -(-(size or 0) // BLOCK_BYTES))
     schema = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _pieces(tokenizer_path, length, end_id, with_ids), schema)

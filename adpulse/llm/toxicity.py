@@ -26,7 +26,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from adpulse.llm.storage import prepare_workers
 from adpulse.llm.wordhash import BASE, BYTE_CODES, LETTERS, mix, text_slices, word_bounds, word_hashes
 
-SCORE = "toxicity"
 WINDOW, STRIDE = 64, 48
 #: Longer words are read in pieces of this many bytes.
 PIECE = 24
@@ -249,7 +248,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> Network:
     return net
 
 
-def _scorer(net: Network, text_col: str) -> Callable:
+def _scorer(net: Network, text_col: str, score_col: str) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.zeros(len(batch))
@@ -265,7 +264,7 @@ def _scorer(net: Network, text_col: str) -> Callable:
                     part = place[i:i + 2048]
                     odds = net.scores(vectors, np.where(part >= 0, index[part], -1))
                     np.maximum.at(scores, at + text[i:i + 2048], sigmoid(odds.astype(np.float64)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, SCORE])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, score_col])
     return rows
 
 
@@ -304,12 +303,12 @@ def train_on_cluster(sample: DataFrame) -> Network:
     return net
 
 
-def toxicity_scores(docs: DataFrame, net: Network, text_col: str = "text") -> DataFrame:
-    """Add ``toxicity`` to every row: 0 to 1, higher if toxicity is likelier.
+def toxicity_scores(docs: DataFrame, net: Network, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """Add ``score_col`` to every row: 0 to 1, higher if toxicity is likelier.
 
     Whole texts are read.  Null texts and texts without words score 0.  Other
-    columns pass unchanged, but a column named ``toxicity`` is replaced.
+    columns pass unchanged, but one named ``score_col`` is replaced.
     """
     prepare_workers(docs.sparkSession)
-    docs = docs.drop(SCORE)
-    return docs.mapInArrow(_scorer(net, text_col), StructType([*docs.schema, StructField(SCORE, DoubleType())]))
+    docs = docs.drop(score_col)
+    return docs.mapInArrow(_scorer(net, text_col, score_col), StructType([*docs.schema, StructField(score_col, DoubleType())]))

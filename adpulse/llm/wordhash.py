@@ -30,7 +30,9 @@ IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 #: Letters, digits and all bytes of other alphabets.
 LETTERS = np.array([chr(i).isalnum() or i >= 0x80 for i in range(256)])
-BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+#: The same, but with A-Z like a-z.
+BYTE_CODES = EXACT_CODES.copy()
 BYTE_CODES[ord("A"):ord("Z") + 1] = BYTE_CODES[ord("a"):ord("z") + 1]
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -74,11 +76,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, within: np.ndarray = IS_W
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word, equal for words equal up to the case of A-Z."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash of every word, by default equal for words equal up to the case of A-Z."""
     power, inverse = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * power[:len(data)], out=total[1:])
+    np.cumsum(codes[data] * power[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 

@@ -13,7 +13,7 @@ from adpulse.llm.jobs import TOXIC_FROM, tokenizer_path, toxicity_network
 from adpulse.llm.mixing import mixed_documents
 from adpulse.llm.near_duplicates import without_near_duplicates
 from adpulse.llm.packing import pack
-from adpulse.llm.storage import stored
+from adpulse.llm.storage import passing_tables, stored, unused_name
 from adpulse.llm.toxicity import toxicity_scores
 from adpulse.sources.tables import read_table
 
@@ -21,7 +21,8 @@ from adpulse.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that count as toxic in reports."""
     net = toxicity_network(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return toxicity_scores(docs, net).where(f"toxicity < {TOXIC_FROM}").select(*docs.columns)
+    score = unused_name(docs, "toxicity")
+    return toxicity_scores(docs, net, score_col=score).where(f"{score} < {TOXIC_FROM}").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,5 +52,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table of ``folder``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        with passing_tables(spark):
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return docs

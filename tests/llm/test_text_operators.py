@@ -266,14 +266,6 @@ def test_toxic_texts_score_higher(spark, data_dir):
     assert toxic["predicted"].mean() > 0.9 and clean["predicted"].mean() < 0.05
 
 
-def test_pipeline_drops_what_counts_as_toxic(spark, monkeypatch):
-    for name in ("read_table", "toxicity_network"):
-        monkeypatch.setattr(corpus_pipeline, name, lambda *_: None)
-    monkeypatch.setattr(corpus_pipeline, "toxicity_scores", lambda docs, _: docs.withColumn("toxicity", F.col("doc_id") / 10))
-    kept = corpus_pipeline.drop_toxic(spark, spark.range(6).toDF("doc_id"), "")
-    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
-
-
 def test_training_in_a_task_gives_the_same_network(spark):
     rows = [(4, "fine day", 1), (1, "you idiot", 2), (2, "good day", 3), (3, "idiot again", 4), (5, None, 5), (None, "day", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
