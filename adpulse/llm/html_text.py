@@ -1,9 +1,11 @@
-"""The main text of web pages, from their article or by two passes over their blocks.
+"""The main text of web pages, by two passes over their blocks.
 
-A block is the text between two block-level tags.  Without an article that has
-most of the page's prose, the first pass decides the clear cases from the
-block's link density, length and share of stop words.  The second pass gives each undecided short block the label of the
-nearest decided block.
+A block is the text between two block-level tags.  The first pass weighs
+evidence for each: its length, share of stop words and link density, and
+whether it stands in the article that holds most of the page's prose or
+outside it.  Clear cases are decided; each other block gets the label of the
+nearest decided one.  Elements that hold no main text by their tag, or by a
+class or id that names side matter, are left out before.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -36,16 +39,20 @@ FLAT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot option
 SIDE = frozenset("nav footer aside menu dialog".split())
 MAIN = frozenset("article main".split())
 PAGE = frozenset("html head body".split())
-#: Words in class, id or role that mark what isn't the page's main text.
-SIDE_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|widget|site-header|page-header)(?![a-z])", re.I)
-#: Readers' replies can be longer than the text that they follow.
-REPLIES = re.compile(r"(?<![a-z])(?:comments?|disqus|repl(?:y|ies))(?![a-z])", re.I)
-#: Ads and requests can be longer than the article beside them, wherever they stand.
-NOTICES = re.compile(r"(?<![a-z])(?:ads?|advert\w*|banner|consent|cookies?|gdpr|modal|newsletter|notices?|popup|promo\w*|"
-                     r"sponsor\w*|subscribe)(?![a-z])", re.I)
+#: Words for side matter in class, id and role names.  Readers' replies can be longer than the text that they
+#: follow; ads and requests can be longer than the article beside them, wherever they stand.
+REPLIES = frozenset("comment comments disqus reply replies".split())
+NOTICES = frozenset("ad ads advert adverts advertisement advertisements advertising banner consent cookie cookies gdpr modal "
+                    "newsletter notice notices popup promo promos promotion sponsor sponsors sponsored subscribe".split())
+SIDE_WORDS = REPLIES | NOTICES | frozenset(
+    "breadcrumb breadcrumbs complementary contentinfo footer masthead menu nav navbar navigation related share sharing "
+    "sidebar social widget widgets".split())
+#: Words that may stand beside them in a name; any other word means something else, as in "related-work".
+BESIDE = frozenset("area articles bar block bottom box button buttons container content form global header icon icons inner item "
+                   "items left link links list main page panel posts primary right secondary section site slot stories sub text "
+                   "title top unit wrap wrapper".split())
+HEADERS = frozenset(["site-header", "page-header"])
+PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s=>/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 STOP_WORDS = frozenset(
@@ -55,6 +62,22 @@ STOP_WORDS = frozenset(
     "al como con de del el es la los las no para por que se su una y".split())
 #: Characters of a long block; shares of link text and of stop words.
 LONG, MANY_LINKS, PROSE = 70, 0.5, 0.25
+#: What speaks for a block or against it, and the sum from which (either way) it is decided.
+IN_ARTICLE, BESIDE_ARTICLE, IS_LONG, IS_PROSE, IS_LINKS, CLEAR = 4, -4, 1, 1, -2, 2
+
+
+@lru_cache(maxsize=4096)
+def side_words(attributes: str) -> frozenset[str]:
+    """The words by which an element's class, id and role name side matter."""
+    found = set()
+    for value in HINTS.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = {w.lower() for w in PARTS.split(name) if w and not w.isdigit()}
+            if name.lower() in HEADERS:
+                found.add("header")
+            elif words <= SIDE_WORDS | BESIDE:
+                found |= words & SIDE_WORDS
+    return frozenset(found)
 
 
 @dataclass
@@ -70,6 +93,7 @@ class Area:
     replies: bool = False
     notice: bool = False
     holds_main: bool = False
+    header: bool = False
     #: Blocks before it, and characters in it outside links and side matter.
     start: int = 0
     prose: int = 0
@@ -80,6 +104,7 @@ class Block:
     text: str
     link_share: float
     area: int
+    title: bool = False
     side: bool = False
     main: bool = False
 
@@ -91,17 +116,20 @@ def blocks(html: str) -> list[Block]:
     stack: list[tuple[str, int]] = []
     in_link, at = False, 0
     area = flat = 0
+    title, muted, depth_muted = False, "", 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked / len(text), flat or area))
+            found.append(Block(text, linked / len(text), flat or area, title))
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
+        if muted:
+            return
         parts.append(text)
         linked += len(text.strip()) if in_link else 0
 
@@ -122,9 +150,15 @@ def blocks(html: str) -> list[Block]:
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
+            elif name == muted:
+                depth_muted += -1 if tag[1] else 1
+                muted = muted if depth_muted else ""
+            elif not muted and not tag[1] and not closed and name not in VOID and tag[3] and (
+                    side_words(tag[3]) or HIDDEN.search(tag[3])):
+                muted, depth_muted = name, 1
             continue
         close()
-        in_link = False
+        in_link, title, muted = False, name == "h1" and not tag[1], ""
         if name in VOID or closed and not SLASH_IN_VALUE.search(tag[3]):
             continue
         flat = 0
@@ -134,14 +168,14 @@ def blocks(html: str) -> list[Block]:
                 area = stack[depth][1]
                 del stack[depth:]
             continue
-        hints = " ".join(HINTS.findall(tag[3])) if tag[3] and name not in PAGE | MAIN else ""
+        words = side_words(tag[3]) if tag[3] and name not in PAGE | MAIN else frozenset()
         side = name in SIDE or bool(tag[3] and HIDDEN.search(tag[3]))
-        doubtful = name == "form" or bool(hints and SIDE_WORDS.search(hints))
+        doubtful = name == "form" or bool(words)
         inner = area
         if side or doubtful or name in MAIN or name == "header":
             inner = len(areas)
-            areas.append(Area(area, name, side, doubtful=doubtful, replies=bool(hints and REPLIES.search(hints)),
-                              notice=bool(hints and NOTICES.search(hints)), start=len(found)))
+            areas.append(Area(area, name, side, doubtful=doubtful, replies=bool(words & REPLIES),
+                              notice=bool(words & NOTICES), start=len(found)))
         if name in FLAT:
             flat = inner if inner != area else 0
         else:
@@ -170,10 +204,15 @@ def _judge(areas: list[Area], found: list[Block]) -> None:
             seen = max(seen, a.start)
         wraps = 2 * a.prose > areas[0].prose and not (
             a.replies and told or a.notice and areas[0].holds_main and not a.holds_main)
-        a.side = up.side or a.side or a.doubtful and not wraps or a.name == "header" and not up.main
-        a.main = up.main or a.name in MAIN and not a.side
+        a.side = up.side or a.side or a.doubtful and not wraps
+        a.header = up.header or a.name == "header" and not up.main
+        a.main = up.main or a.name in MAIN and not a.side and not a.header
     for b in found:
-        b.side, b.main = areas[b.area].side, areas[b.area].main
+        b.side, b.main = areas[b.area].side or areas[b.area].header, areas[b.area].main
+    # A page's header is side matter, but for the title of a page that has it nowhere else.
+    titles = [b for b in found if b.title and not areas[b.area].side]
+    if titles and all(b.side for b in titles) and not any(b.main for b in found):
+        titles[0].side = False
 
 
 def _prose(page: list[Block]) -> float:
@@ -181,29 +220,20 @@ def _prose(page: list[Block]) -> float:
 
 
 def main_text(html: str) -> str:
-    """The page's main text, its blocks joined by line breaks.
-
-    If most of the prose is in article or main elements, that is all they hold
-    but for side matter.  Otherwise every block is judged.
-    """
+    """The page's main text, its blocks joined by line breaks."""
     page = [b for b in blocks(html) if not b.side]
-    article = [b for b in page if b.main]
-    if article and 2 * _prose(article) >= _prose(page):
-        return "\n".join(b.text for b in article)
     return "\n".join(b.text for b, label in zip(page, _labels(page)) if label)
 
 
 def _labels(page: list[Block]) -> list[bool]:
+    article = any(b.main for b in page) and 2 * _prose([b for b in page if b.main]) >= _prose(page)
     labels: list[bool | None] = []
     for b in page:
         words = b.text.lower().split()
-        prose = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-        if b.link_share > MANY_LINKS:
-            labels.append(False)
-        elif len(b.text) >= LONG and prose >= PROSE:
-            labels.append(True)
-        else:
-            labels.append(None)
+        weight = (IN_ARTICLE if b.main else BESIDE_ARTICLE) if article else 0
+        weight += IS_LONG * (len(b.text) >= LONG) + IS_LINKS * (b.link_share > MANY_LINKS)
+        weight += IS_PROSE * (sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= PROSE * len(words))
+        labels.append(weight > 0 if abs(weight) >= CLEAR else None)
     decided = [i for i, label in enumerate(labels) if label is not None]
     for i, label in enumerate(labels):
         if label is None:

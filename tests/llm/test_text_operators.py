@@ -168,6 +168,20 @@ def test_unclosed_and_empty_elements(page):
 
 
 # Made-up pages whose wrappers have names or tags of side matter.
+@pytest.mark.parametrize("page, text", [
+    ("<article>{}<section id='related-work'><p>Others did this too.</p></section></article>", "{}\nOthers did this too."),
+    ("<article>{}<p class='text-navy'>A blue line.</p></article>", "{}\nA blue line."),
+    ("<article>{}<p>Read on. <span class='advert'>Buy <span>boats</span> now!</span><a class='share-button' href=x>Share</a></p></article>",
+     "{}\nRead on."),
+    ("<header><nav>Menu</nav><h1>The title</h1><p>Since 1900</p></header><div>{}</div>", "The title\n{}"),
+    ("<div>{}<p><a href=x>This is a long line in the story that is as a whole a link to the source of it.</a></p></div>",
+     "{}\nThis is a long line in the story that is as a whole a link to the source of it."),
+    ("<div><ul><li><a href=x>Home</a><li><a href=x>News</a></ul>{}<p>Short end.</p></div>", "{}\nShort end."),
+])
+def test_class_names_and_tags_are_only_evidence(page, text):
+    assert main_text(page.format(STORY)) == text.format("\n".join(re.findall("<p>(.*?)</p>", STORY)))
+
+
 @pytest.mark.parametrize("page", [
     '<body class="has-sidebar">{}<div class=sidebar>Side</div>', '<article class="post category-social">{}</article>',
     '<div class="content-with-sidebar"><div>{}</div><div class="sidebar">Side</div></div>',
