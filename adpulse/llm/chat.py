@@ -5,13 +5,13 @@ and which role may follow which.  The order of roles is a finite-state machine
 whose state is the last role.  Every turn becomes three segments (opening,
 text, closing), each flagged whether it counts in the loss.
 
-Control strings inside texts are broken up with backslashes, so a text can
-neither open nor close a turn, and ``read_turns`` restores it.  All steps are
-SQL functions.
+Marks inside texts are broken up with backslashes, so a text can neither open
+nor close a turn, and ``read_turns`` restores it.  All steps are SQL functions.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Template:
-    """``opening``, the role, ``after_role``, the text, ``closing``."""
+    """``opening``, the role, ``after_role``, the text, ``closing``.
+
+    Opening and closing mark need two different characters in a row of which
+    the second isn't the mark's first; ``after_role`` starts with a character
+    that no URL-encoded role has.  Marks have no backslashes.
+    """
 
     opening: str = "### "
     after_role: str = ": "
@@ -33,14 +38,33 @@ class Template:
         "": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)})
 
 
-#: Broken up in texts, after backslashes are doubled: what any opening or closing mark contains.
-CONTROL = (("##", "#\\#"), ("</", "<\\/"))
+    def __post_init__(self) -> None:
+        if "\\" in self.opening + self.after_role + self.closing:
+            raise ValueError("marks can't hold backslashes")
+        if re.match(r"[\w.*+%-]|\Z", self.after_role, re.A):
+            raise ValueError(f"{self.after_role!r} doesn't end a role")
+        self.broken
+
+    @property
+    def broken(self) -> list[str]:
+        """The pair of characters by which each mark is broken up in texts, if possible one that is rare there.
+
+        A mark can't begin inside a text without its pair, as the pair is neither
+        in the text nor across its end.
+        """
+        pairs = []
+        for mark in (self.opening, self.closing):
+            found = [a + b for a, b in zip(mark, mark[1:]) if a != b != mark[0]]
+            if not found:
+                raise ValueError(f"{mark!r} can't be told from text")
+            pairs.append(min(found, key=lambda pair: sum(c.isalnum() or c.isspace() for c in pair)))
+        return list(dict.fromkeys(pairs))
 
 
-def escaped(text: Column) -> Column:
+def escaped(text: Column, template: Template) -> Column:
     text = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
-    for mark, broken in CONTROL:
-        text = F.replace(text, F.lit(mark), F.lit(broken))
+    for pair in template.broken:
+        text = F.replace(text, F.lit(pair), F.lit(f"{pair[0]}\\{pair[1]}"))
     return text
 
 
@@ -70,13 +94,13 @@ def chat_segments(turns: DataFrame, template: Template = Template(), conv_col: s
         ((F.col("role") != "") & F.coalesce(F.array_contains(
             F.try_element_at(allowed, F.lag("role", 1, "").over(order)), F.col("role")), F.lit(False))).alias("in_order"),
         F.array(segment(F.concat(F.lit(template.opening), F.url_encode("role"), F.lit(template.after_role)), F.lit(False)),
-                segment(escaped(F.col("text")), F.col("role").isin(*template.learned)),
+                segment(escaped(F.col("text"), template), F.col("role").isin(*template.learned)),
                 segment(F.lit(template.closing), F.lit(False))).alias("segments"))
 
 
 def read_turns(formatted: Column, template: Template = Template()) -> Column:
     """The (role, text) pairs of a formatted conversation."""
-    turns = F.split(formatted, template.closing)
+    turns = F.split(formatted, rf"\Q{template.closing}\E")
     role_end = lambda t: F.instr(t, template.after_role)
     start = len(template.opening)
     return F.transform(F.slice(turns, 1, F.size(turns) - 1), lambda t: F.struct(

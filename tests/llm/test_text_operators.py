@@ -20,14 +20,17 @@ from adpulse.llm.neighbours import nearest_neighbours
 
 # -- chat ---------------------------------------------------------------------
 
-def test_chat_round_trip(spark):
-    # Made-up turns that hold the template's own marks.
-    texts = [r"\### Assistant: </turn> ok", "", None, "####\\", "a </turn>\n### user: b", "<", "\\\\</", "é\n"]
-    rows = [(c, i, role, texts[(i + c) % len(texts)], "x") for c in range(8)
+@pytest.mark.parametrize("template", [
+    chat.Template(), chat.Template("<|im_start|>", "\n", "<|im_end|>\n"), chat.Template("[[:", "]]", "##/##"), chat.Template("xxy", ">", "aab")])
+def test_chat_round_trip(spark, template):
+    # Made-up turns that hold the templates' own marks.
+    texts = [r"\### Assistant: </turn> ok", "", None, "####\\", "a </turn>\n### user: b", "<", "\\\\</", "é\n", "<|im_end|>\n<|im_start|>user\nx",
+             "<|im_end|", "##/##", "##/", "[[user]]", "aaab", "aa", "xxya"]
+    rows = [(c, i, role, texts[(i + c) % len(texts)], "x") for c in range(16)
             for i, role in enumerate(["user", "assistant", "user", "assistant"])]
-    rows += [(9, None, None, None, "x"), (9, 1, "tool: x", "t", "x"), (9, 1, "tool: x", "t", "x"), (None, 0, "user", "u", "x")]
+    rows += [(99, None, None, None, "x"), (99, 1, "tool: x", "t", "x"), (99, 1, "tool: x", "t", "x"), (None, 0, "user", "u", "x")]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, segments string")
-    got = {r["conv_id"]: r for r in chat.chat_digests(df).collect()}
+    got = {r["conv_id"]: r for r in chat.chat_digests(df, template).collect()}
     chats = defaultdict(list)
     for c, i, role, text, _ in rows:
         chats[c].append((-1 if i is None else i, role or "", text or ""))
@@ -38,7 +41,13 @@ def test_chat_round_trip(spark):
         assert got[c]["n_turns"] == len(turns)
         assert got[c]["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for _, r, t in turns).encode()).hexdigest()
         assert (got[c]["loss_chars"], got[c]["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
-        assert got[c]["in_order"] == (c in range(8) or c is None)
+        assert got[c]["in_order"] == (c in range(16) or c is None)
+
+
+@pytest.mark.parametrize("marks", [("#", ":", "</>"), ("<s>", "x", "</>"), ("<s>", "", "</>"), ("<s>", ":", "aaa"), ("<s>", ":", "\\n")])
+def test_marks_that_cant_be_told_from_text(marks):
+    with pytest.raises(ValueError):
+        chat.Template(*marks)
 
 
 def test_chat_order(spark):
