@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.operators.offsets import PARTITION_KEY, saved_positions
 from adpulse.session import state_partitions
 from adpulse.streaming.sinks import BatchLog
+from adpulse.streaming.sources import topic_options
 
 LEDGER_SCHEMA = ("commit_id long, group_id string, topic string, partition int, "
                  "until_offset long, saved_at timestamp")
@@ -43,6 +44,21 @@ def starting_offsets_json(positions: DataFrame) -> str:
     return json.dumps(out)
 
 
+def group_topic_options(starts: DataFrame, group_id: str, brokers: str, max_offsets: int | None = None) -> dict:
+    """Topic source options by which a group reads on from its row of ``group_start_positions``.
+
+    A position that the topic no longer holds would lose records or read
+    nothing, so it is an error here, to be settled by the group's owner.
+    """
+    own = starts.where((F.col("group_id") == group_id) & F.col("start_offset").isNotNull())
+    lost = own.where("out_of_range").count()
+    if lost:
+        raise ValueError(f"{group_id} has {lost} saved positions that the topic doesn't hold")
+    positions = own.select(*PARTITION_KEY, F.col("start_offset").alias("position"))
+    topics = sorted(r["topic"] for r in own.select("topic").distinct().collect())
+    return topic_options(brokers, topics, starting_offsets_json(positions), max_offsets)
+
+
 def offset_tracked_consume(spark: SparkSession, records: DataFrame, ledger: str, group_id: str,
                            output: str, checkpoint: str, trigger: dict | None = None,
                            partitions: int | None = None) -> StreamingQuery:

@@ -1,6 +1,8 @@
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adpulse.streaming import adlog as sa
@@ -278,3 +280,29 @@ def test_consumer_keeps_a_batch_that_is_replayed_after_its_save(spark, scratch):
         for done in ("0", ".0.crc"):  # as if the run had ended before Spark's own commit
             os.remove(f"{ck}/commits/{done}")
     assert [r["records_read"] for r in so.consumer_progress(spark, ledger, out, "g", initial).collect()] == [5]
+
+
+def test_word_counts_reach_the_database_once(spark, scratch, monkeypatch):
+    from adpulse.sources.jdbc import jdbc_write
+    from adpulse.streaming import database
+    url = f"jdbc:derby:memory:{os.path.basename(scratch).replace('-', '')};create=true"
+    jdbc_write(spark.createDataFrame([("spark", 5)], "WORD string, NUM int"), url, "WT", column_types=database.WORD_TABLE_TYPES)
+    commit = database.commit_batch
+
+    def run(then=None):
+        monkeypatch.setattr(database, "commit_batch", then or commit)
+        database.word_count_to_database(spark, f"{scratch}/in", url, "WT", f"{scratch}/ck").awaitTermination()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    _drop(f"{scratch}/in", "f1.txt", "a b a", T0)
+    _drop(f"{scratch}/in", "f2.txt", "a", T0)
+    for then in (stop, lambda *args: (commit(*args), stop())):  # before and after the commit
+        with pytest.raises(StreamingQueryException):
+            run(then)
+    run()
+    _drop(f"{scratch}/in", "f3.txt", "b ", T0)
+    run()
+    assert rows(spark.read.jdbc(url, "WT")) == [("a", 1), ("a", 2), ("b", 1), ("b", 1), ("spark", 5)]
+    assert spark.read.jdbc(url, "WT_STAGED").isEmpty()

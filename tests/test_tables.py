@@ -1,11 +1,15 @@
+import json
+import random
 import uuid
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import offsets, profiles, tally
 from adpulse.plans import word_table
 from adpulse.sources.jdbc import jdbc_write
+from adpulse.streaming.offsets import group_topic_options
 from tests.conftest import rows
 
 STMT = "seq long, ts timestamp, op string, word string, num int"
@@ -73,3 +77,38 @@ def test_offsets(spark):
     assert got == [(0, 2), (1, 5), (1, 7)]
     keys = rows(offsets.ledger_keys(ledger))
     assert keys == [(1, "offset_g_t_0", 0), (2, "offset_other_t_1", 1)]
+
+
+def test_late_statements_take_effect_in_their_place(spark):
+    # Made-up feeds: every statement arrives in one of three syncs, whatever its number.
+    rnd = random.Random(2)
+    feed = [(rnd.choice(["insert", "insert", "update", "delete"]), rnd.choice("abc"), rnd.choice([None, *range(9)])) for _ in range(60)]
+    base, stmts = [("a", 1), ("a", 1), ("b", 2), ("d", 3)], _stmts(spark, feed)
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc_write(spark.createDataFrame(base, "WORD string, NUM int"), url, "WT", column_types=word_table.WORD_TABLE_TYPES)
+    for turn in (2, 1, 0):
+        got = word_table.sync_word_table(spark, url, "WT", stmts.where(f"seq % 3 >= {turn}"), num_partitions=2)
+        kept = [x for i, x in enumerate(feed) if i % 3 >= turn]
+        table = list(base)
+        for op, word, num in kept:
+            if op == "insert":
+                table.append((word, num))
+            else:
+                table = [(w, num if w == word else n) for w, n in table if op == "update" or w != word]
+        assert rows(got) == sorted(table, key=lambda r: tuple((x is None, x) for x in r))
+
+
+def test_groups_start_where_they_stopped(spark):
+    recs = spark.createDataFrame([("t", 0, 4), ("t", 0, 5), ("t", 0, 5), ("t", 0, 8), ("t", 1, 0), ("t", 1, 1)],
+                                 "topic string, partition int, offset long")
+    ledger = spark.createDataFrame([(1, "a", "t", 0, 9, T), (2, "a", "t", 0, 5, T), (3, "b", "t", 0, 2, T), (4, "b", "old", 0, 7, T)],
+                                   "commit_id long, group_id string, topic string, partition int, until_offset long, saved_at timestamp")
+    starts = offsets.group_start_positions(recs, ledger)
+    assert rows(starts) == [
+        ("a", "old", 0, None, None, 0, False), ("a", "t", 0, 5, 9, 2, False), ("a", "t", 1, 0, 2, 2, False),
+        ("b", "old", 0, 7, None, 0, False), ("b", "t", 0, 2, 9, 3, True), ("b", "t", 1, 0, 2, 2, False)]
+    options = group_topic_options(starts, "a", "broker:9092", max_offsets=100)
+    assert options["subscribe"] == "t" and options["maxOffsetsPerTrigger"] == "100"
+    assert json.loads(options["startingOffsets"]) == {"t": {"0": 5, "1": 0}}
+    with pytest.raises(ValueError):
+        group_topic_options(starts, "b", "broker:9092")
