@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from adpulse.functions.time import epoch_millis_to_ts
 from adpulse.operators import adlog, kpi
 from adpulse.session import state_partitions, use_utc
-from adpulse.streaming.adlog import land_once
+from adpulse.streaming.adlog import reject_landing
 from adpulse.streaming.sinks import BatchLog
 
 DELTA_SCHEMA = "day date, active long, new_users long, retained_1d long, streak_7d long"
@@ -119,10 +119,7 @@ def ad_kpi_stream(spark: SparkSession, records: DataFrame, state_root: str, chec
     with state_partitions(spark, partitions):
         q1 = (deltas.writeStream.foreachBatch(lambda df, bid: daily.fold(df, bid))
               .option("checkpointLocation", f"{checkpoint}/kpi").trigger(**t).start())
-    rejects = (parsed.where(F.col("reason").isNotNull())
-               .select(*adlog.RECORD_KEY, F.col("value").cast("string").alias("value"), "reason"))
-    quarantine = f"{state_root}/quarantine"
-    q2 = land_once(rejects, quarantine, lambda rows: [(quarantine, rows, ["reason"])], f"{checkpoint}/quarantine", t)
+    q2 = reject_landing(records, f"{state_root}/quarantine", f"{checkpoint}/quarantine", t, partitions)
     return q1, q2
 
 

@@ -111,7 +111,7 @@ def test_redelivered_rejects_are_quarantined_once(spark, scratch):
     for i in range(2):
         bad.coalesce(1).write.parquet(f"{land}/b{i}")
         _run_kpi(spark, land, state, f"{scratch}/ck")
-    assert BatchLog(spark, f"{state}/quarantine").read_all().count() == 1
+    assert spark.read.parquet(f"{state}/quarantine").count() == 1
 
 
 def _run_kpi(spark, land, state, ck):
@@ -239,8 +239,8 @@ def test_late_partitions_and_copies_land_once(spark, scratch):
     other = late.selectExpr("key", "value", "topic", "7 AS partition", "offset", "timestamp")
     for i, part in enumerate((new, late, other, other)):
         part.coalesce(1).write.parquet(f"{land}/b{i}")
-        sa.ad_log_landing(record_stream(spark, land), out, f"{scratch}/bad", ck).awaitTermination()
-    assert sorted((r["partition"], r["offset"], r["ime"]) for r in sa.read_landed(spark, out).collect()) == [
+        sa.ad_log_landing(record_stream(spark, land), out, ck).awaitTermination()
+    assert sorted((r["partition"], r["offset"], r["ime"]) for r in spark.read.parquet(out).collect()) == [
         (0, 4, "C"), (0, 5, "A"), (0, 6, "B"), (7, 4, "C"), (7, 5, "D")]
 
 
