@@ -25,6 +25,8 @@ from adpulse.operators.common import materialize
 from adpulse.operators.ordering import DEFAULT_BLOCK, lag_within, positions_within
 
 NO_SEQ = -(1 << 62)
+#: Seq values whose changes of one key are replayed together.
+LIFETIME_BLOCK = 1 << 16
 
 
 def changes(log: DataFrame) -> DataFrame:
@@ -127,59 +129,61 @@ def _expiry(ts_us: Column, ttl_seconds: Column) -> Column:
     return F.try_add(ts_us, F.try_multiply(ttl_seconds, F.lit(1_000_000)))
 
 
+def _state(present, value=None, expiry=None, own=False) -> Column:
+    """State of a key.  ``own`` marks a value that the key had before the block."""
+    columns = {"present": present, "value": value, "expiry": expiry, "own": own}
+    types = {"present": "boolean", "value": "string", "expiry": "bigint", "own": "boolean"}
+    return F.struct(*[(c if isinstance(c, Column) else F.lit(c)).cast(types[n]).alias(n) for n, c in columns.items()])
+
+
 def _live_step(acc: Column, x: Column) -> Column:
-    """One change applied to (present, value, expiry_us); expiry null = none."""
-    t = x["ts_us"]
-    present = acc["present"] & (acc["expiry"].isNull() | (acc["expiry"] > t))
-    ttl_expiry = _expiry(t, x["ttl"])
-    op = x["op"]
-    new_present = F.when(op == "set_if_absent", F.lit(True)).otherwise(present)
-    new_value = F.when((op == "set_if_absent") & ~present, x["value"]).otherwise(acc["value"])
-    new_expiry = (F.when((op == "set_if_absent") & ~present, F.lit(None).cast("bigint"))
-                  .when((op == "expire") & present, ttl_expiry)
-                  .when((op == "persist") & present, F.lit(None).cast("bigint"))
-                  .otherwise(acc["expiry"]))
-    return F.struct(new_present.alias("present"), new_value.alias("value"),
-                    new_expiry.alias("expiry"))
-
-
-def live_keys(log: DataFrame, as_of: str) -> DataFrame:
+    """One change applied to a key's state.  A key whose expiry has come is absent."""
+    present = acc["present"] & (acc["expiry"].isNull() | (acc["expiry"] > x["ts_us"]))
+    written = (x["op"] == "set") | ((x["op"] == "set_if_absent") & ~present)
+    return (F.when(written, _state(True, x["value"], x["expiry"]))
+            .when(~present | (x["op"] == "delete"), _state(False))
+            .when(x["op"].isin("expire", "persist"), _state(True, acc["value"], x["expiry"], acc["own"]))
+            .otherwise(acc))
+
+
+def live_keys(log: DataFrame, as_of: str, block: int = LIFETIME_BLOCK) -> DataFrame:
     """String keys alive at ``as_of`` with value and remaining seconds.
 
-    ``set`` and ``delete`` reset a key unconditionally, so only the changes
-    after a key's last set-or-delete are replayed, in ``seq`` order, inside
-    the JVM with ``aggregate`` over that short run.
+    Blocks of seq values are replayed apart, so no task holds all changes of a
+    key.  What a block makes of a key depends on the state in which it finds it:
+    absent, present for good, or present with an expiry.  That expiry can only
+    come from the last earlier change that set a lifetime, so it is known before
+    the replay.  Each block thus has three outcomes, and a key's state follows by
+    choosing one of them block by block, from its last ``set`` or ``delete`` on.
     """
-    log = relevant(log, ["set", "set_if_absent", "expire", "persist"], ["ts", "value", "ttl_seconds"])
-    string_keys = _ops(log, "set", "set_if_absent").select("key").distinct()
-    rows = log.join(string_keys, "key", "left_semi")
-    anchor_op = F.col("op").isin("set", "delete")
-    anchors = rows.where(anchor_op).groupBy("key").agg(
-        F.max_by(F.struct("op", "value", "ttl_seconds", F.unix_micros("ts").alias("ts_us")),
-                 "seq").alias("a"),
-        F.max("seq").alias("a_seq"))
-    tail = (rows.where(~anchor_op).join(anchors, "key", "left")
-            .where(F.col("a_seq").isNull() | (F.col("seq") > F.col("a_seq")))
-            .groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
-                "seq", "op", "value", F.col("ttl_seconds").alias("ttl"),
-                F.unix_micros("ts").alias("ts_us")))).alias("tail")))
-    keys = string_keys.join(anchors, "key", "left").join(tail, "key", "left")
-    a = F.col("a")
-    is_set = F.coalesce(a["op"] == "set", F.lit(False))
-    init = F.struct(
-        is_set.alias("present"),
-        F.when(is_set, a["value"]).alias("value"),
-        F.when(is_set, _expiry(a["ts_us"], a["ttl_seconds"])).alias("expiry"))
-    empty = F.array().cast("array<struct<seq:bigint,op:string,value:string,ttl:bigint,ts_us:bigint>>")
-    final = F.aggregate(F.coalesce(F.col("tail"), empty), init, _live_step)
-    at = F.unix_micros(F.lit(as_of).cast("timestamp"))
-    st = keys.select("key", final.alias("s"))
-    alive = st.where(F.col("s.present") & (F.col("s.expiry").isNull() | (F.col("s.expiry") > at)))
-    left_us = F.col("s.expiry") - at
-    return alive.select(
+    rows = relevant(log, ["set", "set_if_absent", "expire", "persist"], ["ts", "value", "ttl_seconds"])
+    op, at = F.col("op"), F.unix_micros("ts")
+    rows = rows.select("key", F.expr(f"seq div {block}").alias("blk"), "seq", "op", "value", at.alias("ts_us"),
+                       F.when(op.isin("set", "expire"), _expiry(at, F.col("ttl_seconds"))).alias("expiry"))
+    in_order, whole = Window.partitionBy("key").orderBy("blk"), Window.partitionBy("key")
+    found = (rows.groupBy("key", "blk").agg(
+        F.max_by(F.struct("expiry"), F.when(op.isin("set", "expire", "persist"), F.col("seq"))).alias("lifetime"),
+        F.max(F.when(op.isin("set", "delete"), F.col("blk"))).alias("anchor"))
+        .select("key", "blk", F.max("anchor").over(whole).alias("since"), F.last("lifetime", ignorenulls=True).over(
+            in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("lifetime"))
+        .where("since IS NULL OR blk >= since"))
+    replayed = rows.groupBy("key", "blk").agg(F.sort_array(F.collect_list(
+        F.struct("seq", "op", "value", "ts_us", "expiry"))).alias("changes")).join(found, ["key", "blk"])
+    starts = {"absent": _state(False), "lasting": _state(True, own=True),
+              "expiring": _state(True, expiry=F.col("lifetime.expiry"), own=True)}
+    outcomes = replayed.select("key", "blk", *[F.aggregate("changes", start, _live_step).alias(name)
+                                               for name, start in starts.items()])
+
+    def next_block(acc: Column, x: Column) -> Column:
+        out = F.when(~acc["present"], x["absent"]).when(acc["expiry"].isNull(), x["lasting"]).otherwise(x["expiring"])
+        return _state(out["present"], F.when(out["own"], acc["value"]).otherwise(out["value"]), out["expiry"])
+
+    final = outcomes.groupBy("key").agg(F.aggregate(
+        F.sort_array(F.collect_list(F.struct("blk", *starts))), _state(False), next_block).alias("s"))
+    left_us = F.col("s.expiry") - F.unix_micros(F.lit(as_of).cast("timestamp"))
+    return final.where(F.col("s.present") & (left_us.isNull() | (left_us > 0))).select(
         "key", F.col("s.value").alias("value"),
-        F.when(left_us.isNotNull(), F.floor((left_us + F.lit(999_999)) / F.lit(1_000_000)))
-        .cast("bigint").alias("ttl_seconds"))
+        F.floor((left_us + F.lit(999_999)) / F.lit(1_000_000)).cast("bigint").alias("ttl_seconds"))
 
 
 # --- counters ---------------------------------------------------------------

@@ -190,6 +190,21 @@ def test_live_keys_on_given_tables_match_replay(spark, data_dir):
         assert rows(cl.live_keys(log, "2026-04-01 00:00:00")) == exp
 
 
+def test_live_keys_in_blocks_match_replay(spark):
+    """A third of all changes hit one key, some changes are dated before earlier ones, and blocks cut anywhere."""
+    rnd = random.Random(11)
+    ops = ["set_if_absent"] * 4 + ["expire"] * 4 + ["persist", "set", "delete"]
+    log = [change(i, "hot" if i % 3 == 0 else f"k{rnd.randrange(60)}", rnd.choice(ops if i % 3 or i < 300 else ops[:9]),
+                  f"v{i}", ttl=rnd.choice([None, 0, 5, 40, 300]), at=i + rnd.randrange(-9, 9)) for i in range(900)]
+    df, at = frame(spark, log), T0 + timedelta(seconds=905)
+    state = bs.replay([r.asDict() | {"ts_us": _us(r["ts"].replace(tzinfo=timezone.utc))} for r in df.collect()])
+    exp = sorted((k, v, None if e is None else bs.ceil_seconds(e - _us(at)))
+                 for k, (v, e) in state.strings.items() if e is None or e > _us(at))
+    assert len(exp) > 10
+    for block in (1, 7, 64, 10_000):
+        assert sorted(map(tuple, cl.live_keys(df, at.strftime("%Y-%m-%d %H:%M:%S"), block).collect())) == exp, block
+
+
 def test_counter_block_fold_equals_direct_totals(spark):
     for seed, block in ((3, 8), (4, 64), (5, 1000)):
         log = frame(spark, _random_log(seed))
