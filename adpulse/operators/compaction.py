@@ -7,9 +7,9 @@ output files (rounding down, as the original sizing rule does).
 
 Rewriting follows stage, verify, swap:
 
-1. fix the list of input files of the chosen folders;
-2. write them as Snappy Parquet to a staging folder, in one job for all
-   folders that get one file, and one job per larger folder;
+1. fix the list of input files of the chosen folders, and split the folders
+   into groups of bounded size, which then go through the next steps in turn;
+2. write a group as Snappy Parquet to a staging folder, in one job;
 3. compare an order-insensitive fingerprint (row count and two sums of
    row hashes) of input and staged rows per folder;
 4. move the staged files in under a ``result-<run>-`` prefix, then move
@@ -17,7 +17,7 @@ Rewriting follows stage, verify, swap:
    ``replaced/<run>/`` area (nothing of the table is deleted; removing
    replaced files is left to the operator's retention).
 
-A manifest (JSON, one per run) records the state after each step, so an
+A manifest (JSON, one per group) records the state after each step, so an
 interrupted run is finished or abandoned by the next one (an abandoned
 run's staged files stay in its staging folder, outside the table);
 running again on a compacted folder changes nothing.
@@ -27,12 +27,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.operators.common import materialize
+
 TARGET_BYTES = 128 * 1024 * 1024
+#: Input files of the folders that are compacted together, about.
+GROUP_FILES = 50_000
 
 
 def _is_data_path(path: Column, root: str) -> Column:
@@ -143,12 +148,14 @@ class Compactor:
     """
 
     def __init__(self, spark: SparkSession, table_root: str, work_root: str,
-                 partition_columns=("day", "hour"), target_bytes: int = TARGET_BYTES):
+                 partition_columns=("day", "hour"), target_bytes: int = TARGET_BYTES,
+                 group_files: int = GROUP_FILES):
         self.spark = spark
         self.root = table_root.rstrip("/")
         self.work = work_root.rstrip("/")
         self.cols = list(partition_columns)
         self.target = target_bytes
+        self.group_files = group_files
         self.fs = _FS(spark, self.root)
         self.manifests = f"{self.work}/manifests"
 
@@ -190,35 +197,37 @@ class Compactor:
         """Folder of a file relative to the table root (scheme-agnostic)."""
         return F.regexp_extract(path, "^.*?" + _regex_escape(self.root) + "/(.*)/[^/]*$", 1)
 
-    def plan(self, folder_filter=None):
-        """Folders worth compacting: folder, its files, bytes and target."""
-        listing = self.listing()
-        rel = self._rel(F.col("path"))
-        per_dir = (listing.withColumn("rel", rel)
-                   .where(F.size(F.split("rel", "/")) == len(self.cols))
-                   .groupBy("rel").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
-                                       F.sort_array(F.collect_list("path")).alias("files")))
-        per_dir = per_dir.withColumn(
-            "target", F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(self.target))).cast("long"))
-        out = []
-        for r in per_dir.where(F.col("n") > F.col("target")).orderBy("rel").collect():
-            folder = f"{self.root}/{r['rel']}"
-            vals = _folder_values(folder, self.cols)
-            if folder_filter is not None and not folder_filter(vals):
-                continue
-            out.append({"folder": folder, "rel": r["rel"], "values": vals, "files": list(r["files"]),
-                        "bytes": int(r["bytes"]), "target": int(r["target"])})
-        return out
+    def groups(self, folder_filter=None) -> Iterator[list[dict]]:
+        """Folders worth compacting, in groups of about ``group_files`` files.
+
+        The list of files is fixed in a table before anything is written.  The
+        driver holds the paths of one group at a time.
+        """
+        files = materialize(self.listing().withColumn("rel", self._rel(F.col("path")))
+                            .where(F.size(F.split("rel", "/")) == len(self.cols)))
+        target = F.greatest(F.lit(1), F.floor(F.sum("length") / F.lit(self.target))).cast("long")
+        worth = materialize(files.groupBy("rel").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"), target.alias("target")).where("n > target"))
+        count = (worth.agg(F.sum("n")).first()[0] or 0) // self.group_files + 1
+        for number in range(count):
+            group = worth.where(F.pmod(F.xxhash64("rel"), F.lit(count)) == number)
+            lists = files.join(group, "rel").groupBy("rel", "bytes", "target").agg(F.sort_array(F.collect_list("path")).alias("files"))
+            folders = [{"folder": f"{self.root}/{r['rel']}", "rel": r["rel"], "files": list(r["files"]), "bytes": int(r["bytes"]),
+                        "target": int(r["target"])} for r in lists.orderBy("rel").collect()]
+            chosen = [f for f in folders if folder_filter is None or folder_filter(_folder_values(f["folder"], self.cols))]
+            if chosen:
+                yield [f | {"fid": i} for i, f in enumerate(chosen)]
 
     # -- steps --------------------------------------------------------------------------
-    def _staged_folder(self, m: dict, f: dict) -> str:
-        kind = "one" if f["target"] == 1 else "many"
-        return f"{m['staging']}/{kind}/fid={f['fid']}"
+    def _staged_files(self, m: dict, f: dict) -> list[tuple[int, str]]:
+        """Number and path of each new file of a folder."""
+        return [(n, p) for n in range(f["target"]) for p, _ in self.fs.list_files(f"{m['staging']}/fid={f['fid']}/file_no={n}")
+                if _is_data_name(_name(p))]
 
     def _inputs(self, folders) -> DataFrame:
         """Rows of the listed files (data columns only) with their folder id."""
-        ids = self.spark.createDataFrame([(f["rel"], f["fid"]) for f in folders],
-                                         "rel string, fid int")
+        ids = self.spark.createDataFrame([(f["rel"], f["fid"], f["target"]) for f in folders],
+                                         "rel string, fid int, target long")
         df = self.spark.read.option("mergeSchema", "true").parquet(*[p for f in folders for p in f["files"]])
         cols = df.columns
         # Unlike the listing's paths, this one is encoded as a URL.
@@ -227,40 +236,25 @@ class Compactor:
         # The folder-id table has one row per planned folder (a list the
         # driver already holds), so broadcasting it is bounded by the plan.
         # Rows of no known folder stay, with a null id, so that verification notices them.
-        return df.join(F.broadcast(ids), "rel", "left").select(*cols, "fid")
+        return df.join(F.broadcast(ids), "rel", "left").select(*cols, "fid", "target")
 
     def _stage(self, m: dict):
-        small = [f for f in m["folders"] if f["target"] == 1]
-        big = [f for f in m["folders"] if f["target"] > 1]
-        if small:
-            (self._inputs(small).repartition("fid").write.option("compression", "snappy")
-             .mode("errorifexists").partitionBy("fid").parquet(f"{m['staging']}/one"))
-        for f in big:
-            (self._inputs([f]).drop("fid").repartition(f["target"]).write
-             .option("compression", "snappy").mode("errorifexists").parquet(self._staged_folder(m, f)))
-
-    def _staged_rows(self, m: dict) -> DataFrame:
-        parts = [self.spark.read.option("mergeSchema", "true").parquet(f"{m['staging']}/{kind}")
-                 for kind in ("one", "many") if self.fs.exists(f"{m['staging']}/{kind}")]
-        out = parts[0]
-        for extra in parts[1:]:
-            out = out.unionByName(extra, allowMissingColumns=True)
-        return out
+        """Write the new files of all folders in one job: each task deals its rows in turn to the files of their folder."""
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(f["bytes"] for f in m["folders"]) // self.target)
+        (self._inputs(m["folders"]).withColumn("file_no", F.monotonically_increasing_id() % F.col("target")).drop("target")
+         .repartition(tasks, "fid", "file_no").write.option("compression", "snappy").mode("errorifexists")
+         .partitionBy("fid", "file_no").parquet(m["staging"]))
 
     def _verify(self, m: dict) -> bool:
-        before = row_fingerprint(self._inputs(m["folders"]), ["fid"])
-        after = row_fingerprint(self._staged_rows(m), ["fid"])
+        before = row_fingerprint(self._inputs(m["folders"]).drop("target"), ["fid"])
+        after = row_fingerprint(self.spark.read.option("mergeSchema", "true").parquet(m["staging"]).drop("file_no"), ["fid"])
         diff = before.exceptAll(after).union(after.exceptAll(before))
         return diff.isEmpty() and before.where("fid IS NULL").isEmpty()
 
     def _swap(self, m: dict, own_staging: bool = True):
         m["state"] = "swapping"
         self._save(m)
-        moves = []
-        for f in m["folders"]:
-            for p, _ in self.fs.list_files(self._staged_folder(m, f)):
-                if _is_data_name(_name(p)):
-                    moves.append((p, f"{f['folder']}/result-{m['run']}-{_name(p)}"))
+        moves = [(p, f"{f['folder']}/result-{m['run']}-{n}-{_name(p)}") for f in m["folders"] for n, p in self._staged_files(m, f)]
         if not all(_parallel(lambda mv: self.fs.rename(*mv), moves)):
             raise RuntimeError(f"compaction run {m['run']}: new files couldn't be moved in; the next run goes on with it")
         replaced = f"{self.work}/replaced/{m['run']}"
@@ -274,25 +268,23 @@ class Compactor:
         m["state"] = "done"
         self._save(m)
 
-    def run(self, folder_filter=None, stop_after: str | None = None) -> dict:
-        """Compact every planned folder; ``stop_after`` simulates an
-        interruption after a step ("staged" or "verified")."""
+    def run(self, folder_filter=None, stop_after: str | None = None) -> None:
+        """Compact every folder worth it, group by group; ``stop_after`` simulates
+        an interruption of a group after a step ("staged" or "verified")."""
         self.recover()
-        folders = self.plan(folder_filter)
-        for i, f in enumerate(folders):
-            f["fid"] = i
+        for folders in self.groups(folder_filter):
+            if self._compact(folders, stop_after) == stop_after:
+                return
+
+    def _compact(self, folders: list[dict], stop_after: str | None) -> str:
         run = uuid.uuid4().hex[:12]
-        m = {"run": run, "staging": f"{self.work}/staging/{run}", "folders": folders,
-             "state": "planned"}
-        if not folders:
-            m["state"] = "done"
-            return m
+        m = {"run": run, "staging": f"{self.work}/staging/{run}", "folders": folders, "state": "planned"}
         self._save(m)
         self._stage(m)
         m["state"] = "staged"
         self._save(m)
         if stop_after == "staged":
-            return m
+            return m["state"]
         if not self._verify(m):
             self.fs.delete(m["staging"], True)  # made by this run
             m["state"] = "done"
@@ -301,7 +293,6 @@ class Compactor:
             raise RuntimeError(f"compaction run {run}: staged rows differ from input; rolled back")
         m["state"] = "verified"
         self._save(m)
-        if stop_after == "verified":
-            return m
-        self._swap(m)
-        return m
+        if stop_after != "verified":
+            self._swap(m)
+        return m["state"]

@@ -51,6 +51,12 @@ def contributions(days) -> dict:
     return out
 
 
+def distinct_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated rows within each piece of a task, so a busy device doesn't send all its events to one group."""
+    for rows in batches:
+        yield rows.drop_duplicates()
+
+
 def device_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Changes of one device's daily contributions caused by this batch."""
     old = list(state.get[0]) if state.exists else []
@@ -113,7 +119,7 @@ def ad_kpi_stream(spark: SparkSession, records: DataFrame, state_root: str, chec
              .select(F.to_date(epoch_millis_to_ts("time")).alias("day"),
                      adlog.device("ime").alias("ime"))
              .where(F.col("ime").isNotNull() & F.col("day").isNotNull()))
-    deltas = pairs.groupBy("ime").applyInPandasWithState(
+    deltas = pairs.mapInPandas(distinct_pairs, pairs.schema).groupBy("ime").applyInPandasWithState(
         device_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     daily = DailyState(spark, state_root)
     with state_partitions(spark, partitions):

@@ -86,12 +86,11 @@ def test_large_folders_get_the_planned_number_of_files(spark, scratch):
         if n:
             sizes[os.path.relpath(d, root)] = sum(os.path.getsize(os.path.join(d, f)) for f in n)
     target = min(sizes.values()) // 3
-    c = Compactor(spark, root, f"{scratch}/work", target_bytes=target)
-    m = c.run()
-    expected = {f["rel"]: f["target"] for f in m["folders"]}
+    Compactor(spark, root, f"{scratch}/work", target_bytes=target).run()
+    expected = {folder: size // target for folder, size in sizes.items()}
     assert expected and all(t >= 3 for t in expected.values())
     files = _files(root)
-    assert {k: files[k] for k in expected} == expected
+    assert files == expected
     assert sorted(map(tuple, spark.read.parquet(root).collect())) == before
 
 
@@ -106,3 +105,15 @@ def test_escaped_folders_and_columns_of_some_files_are_kept(spark, scratch):
     Compactor(spark, root, f"{scratch}/work").run()
     assert read() == before and len(before) == 200
     assert set(_files(root).values()) == {1}
+
+
+def test_folders_are_compacted_in_bounded_groups(spark, scratch):
+    root = f"{scratch}/t"
+    df = spark.range(400).select("id", F.lit("2026-03-01").alias("day"), (F.col("id") % 8).cast("string").alias("hour"))
+    df.repartition(4).write.partitionBy("day", "hour").parquet(root)
+    c = Compactor(spark, root, f"{scratch}/work", group_files=9)
+    groups = list(c.groups())
+    assert len(groups) > 1 and sum(len(g) for g in groups) == 8
+    c.run()
+    assert set(_files(root).values()) == {1} and len(_files(root)) == 8
+    assert sorted(r["id"] for r in spark.read.parquet(root).collect()) == list(range(400))
