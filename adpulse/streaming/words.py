@@ -3,9 +3,9 @@
 * ``running_word_count``  -- totals over all files so far; the complete
   result table is written after every trigger (restartable from its
   checkpoint, so totals continue across stops).
-* ``per_file_word_count`` -- counts of each file on its own (one file per
-  trigger), optionally after removing blocklisted tokens read fresh from
-  the blocklist table every batch.
+* ``per_file_word_count`` -- counts of each file on its own, optionally
+  after removing blocklisted tokens read fresh from the blocklist table
+  every batch.
 * ``windowed_word_count`` -- counts per window of arrival time, tumbling or
   sliding; each trigger's counts are stored and added up when read.
 """
@@ -55,9 +55,12 @@ def running_totals(spark: SparkSession, target: str) -> DataFrame | None:
 
 def per_file_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         blocklist_path: str | None = None, root: str | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Counts per (source, word) of each arriving file, no state kept."""
-    lines = line_stream(spark, landing, 1, root)
+                        trigger: dict | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Counts per (source, word) of each arriving file, no state kept.
+
+    Files that arrive together are read by one trigger and counted apart.
+    """
+    lines = line_stream(spark, landing, files_per_trigger, root)
     log = BatchLog(spark, target)
 
     def batch(df: DataFrame, batch_id: int) -> None:

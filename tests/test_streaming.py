@@ -36,6 +36,19 @@ def test_running_counts_survive_restart_and_ignore_reuploads(spark, scratch):
     assert rows(sw.running_totals(spark, out)) == [("a", 3), ("b", 2), ("c", 1)]
 
 
+def _drop_many(land):
+    for i in range(40):
+        _drop(land, f"f{i:02d}.txt", "a , a", T0 + timedelta(seconds=4 * i))
+
+
+def test_waiting_files_are_filtered_and_counted_apart_in_one_trigger(spark, scratch):
+    _drop_many(f"{scratch}/in")
+    spark.createDataFrame([(",",)], "word string").write.parquet(f"{scratch}/block")
+    sw.per_file_word_count(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", f"{scratch}/block", f"{scratch}/in").awaitTermination()
+    assert rows(sw.per_file_counts(spark, f"{scratch}/out")) == [(f"/f{i:02d}.txt", "a", 2) for i in range(40)]
+    assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
+
+
 def test_lines_of_old_files_are_read_whole(spark, scratch):
     from adpulse.streaming.sources import line_stream
     land, out = f"{scratch}/in", f"{scratch}/out"
