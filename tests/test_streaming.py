@@ -49,6 +49,14 @@ def test_waiting_files_are_filtered_and_counted_apart_in_one_trigger(spark, scra
     assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
 
 
+def test_waiting_files_are_counted_apart_in_one_trigger(spark, scratch):
+    _drop_many(f"{scratch}/in")
+    sw.per_file_word_count(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", root=f"{scratch}/in").awaitTermination()
+    assert rows(sw.per_file_counts(spark, f"{scratch}/out")) == [
+        (f"/f{i:02d}.txt", word, n) for i in range(40) for word, n in ((",", 1), ("a", 2))]
+    assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
+
+
 def test_lines_of_old_files_are_read_whole(spark, scratch):
     from adpulse.streaming.sources import line_stream
     land, out = f"{scratch}/in", f"{scratch}/out"
