@@ -32,13 +32,13 @@ def _start(df_writer, checkpoint: str, trigger: dict) -> StreamingQuery:
 
 def running_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
                        blocklist: DataFrame | None = None, root: str | None = None,
-                       trigger: dict | None = None, files_per_trigger: int = 32,
+                       trigger: dict | None = None, files_per_trigger: int | None = None,
                        partitions: int | None = None) -> StreamingQuery:
     """Running totals per word; complete snapshot written per trigger.
 
     Totals do not depend on how files are grouped into triggers, so a
-    trigger may take up to ``files_per_trigger`` files, which bounds the
-    number of full-table rewrites while a backlog drains.
+    trigger takes all files that wait (see ``line_stream``).  The number of
+    full-table rewrites then doesn't grow with the number of files.
     """
     toks = _tokens(line_stream(spark, landing, files_per_trigger, root))
     if blocklist is not None:

@@ -57,6 +57,13 @@ def test_waiting_files_are_counted_apart_in_one_trigger(spark, scratch):
     assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
 
 
+def test_running_totals_of_waiting_files_are_written_once(spark, scratch):
+    _drop_many(f"{scratch}/in")
+    sw.running_word_count(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert rows(sw.running_totals(spark, f"{scratch}/out")) == [(",", 40), ("a", 80)]
+    assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
+
+
 def test_lines_of_old_files_are_read_whole(spark, scratch):
     from adpulse.streaming.sources import line_stream
     land, out = f"{scratch}/in", f"{scratch}/out"
