@@ -64,6 +64,15 @@ def test_running_totals_of_waiting_files_are_written_once(spark, scratch):
     assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
 
 
+def test_files_that_wait_for_a_restart_are_added_in_one_trigger(spark, scratch):
+    _drop(f"{scratch}/in", "first.txt", "a", T0)
+    for _ in range(2):
+        sw.running_word_count(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+        _drop_many(f"{scratch}/in")
+    assert rows(sw.running_totals(spark, f"{scratch}/out")) == [(",", 40), ("a", 81)]
+    assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0, 1]
+
+
 def test_lines_of_old_files_are_read_whole(spark, scratch):
     from adpulse.streaming.sources import line_stream
     land, out = f"{scratch}/in", f"{scratch}/out"
