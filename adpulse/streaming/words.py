@@ -80,7 +80,7 @@ def per_file_counts(spark: SparkSession, target: str) -> DataFrame | None:
 def windowed_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         size: str, slide: str | None = None, start: str | None = None,
                         root: str | None = None, trigger: dict | None = None,
-                        files_per_trigger: int = 32) -> StreamingQuery:
+                        files_per_trigger: int | None = None) -> StreamingQuery:
     """Counts per arrival-time window and word of each trigger's files.
 
     ``windowed_counts`` adds them up, so a file that lands late with an older

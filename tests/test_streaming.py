@@ -73,6 +73,13 @@ def test_files_that_wait_for_a_restart_are_added_in_one_trigger(spark, scratch):
     assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0, 1]
 
 
+def test_sliding_windows_of_waiting_files_need_one_trigger(spark, scratch):
+    _drop_many(f"{scratch}/in")
+    sw.windowed_word_count(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", "6 seconds", "4 seconds", "2 seconds").awaitTermination()
+    assert sum(r["n"] for r in sw.windowed_counts(spark, f"{scratch}/out").collect()) == 40 * 3
+    assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
+
+
 def test_lines_of_old_files_are_read_whole(spark, scratch):
     from adpulse.streaming.sources import line_stream
     land, out = f"{scratch}/in", f"{scratch}/out"
