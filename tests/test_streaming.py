@@ -80,6 +80,13 @@ def test_sliding_windows_of_waiting_files_need_one_trigger(spark, scratch):
     assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
 
 
+def test_tumbling_windows_of_waiting_files_need_one_trigger(spark, scratch):
+    _drop_many(f"{scratch}/in")
+    sw.windowed_word_count(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", "4 seconds").awaitTermination()
+    assert sorted(r["n"] for r in sw.windowed_counts(spark, f"{scratch}/out").collect()) == [1] * 40 + [2] * 40
+    assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
+
+
 def test_lines_of_old_files_are_read_whole(spark, scratch):
     from adpulse.streaming.sources import line_stream
     land, out = f"{scratch}/in", f"{scratch}/out"
