@@ -45,6 +45,12 @@ def test_odd_texts(spark, path):
     assert pack(df.limit(0), path).count() == 0
 
 
+def test_token_ids_stay_in_their_task(spark, path):
+    df = spark.range(0, 300, 1, 3).selectExpr("id AS doc_id", "repeat('word ', cast(id AS INT)) AS text")
+    check(df, path, 64)
+    assert "Exchange" not in pack(df, path, with_ids=True)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sample_documents_leave_little_padding(spark, data_dir, path):
     count, ids = check(spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")), path, 2048)
     assert count <= 1.01 * ids / 2048 + 1
