@@ -87,6 +87,18 @@ def test_tumbling_windows_of_waiting_files_need_one_trigger(spark, scratch):
     assert BatchLog(spark, f"{scratch}/out").batch_ids() == [0]
 
 
+def test_many_waiting_files_do_not_need_a_task_each(spark, scratch):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(most + 40):
+        _drop(f"{scratch}/in", f"f{i:04d}.txt", "a", datetime(2026, 3, 1, tzinfo=timezone.utc))
+    query = sw.windowed_word_count(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", "4 seconds")
+    query.awaitTermination()
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for job in seen.getJobIdsForGroup(query.runId) for s in seen.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= most
+    assert rows(sw.windowed_counts(spark, f"{scratch}/out"), "word", "n") == [("a", most + 40)]
+
+
 def test_lines_of_old_files_are_read_whole(spark, scratch):
     from adpulse.streaming.sources import line_stream
     land, out = f"{scratch}/in", f"{scratch}/out"
